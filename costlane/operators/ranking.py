@@ -21,7 +21,8 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") ->
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     sorted_df = (df.repartitionByRange(n_parts, *order)
                  .sortWithinPartitions(*order)
-                 .withColumn("_mid", F.monotonically_increasing_id()))
+                 .withColumn("_mid", F.monotonically_increasing_id())
+                 .checkpoint(eager=True))
     sizes = (sorted_df.groupBy(F.shiftright("_mid", 33).alias("_part"))
              .agg(F.count(F.lit(1)).alias("_n")))
     offsets = sizes.select(

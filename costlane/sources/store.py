@@ -49,17 +49,25 @@ class Workspace:
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def new_run(self, name: str) -> tuple[str, str]:
+        """(run id, folder) for a new, not yet published run of ``name``."""
+        run = f"run-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        return run, f"{self.table_dir(name)}/{run}"
+
+    def mark_published(self, name: str, run: str, fmt: str) -> None:
+        """Make ``run`` the current content of ``name`` (after it is complete)."""
+        marker = self.spark.createDataFrame([(run, fmt)], "run string, fmt string")
+        marker.coalesce(1).write.mode("errorifexists").json(f"{self.table_dir(name)}/_published/{run}")
+
     def publish(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
                 fmt: str = "parquet") -> str:
         """Write ``df`` as a new run of table ``name`` and publish it."""
-        run = f"run-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.table_dir(name)}/{run}"
+        run, path = self.new_run(name)
         writer = df.write.mode("errorifexists").format(fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
-        marker = self.spark.createDataFrame([(run, fmt)], "run string, fmt string")
-        marker.coalesce(1).write.mode("errorifexists").json(f"{self.table_dir(name)}/_published/{run}")
+        self.mark_published(name, run, fmt)
         return path
 
     def latest(self, name: str) -> tuple[str, str] | None:
