@@ -81,15 +81,19 @@ def classification_report(scored: DataFrame, label: str = LABEL) -> DataFrame:
     def wavg(a, b):
         return ratio(F.col(a) * F.col("s0") + F.col(b) * F.col("s1"), F.col("n"))
 
+    def row(name, precision, recall, f1_, support):
+        return F.struct(F.lit(name).alias("class"), precision.cast("double").alias("precision"),
+                        recall.cast("double").alias("recall"), f1_.cast("double").alias("f1"),
+                        support.cast("bigint").alias("support"))
+
+    none = F.lit(None).cast("double")
     rows = F.array(
-        F.struct(F.lit("0").alias("class"), F.col("p0").alias("precision"), F.col("r0").alias("recall"),
-                 F.col("f0").alias("f1"), F.col("s0").alias("support")),
-        F.struct(F.lit("1"), F.col("p1"), F.col("r1"), F.col("f1"), F.col("s1")),
-        F.struct(F.lit("accuracy"), F.lit(None).cast("double"), F.lit(None).cast("double"),
-                 F.col("acc"), F.col("n")),
-        F.struct(F.lit("macro avg"), (F.col("p0") + F.col("p1")) / 2, (F.col("r0") + F.col("r1")) / 2,
-                 (F.col("f0") + F.col("f1")) / 2, F.col("n")),
-        F.struct(F.lit("weighted avg"), wavg("p0", "p1"), wavg("r0", "r1"), wavg("f0", "f1"), F.col("n")))
+        row("0", F.col("p0"), F.col("r0"), F.col("f0"), F.col("s0")),
+        row("1", F.col("p1"), F.col("r1"), F.col("f1"), F.col("s1")),
+        row("accuracy", none, none, F.col("acc"), F.col("n")),
+        row("macro avg", (F.col("p0") + F.col("p1")) / 2, (F.col("r0") + F.col("r1")) / 2,
+            (F.col("f0") + F.col("f1")) / 2, F.col("n")),
+        row("weighted avg", wavg("p0", "p1"), wavg("r0", "r1"), wavg("f0", "f1"), F.col("n")))
     return m.select(F.explode(rows).alias("x")).select(
         "x.class", "x.precision", "x.recall", "x.f1", F.col("x.support").cast("bigint").alias("support"))
 
