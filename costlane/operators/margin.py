@@ -3,8 +3,8 @@
 The simulation is a table job: one row per (segment, trial), every draw a
 hash of (seed, segment, trial, purpose), so results do not depend on how the
 rows are partitioned. The Poisson volume is drawn by inverting an exact
-per-segment CDF table; matching a trial's uniform to the CDF is a running
-window inside each segment, never a pairing of trials with CDF rows.
+per-segment CDF, held as one array per segment (its length grows with the
+square root of the monthly rate) and scanned in generated code per trial.
 """
 
 from __future__ import annotations
@@ -80,54 +80,53 @@ def _log_factorial(k: Column) -> Column:
 
 
 def poisson_cdf_table(rates: DataFrame, segment: list[str], rate: str = "lam") -> DataFrame:
-    """Per segment, ``(k, cdf)`` over k in lam +- (10 sqrt(lam) + 10), built in
-    log space and normalised; the mass outside is below double precision."""
+    """Per segment, the Poisson CDF as an array over k = k_lo .. k_hi with
+    k in lam +- (10 sqrt(lam) + 10), built in log space and normalised; the
+    mass outside is below double precision. The array length grows with the
+    square root of the rate, not with the data."""
     lam = F.col(rate)
     width = F.lit(10.0) * F.sqrt(lam) + F.lit(10.0)
     lo = F.greatest(F.lit(0), F.floor(lam - width)).cast("bigint")
     hi = F.ceil(lam + width).cast("bigint")
     ks = (rates.where(lam > 0)
           .select(*segment, rate, F.explode(F.sequence(lo, hi)).alias("k")))
-    log_pmf = -lam + F.col("k") * F.log(lam) - _log_factorial(F.col("k"))
+    log_pmf = -lam + F.col("k").cast("double") * F.log(lam) - _log_factorial(F.col("k"))
     w = Window.partitionBy(*segment)
-    pmf = ks.withColumn("pmf", F.exp(log_pmf))
-    cum = pmf.withColumn("cdf", F.sum("pmf").over(w.orderBy("k").rowsBetween(Window.unboundedPreceding, 0))
-                         / F.sum("pmf").over(w))
-    return cum.select(*segment, "k", "cdf")
+    cum = (ks.withColumn("pmf", F.exp(log_pmf))
+           .withColumn("cdf", F.sum("pmf").over(w.orderBy("k").rowsBetween(Window.unboundedPreceding, 0))
+                       / F.sum("pmf").over(w)))
+    return (cum.groupBy(*segment)
+            .agg(F.min("k").alias("k_lo"), F.max("k").alias("k_hi"),
+                 F.sort_array(F.collect_list(F.struct("k", "cdf"))).alias("pts"))
+            .select(*segment, "k_lo", "k_hi", F.transform("pts", lambda p: p["cdf"]).alias("cdf")))
 
 
 def margin_trials(baselines: DataFrame, segment: list[str], n: int = N_TRIALS, sd: float = RATE_SD,
                   loss: float = REVENUE_LOSS, seed: int = SEED) -> DataFrame:
     """``n`` simulated months per segment: N ~ Poisson(avg_monthly_orders),
     r = Normal(current_problem_rate, sd) clamped to [0, 1],
-    net_impact = N r avg_reverse_cost - N loss avg_order_value."""
+    net_impact = N r avg_reverse_cost - N loss avg_order_value.
+
+    N inverts the segment's CDF array: the number of CDF entries below the
+    trial's uniform, counted inside generated code; trials never meet CDF
+    rows in a join or a sort."""
     base = baselines.select(*segment, F.col("avg_monthly_orders").alias("lam"),
                             F.col("current_problem_rate").alias("p"),
                             F.col("avg_reverse_cost").alias("rc"),
                             F.col("avg_order_value").alias("v"))
+    cdf = poisson_cdf_table(base, segment)
     seg_key = F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in segment])
-    trials = (base.select("*", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("trial"))
+    with_cdf = base.join(cdf, segment, "left")
+    trials = (with_cdf.select("*", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("trial"))
               .withColumn("trial", F.col("trial").cast("bigint"))
               .withColumn("u", uniform(seed, "volume", seg_key, F.col("trial")))
               .withColumn("z", standard_normal(seed, "rate", seg_key, F.col("trial"))))
-    cdf = poisson_cdf_table(base, segment)
-    merged = (trials.select(*segment, "trial", "lam", "p", "rc", "v", "z",
-                            F.col("u").alias("key"), F.lit(1).alias("kind"), F.lit(None).cast("bigint").alias("k"))
-              .unionByName(cdf.select(*segment, F.lit(None).cast("bigint").alias("trial"),
-                                      *[F.lit(None).cast("double").alias(c) for c in ("lam", "p", "rc", "v", "z")],
-                                      F.col("cdf").alias("key"), F.lit(0).alias("kind"), "k")))
-    # Descending by value: the last CDF row seen before a trial is the smallest
-    # CDF value >= u, i.e. the inverse CDF.
-    w = (Window.partitionBy(*segment)
-         .orderBy(F.col("key").desc(), F.col("kind").asc(), F.col("k").desc())
-         .rowsBetween(Window.unboundedPreceding, 0))
-    volume = merged.withColumn("n_draw", F.last("k", ignorenulls=True).over(w)).where(F.col("kind") == 1)
-    tail = cdf.groupBy(*segment).agg(F.max("k").alias("k_max"))
-    volume = volume.join(tail, segment, "left")
-    count = F.when(F.col("lam") > 0, F.coalesce("n_draw", "k_max")).otherwise(F.lit(0)).cast("double")
+    below = F.size(F.filter("cdf", lambda c: c < F.col("u")))
+    draw = F.least(F.col("k_lo") + below, F.col("k_hi"))
+    count = F.when(F.col("lam") > 0, draw).otherwise(F.lit(0)).cast("double")
     rate = F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("p") + F.lit(sd) * F.col("z")))
     net = count * rate * F.col("rc") - count * F.lit(loss) * F.col("v")
-    return volume.select(*segment, "trial", net.alias("net_impact"))
+    return trials.select(*segment, "trial", net.alias("net_impact"))
 
 
 def margin_quantiles(trials: DataFrame, segment: list[str]) -> DataFrame:

@@ -61,9 +61,10 @@ class Sources:
                             r("customers"), r("sellers"), r("products"), r("geolocation"))
 
     # Stored tables -----------------------------------------------------
-    def build_fact(self) -> DataFrame:
+    def build_fact(self, master: DataFrame | None = None) -> DataFrame:
         """Build and publish the fact table, replacing the stored one."""
-        self.workspace.publish(processed_orders(self.master()), "processed_orders")
+        master = master if master is not None else self.master()
+        self.workspace.publish(processed_orders(master), "processed_orders")
         return self.workspace.read("processed_orders")
 
     def fact(self) -> DataFrame:

@@ -39,12 +39,11 @@ def write_corridor_report(ranked: DataFrame, path: str) -> DataFrame:
 
 
 def corridor_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the fact table, rank every corridor by mean cost share, write the
-    ranked CSV report and print the ten costliest."""
+    """Rank every corridor by mean cost share (building and storing the fact
+    table first if this input has none), write the ranked CSV report and
+    print the ten costliest."""
     src = Sources(spark, data_dir)
-    src.build_fact()
-    corridors = src.workspace.read_or_build("corridor_summary",
-                                            lambda: C.corridor_summary(src.fact()))
+    corridors = src.corridors()
     ranked = C.rank_corridors(corridors)
     path = f"{src.workspace.table_dir('reports')}/corridor_summary_csv"
     report = write_corridor_report(ranked, path)

@@ -6,7 +6,7 @@ or folder per raw table, and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from costlane.operators import cost, geo
 from costlane.plans.context import Sources
@@ -76,11 +76,16 @@ def build_processed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, store and return the fact table; reports pair and drop counts.
 
     The stored table is replaced by a new published run, so a reader never
-    sees a partial table and a rerun after a stop yields the same rows.
+    sees a partial table and a rerun after a stop yields the same rows. The
+    drop count is observed during the single pass that writes the table.
     """
     src = Sources(spark, data_dir)
     master = src.master()
-    n_pairs = geo.coordinate_pairs(master).count()
-    n_dropped = master.where(~geo.locatable(master)).count()
-    print(f"distinct coordinate pairs: {n_pairs}; items dropped without a distance: {n_dropped}")
-    return src.build_fact()
+    audit = Observation("fact_build")
+    observed = master.observe(audit, F.count(F.lit(1)).alias("n_master"),
+                              F.count(F.when(~geo.locatable(master), 1)).alias("n_dropped"))
+    fact = src.build_fact(observed)
+    n_pairs = geo.coordinate_pairs(fact).count()
+    print(f"master items: {audit.get['n_master']}; dropped without a distance: "
+          f"{audit.get['n_dropped']}; distinct located coordinate pairs: {n_pairs}")
+    return fact

@@ -21,6 +21,23 @@ from pyspark.sql.utils import AnalysisException
 ROOT_NAME = "costlane"
 
 
+def _code_digest() -> str:
+    """Digest of this package's source, so tables stored by other code
+    versions are never read back as current."""
+    import os
+    base = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    digest = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(base)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    digest.update(name.encode() + b"\0" + fh.read())
+    return digest.hexdigest()[:12]
+
+
+CODE_DIGEST = _code_digest()
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or the context's
     checkpoint folder); raises when neither is set."""
@@ -44,7 +61,7 @@ class Workspace:
         self.spark = spark
         self.data_dir = data_dir
         base = (root or shared_root(spark)).rstrip("/")
-        self.root = f"{base}/{ROOT_NAME}/{dataset_key(data_dir)}"
+        self.root = f"{base}/{ROOT_NAME}/{CODE_DIGEST}/{dataset_key(data_dir)}"
 
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
