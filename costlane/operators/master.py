@@ -10,10 +10,10 @@ from costlane.operators.geo import zip_centroids
 
 
 def distinct_items(order_items: DataFrame) -> DataFrame:
-    """Order lines with identical repeats removed. Rows equal in
-    (order_id, order_item_id) are copies, so the key decides; clustering by
-    ``order_id`` first lets the later order join reuse this partitioning."""
-    return order_items.repartition("order_id").dropDuplicates(["order_id", "order_item_id"])
+    """Order lines with identical repeats removed (a hash aggregate on the
+    whole row); clustering by ``order_id`` first lets the order join reuse
+    this partitioning instead of shuffling the items again."""
+    return order_items.repartition("order_id").distinct()
 
 
 def master_table(shop_orders: DataFrame, order_items: DataFrame, order_payments: DataFrame,
@@ -23,7 +23,9 @@ def master_table(shop_orders: DataFrame, order_items: DataFrame, order_payments:
     """One row per distinct order line whose order is in ``clean_orders``.
 
     Order-side lookups (customer, customer centroid) are joined at order grain
-    before meeting the items, so the wide item rows cross the network once.
+    and seller-side ones (seller, seller centroid) at seller grain before
+    meeting the items, so the wide item rows are shuffled as few times as
+    possible.
     Dimension tables are left-joined; AQE turns a join into a broadcast only
     when the measured side is under the broadcast threshold and splits skewed
     partitions (a hot seller or zip prefix) otherwise. Keys of every joined
@@ -50,9 +52,11 @@ def master_table(shop_orders: DataFrame, order_items: DataFrame, order_payments:
                  .join(order_side, "order_id", "inner")
                  .join(payments.select("order_id", "payment_type", "payment_installments"),
                        "order_id", "left"))
+    # Sellers meet their centroid at seller grain, so the item rows are
+    # shuffled once for the whole seller lookup.
+    seller_side = (sellers.select("seller_id", "seller_zip_code_prefix", "seller_city", "seller_state")
+                   .join(sell_pt, "seller_zip_code_prefix", "left"))
     enriched = (item_side
                 .join(products.select("product_id", "product_category_name"), "product_id", "left")
-                .join(sellers.select("seller_id", "seller_zip_code_prefix", "seller_city",
-                                     "seller_state"), "seller_id", "left")
-                .join(sell_pt, "seller_zip_code_prefix", "left"))
+                .join(seller_side, "seller_id", "left"))
     return enriched.select(*MASTER_COLUMNS)

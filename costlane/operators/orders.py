@@ -10,14 +10,16 @@ from costlane.functions.timeparse import parse_export_time
 def clean_orders(shop_orders: DataFrame) -> DataFrame:
     """Orders that have purchase-time text, with three times parsed.
 
-    Identical repeated rows count once. Rows equal in ``order_id`` are copies,
-    so de-duplicating on the key alone is the same as on the whole row, and it
-    leaves the result hash-partitioned by ``order_id`` for the item join.
-    The filter tests the raw text: unparsable purchase text is kept as NULL.
+    Identical repeated rows count once. The rows are clustered by
+    ``order_id`` before the de-duplication (a hash aggregate on the whole row,
+    satisfied by that clustering), so the result stays partitioned by order
+    for the joins that follow. The filter tests the raw text: unparsable
+    purchase text is kept as NULL.
     """
     return (shop_orders
             .where(F.col("order_purchase_timestamp").isNotNull())
-            .dropDuplicates(["order_id"])
+            .repartition("order_id")
+            .distinct()
             .select("order_id", "customer_id", "order_status",
                     parse_export_time("order_purchase_timestamp").alias("purchase_ts"),
                     parse_export_time("order_delivered_customer_date").alias("delivered_ts"),
