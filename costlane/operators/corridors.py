@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from costlane.operators.frames import side_by_side
 from costlane.operators.ranking import exact_quantile, global_row_number
@@ -49,17 +49,24 @@ def top_corridors(corridors: DataFrame, k: int = 10) -> DataFrame:
     return global_row_number(top, order, "rank").select("rank", *CORRIDOR_COLUMNS)
 
 
+def _two_decimals(x):
+    return None if x is None else f"{x:.2f}"
+
+
+# Correctly rounded text of the exact binary value (ties to even), as the
+# report is read by people comparing it with other tools; it runs on the few
+# rows of a top-k report only.
+_two_decimals_udf = F.udf(_two_decimals, T.StringType())
+
+
 def corridor_report(top: DataFrame) -> DataFrame:
     """Display text: 'BRL 12.34' costs and '185.76%' shares, two decimals."""
     def pct(c):
-        return F.when(F.col(c).isNotNull(),
-                      F.concat(F.format_string("%.2f", F.col(c) * 100), F.lit("%")))
+        return F.concat(_two_decimals_udf(F.col(c) * 100), F.lit("%"))
     return top.select(
         "rank", F.col("product_category_name").alias("category"), "customer_state",
         F.col("total_orders").alias("orders"),
-        F.when(F.col("avg_cost_to_serve").isNotNull(),
-               F.concat(F.lit("BRL "), F.format_string("%.2f", F.col("avg_cost_to_serve"))))
-        .alias("avg_cost"),
+        F.concat(F.lit("BRL "), _two_decimals_udf(F.col("avg_cost_to_serve"))).alias("avg_cost"),
         pct("avg_cost_pct").alias("cost_pct"),
         pct("problem_rate").alias("problem_rate"))
 
