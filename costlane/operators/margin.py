@@ -23,6 +23,7 @@ RATE_SD = 0.03
 REVENUE_LOSS = 0.05
 SEED = 42
 QUANTILES = (0.05, 0.5, 0.95)
+TRIAL_BLOCK = 1000
 
 # ln(k!) for k = 0..9, below the range where Stirling's series is exact to
 # double precision.
@@ -117,11 +118,21 @@ def margin_trials(baselines: DataFrame, segment: list[str], n: int = N_TRIALS, s
     cdf = poisson_cdf_table(base, segment)
     seg_key = F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in segment])
     with_cdf = base.join(cdf, segment, "left")
-    trials = (with_cdf.select("*", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("trial"))
+    # Trials are generated in blocks spread over all tasks, so a few segments
+    # with many trials do not run in the single task holding the segments.
+    n_blocks = max(1, math.ceil(n / TRIAL_BLOCK))
+    parts = int(baselines.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    blocks = (with_cdf.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("_blk"))
+              .repartition(parts))
+    first = F.col("_blk") * F.lit(TRIAL_BLOCK)
+    last = F.least(first + F.lit(TRIAL_BLOCK), F.lit(n)) - 1
+    trials = (blocks.select("*", F.explode(F.sequence(first, last)).alias("trial"))
               .withColumn("trial", F.col("trial").cast("bigint"))
               .withColumn("u", uniform(seed, "volume", seg_key, F.col("trial")))
               .withColumn("z", standard_normal(seed, "rate", seg_key, F.col("trial"))))
-    below = F.size(F.filter("cdf", lambda c: c < F.col("u")))
+    # Entries of the CDF below u: u's position once merged into the sorted
+    # array (built-in array functions, no per-row lambda).
+    below = F.array_position(F.sort_array(F.array_append("cdf", F.col("u"))), F.col("u")) - 1
     draw = F.least(F.col("k_lo") + below, F.col("k_hi"))
     count = F.when(F.col("lam") > 0, draw).otherwise(F.lit(0)).cast("double")
     rate = F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("p") + F.lit(sd) * F.col("z")))
