@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, functions as F, types as T
 
 from costlane.functions.stats import (f_upper_p_udf, omnibus_k2_udf, t_quantile_udf,
                                       t_two_sided_p_udf)
-from costlane.operators.frames import side_by_side
+from costlane.operators.frames import attach_row, side_by_side
 
 DEFAULT_CUTOFF = "2018-01-01 00:00:00"
 TERMS = ("Intercept", "treated", "post", "treated_post")
@@ -69,7 +69,7 @@ def residual_moments(design: DataFrame, cells: DataFrame, outcome: str = "price"
     cell_mean = (F.when(_cell(0, 0), F.col("m00")).when(_cell(0, 1), F.col("m01"))
                  .when(_cell(1, 0), F.col("m10")).otherwise(F.col("m11")))
     e = F.col(outcome) - cell_mean
-    rows = design.where(F.col(outcome).isNotNull()).join(F.broadcast(cells))
+    rows = attach_row(design.where(F.col(outcome).isNotNull()), cells)
     return rows.select(e.alias("e")).agg(
         F.count(F.lit(1)).cast("bigint").alias("n"),
         F.sum(F.pow("e", 2)).alias("rss"), F.sum(F.pow("e", 3)).alias("s3"),
@@ -79,7 +79,7 @@ def residual_moments(design: DataFrame, cells: DataFrame, outcome: str = "price"
 def residuals(design: DataFrame, cells: DataFrame, outcome: str = "price") -> DataFrame:
     cell_mean = (F.when(_cell(0, 0), F.col("m00")).when(_cell(0, 1), F.col("m01"))
                  .when(_cell(1, 0), F.col("m10")).otherwise(F.col("m11")))
-    return (design.where(F.col(outcome).isNotNull()).join(F.broadcast(cells))
+    return (attach_row(design.where(F.col(outcome).isNotNull()), cells)
             .withColumn("e", F.col(outcome) - cell_mean))
 
 

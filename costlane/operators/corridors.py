@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from costlane.operators.frames import side_by_side
+from costlane.operators.frames import attach_row, side_by_side
 from costlane.operators.ranking import exact_quantile, global_row_number
 from costlane.schemas import CORRIDOR_KEYS
 
@@ -91,7 +91,7 @@ def worst_corridors(corridors: DataFrame, q: float = WORST_QUANTILE) -> DataFram
     shares; ties at the cutoff are kept. ``corridors`` should be a stored
     table so the cutoff and the comparison see the same doubles."""
     cutoff = exact_quantile(corridors, "avg_cost_pct", q).select(F.col("quantile").alias("cutoff"))
-    return (corridors.join(F.broadcast(cutoff), F.col("avg_cost_pct") >= F.col("cutoff"))
+    return (attach_row(corridors, cutoff).where(F.col("avg_cost_pct") >= F.col("cutoff"))
             .select(*CORRIDOR_COLUMNS, "cutoff"))
 
 

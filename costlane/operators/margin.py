@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from costlane.functions.draws import standard_normal, uniform
-from costlane.operators.frames import side_by_side
+from costlane.operators.frames import attach_row, side_by_side
 
 DAYS_PER_MONTH = 30.4
 REVERSE_FACTOR = 1.5
@@ -66,7 +66,7 @@ def corridor_margin_baseline(fact: DataFrame, span: DataFrame, keys=("product_ca
         cond = cond & F.col(k).isNotNull()
     agg = fact.where(cond).groupBy(*keys).agg(*_baseline_aggs()).where(F.col("n_items") >= min_items)
     months = span.select(F.col("months").alias("_months"))
-    return agg.join(F.broadcast(months)).select(
+    return attach_row(agg, months).select(
         *keys, "n_items", (F.col("n_items") / F.col("_months")).alias("avg_monthly_orders"),
         "current_problem_rate", "avg_reverse_cost", "avg_order_value")
 
@@ -167,7 +167,7 @@ def margin_histogram(trials: DataFrame, bins: int = 50) -> DataFrame:
         (x - F.col("lo_all")) * (F.lit(bins) / (F.col("hi_all") - F.col("lo_all")))).cast("int")))
     b1 = F.when(x < edge(b0), b0 - 1).otherwise(b0)
     b2 = F.when((x >= edge(b1 + 1)) & (b1 != bins - 1), b1 + 1).otherwise(b1)
-    counts = (trials.join(F.broadcast(bounds)).select((b2 + 1).alias("bin"))
+    counts = (attach_row(trials, bounds).select((b2 + 1).alias("bin"))
               .groupBy("bin").agg(F.count(F.lit(1)).cast("bigint").alias("n")))
     grid = bounds.select("lo_all", "hi_all", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     return (grid.join(counts, "bin", "left")

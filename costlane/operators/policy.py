@@ -11,9 +11,9 @@ one bucket per threshold.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
-from costlane.operators.frames import side_by_side
+from costlane.operators.frames import attach_row
 
 REVERSE_FACTOR = 1.5
 DAYS_PER_MONTH = 30.4
@@ -42,10 +42,6 @@ def paid_freight_mean(fact: DataFrame, fallback: float = FALLBACK_FREIGHT) -> Da
                     .alias("mean_paid_freight"))
 
 
-def _grid(spark, name: str, values) -> DataFrame:
-    return spark.createDataFrame([(float(v),) for v in values], f"{name} double")
-
-
 def shipping_policy_impact(fact: DataFrame, thresholds=THRESHOLDS, drop_rates=DROP_RATES,
                            profit_margins=PROFIT_MARGINS, fallback_freight: float = FALLBACK_FREIGHT
                            ) -> DataFrame:
@@ -72,18 +68,20 @@ def shipping_policy_impact(fact: DataFrame, thresholds=THRESHOLDS, drop_rates=DR
         F.greatest(F.lit(1.0), F.floor(F.timestamp_diff("SECOND", F.min("t0"), F.max("t1"))
                                         / F.lit(86400)) / F.lit(DAYS_PER_MONTH)).alias("months"))
     thr_df = spark.createDataFrame([(i, t) for i, t in enumerate(thr)], "j int, threshold double")
-    per_thr = (thr_df.join(F.broadcast(buckets.where(F.col("b").isNotNull())),
-                           F.col("b") <= F.col("j"), "left")
-               .groupBy("j", "threshold")
-               .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_affected"),
-                    F.sum("sp").alias("sp"), F.sum("sq").alias("sq")))
-    stats = side_by_side(per_thr.select("threshold", "n_affected",
-                                        (F.col("sp") / F.col("n_affected")).alias("P"),
-                                        (F.col("sq") / F.col("n_affected")).alias("q"))
-                         .withColumn("_k", F.lit(1)), totals).drop("_k")
+    # Threshold j affects the buckets b <= j: a running total over the (at
+    # most one per threshold) buckets, in threshold order.
+    running = Window.orderBy("j").rowsBetween(Window.unboundedPreceding, 0)
+    per_thr = (thr_df.join(buckets.where(F.col("b").isNotNull()), F.col("b") == F.col("j"), "left")
+               .select("j", "threshold",
+                       F.coalesce(F.sum("n").over(running), F.lit(0)).cast("bigint").alias("n_affected"),
+                       F.sum("sp").over(running).alias("sp"), F.sum("sq").over(running).alias("sq")))
+    stats = attach_row(per_thr.select("threshold", "n_affected",
+                                      F.try_divide(F.col("sp"), F.col("n_affected")).alias("P"),
+                                      F.try_divide(F.col("sq"), F.col("n_affected")).alias("q")), totals)
     scenarios = (stats
-                 .join(F.broadcast(_grid(spark, "drop_rate", drop_rates)))
-                 .join(F.broadcast(_grid(spark, "profit_margin", profit_margins))))
+                 .select("*", F.explode(F.array(*[F.lit(float(d)) for d in drop_rates])).alias("drop_rate"))
+                 .select("*", F.explode(F.array(*[F.lit(float(m)) for m in profit_margins]))
+                         .alias("profit_margin")))
     n = F.col("n_affected").cast("double")
     d = F.col("drop_rate") / F.lit(100.0)
     m = F.col("profit_margin") / F.lit(100.0)

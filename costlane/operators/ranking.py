@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from costlane.operators.frames import attach_row
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -45,8 +47,8 @@ def exact_quantile(df: DataFrame, value: str, q: float) -> DataFrame:
     ranked = global_row_number(vals, [F.col("_v").asc()], "_r")
     n = vals.agg(F.count(F.lit(1)).alias("n"))
     pos = n.select("n", (F.lit(q) * (F.col("n") - 1)).alias("_pos"))
-    picks = (ranked.join(F.broadcast(pos),
-                         (F.col("_r") - 1 == F.floor("_pos")) | (F.col("_r") - 1 == F.ceil("_pos")))
+    picks = (attach_row(ranked, pos)
+             .where((F.col("_r") - 1 == F.floor("_pos")) | (F.col("_r") - 1 == F.ceil("_pos")))
              .groupBy("n", "_pos")
              .agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi")))
     frac = F.col("_pos") - F.floor("_pos")

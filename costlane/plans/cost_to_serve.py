@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from costlane.operators import cost, geo
+from costlane.operators.frames import attach_row
 from costlane.plans.context import Sources
 
 
@@ -49,7 +50,7 @@ def located_items(spark: SparkSession, data_dir: str) -> DataFrame:
     dropped = master.where(~geo.locatable(master)).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_dropped"))
     kept = geo.located_items(master).select("order_id", "order_item_id", "distance_km")
-    return kept.join(F.broadcast(dropped)).select(
+    return attach_row(kept, dropped).select(
         "order_id", "order_item_id", "distance_km", "n_dropped")
 
 

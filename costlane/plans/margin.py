@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from costlane.operators import corridors as C, margin as M
+from costlane.operators.frames import attach_row
 from costlane.plans.context import Sources
 from costlane.plans.corridors import (CORRIDOR_SUMMARY_SQL, WORST_CORRIDOR_ITEMS_SQL,
                                       corridor_summary_report)
@@ -78,7 +79,7 @@ def worst_corridor_margin_risk(spark: SparkSession, data_dir: str) -> DataFrame:
                                  M.dataset_span(src.fact()))
     trials = _pooled_trials(baseline)
     quantiles = M.margin_quantiles(trials, SEGMENT)
-    summary = baseline.join(F.broadcast(quantiles)).select(
+    summary = attach_row(baseline, quantiles).select(
         "dataset_months", "avg_monthly_orders", "current_problem_rate", "avg_reverse_cost",
         "avg_order_value", "median_impact", "percentile_5", "percentile_95", "n_sims")
     reports = src.workspace.table_dir("reports")
