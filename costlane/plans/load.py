@@ -33,9 +33,10 @@ def store_raw_tables(src: Sources, tables=RAW_TABLES) -> dict[str, DataFrame]:
     return stored
 
 
-def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the eight raw tables and report each one's stored row count."""
-    stored = store_raw_tables(Sources(spark, data_dir))
+def load_raw_tables(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Store the eight raw tables and report each one's stored row count.
+    ``fmt='csv'`` reads headered CSV exports (quoted, multi-line text)."""
+    stored = store_raw_tables(Sources(spark, data_dir, fmt))
     return reduce(DataFrame.unionByName, [_count(df, table_name=n) for n, df in stored.items()])
 
 
