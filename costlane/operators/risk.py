@@ -16,7 +16,7 @@ STEP = 0.1
 SEED = 42
 HIGH_RISK = 0.15
 MEDIUM_RISK = 0.07
-# Reference inputs an item's risk is compared against, one input at a time.
+# Baseline inputs an item's risk is compared against, one input at a time.
 ATTRIBUTION_BASELINES = (("distance_km", 150.0), ("price", 80.0), ("freight_value", 15.0),
                          ("payment_installments", 1.0))
 
@@ -115,7 +115,7 @@ def feature_gain(model_path: str, spark, spec: FeatureSpec, k: int = 10) -> Data
 def risk_attribution(frame: DataFrame, model: GBTClassificationModel, spec: FeatureSpec,
                      baselines=ATTRIBUTION_BASELINES, top: int = 3) -> DataFrame:
     """For each item and input, change = p(item) - p(item with that input set
-    to its reference); the ``top`` largest |change| per item, ties in the
+    to its baseline value); the ``top`` largest |change| per item, ties in the
     order listed. All variants are scored in one pass."""
     variants = F.array(F.lit(-1), *[F.lit(i) for i in range(len(baselines))])
     longf = frame.select("*", F.explode(variants).alias("_v"))

@@ -60,6 +60,16 @@ class Sources:
         return master_table(r("shop_orders"), r("order_items"), r("order_payments"),
                             r("customers"), r("sellers"), r("products"), r("geolocation"))
 
+    def register_views(self) -> list[str]:
+        """Register the reusable relations as temporary views for SQL users:
+        clean_orders, primary_payment, zip_centroids and master_table
+        (replacing views of the same names)."""
+        views = {"clean_orders": self.clean_orders(), "primary_payment": self.primary_payment(),
+                 "zip_centroids": self.zip_centroids(), "master_table": self.master()}
+        for name, df in views.items():
+            df.createOrReplaceTempView(name)
+        return list(views)
+
     # Stored tables -----------------------------------------------------
     def build_fact(self, master: DataFrame | None = None) -> DataFrame:
         """Build and publish the fact table, replacing the stored one."""

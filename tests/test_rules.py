@@ -95,7 +95,7 @@ def test_master_grain_and_missing_dimensions(spark, scratch_dir):
     assert sorted((r.order_item_id, r.product_category_name) for r in rows) == [(1, "toys"), (2, None)]
 
 
-def test_geodesic_reference_distances():
+def test_geodesic_known_distances():
     km = vincenty_km([0, 0, 0, 5, float("nan"), 91], [0, 0, 0, 5, 0, 0],
                      [0, 1, 90, 5, 0, 0], [1, 0, 0, 5, 0, 0])
     assert km[0] == pytest.approx(111.319491, abs=1e-6)

@@ -45,3 +45,12 @@ def test_json_record_round_trip(spark, scratch_dir):
     write_json_record(row, f"{scratch_dir}/summary")
     back = read_json_record(spark, f"{scratch_dir}/summary", row.schema).collect()
     assert back == row.collect()
+
+
+def test_views_answer_sql(spark, data_dirs):
+    from costlane.plans.context import Sources
+    src = Sources(spark, data_dirs["sf0.001"])
+    names = src.register_views()
+    assert names == ["clean_orders", "primary_payment", "zip_centroids", "master_table"]
+    n = spark.sql("SELECT count(*) AS n FROM master_table m JOIN clean_orders o USING (order_id)").first().n
+    assert n == src.master().count()
