@@ -76,16 +76,22 @@ def worst_corridor_margin_risk(spark: SparkSession, data_dir: str) -> DataFrame:
         corridor_summary_report(spark, data_dir)
         report = src.workspace.read("corridor_report")
     baseline = M.margin_baseline(_worst_items(src, report.drop("rank")),
-                                 M.dataset_span(src.fact()))
-    trials = _pooled_trials(baseline)
+                                 M.dataset_span(src.fact())).persist()
+    # The trials feed both the summary and the histogram; they are a pure
+    # function of the baseline, so a lost cached block is recomputed exactly.
+    trials = _pooled_trials(baseline).persist()
     quantiles = M.margin_quantiles(trials, SEGMENT)
     summary = attach_row(baseline, quantiles).select(
         "dataset_months", "avg_monthly_orders", "current_problem_rate", "avg_reverse_cost",
         "avg_order_value", "median_impact", "percentile_5", "percentile_95", "n_sims")
-    reports = src.workspace.table_dir("reports")
-    write_json_record(summary, f"{reports}/margin_summary_json")
-    src.workspace.publish(M.margin_histogram(trials), "margin_histogram")
-    return summary
+    ws = src.workspace
+    ws.publish(summary, "margin_summary")
+    stored = ws.read("margin_summary")
+    write_json_record(stored, f"{ws.table_dir('reports')}/margin_summary_json")
+    ws.publish(M.margin_histogram(trials), "margin_histogram")
+    trials.unpersist()
+    baseline.unpersist()
+    return stored
 
 
 # Statements of the exact results in DuckDB SQL, for tests. -------------
