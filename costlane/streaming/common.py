@@ -15,9 +15,6 @@ from pyspark.sql.utils import AnalysisException
 from costlane.schemas import RAW_SCHEMAS
 from costlane.sources.store import Workspace
 
-BUCKETS = 64
-
-
 def raw_stream(spark: SparkSession, landing_dir: str, name: str,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Arriving files of raw table ``name`` (``<name>*.parquet`` under
@@ -44,11 +41,6 @@ def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def order_bucket(col: str = "order_id") -> F.Column:
-    """Stable bucket of an order id, used to prune landed rows per batch."""
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
-
-
 def stream_workspace(spark: SparkSession, data_dir: str) -> Workspace:
     """Streaming state is kept per landing folder (not per file set, since
     files keep arriving)."""

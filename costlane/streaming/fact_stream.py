@@ -1,28 +1,27 @@
 """Keep the item-level fact table and the corridor summary current while
 orders, items and payments arrive as streams.
 
-The three streams are unioned into one envelope stream and handled per
-micro-batch (``foreachBatch``):
-
-1. the batch's rows are landed, bucketed by order id, under the batch id;
-2. the orders the batch touches are recomputed from everything landed so far
-   (only their buckets are read), joined with the static dimensions through
-   the same operators as the batch job, so items wait for their order and a
-   later, larger payment replaces the primary payment;
-3. the recomputed rows are appended to a change table under the batch id; the
-   current fact is, per order, the rows of its latest batch (merge on read);
-4. corridor sums are updated by the difference between the orders' new rows
-   and their previous rows, and stored as a new state version.
-
+The three streams are unioned into one envelope stream and grouped by order
+id into a stateful operator (``applyInPandasWithState``). Each order's state
+holds its order row, its items and its payments (keyed by line and payment
+number, so repeated rows change nothing) and which items were already
+counted. When an event touches an order whose order row has arrived, the
+operator emits the order's current rows; items wait in state until then, and
+a later, larger payment re-emits the order with its new primary payment.
+Work per micro-batch is proportional to the batch, not to the history.
+
+Per micro-batch (``foreachBatch``) the emitted rows go through the same
+master-table and fact operators as the batch job, against the static
+dimensions; the resulting rows are appended to a change table under the
+batch id (the current fact is, per order, the rows of its latest batch), and
+the corridor sums are advanced by the items counted for the first time.
 Every write replaces only its own batch's partitions, so replaying a batch
-after a restart leaves the same result, and a repeated input row changes
-nothing because each touched order is recomputed from landed, de-duplicated
-inputs.
+after a restart (state and source offsets come from the checkpoint) leaves
+the same result.
 """
 
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from costlane.operators.cost import processed_orders
 from costlane.operators.master import master_table
@@ -30,8 +29,7 @@ from costlane.plans.fact_sql import PROCESSED_ORDERS_SQL
 from costlane.schemas import CORRIDOR_KEYS, RAW_SCHEMAS
 from costlane.session import configure
 from costlane.sources.raw import read_raw
-from costlane.streaming.common import (order_bucket, raw_stream, read_or_none, stream_workspace,
-                                       write_batch)
+from costlane.streaming.common import raw_stream, read_or_none, stream_workspace, write_batch
 
 STREAMED = ("shop_orders", "order_items", "order_payments")
 STATIC = ("customers", "sellers", "products", "geolocation")
@@ -62,17 +60,89 @@ def _merged(changes: DataFrame) -> DataFrame:
     return changes.withColumn("_latest", latest).where(F.col("batch") == F.col("_latest")).drop("_latest")
 
 
-def _corridor_sums(fact: DataFrame, sign: int) -> DataFrame:
+def _corridor_sums(fact: DataFrame) -> DataFrame:
     keys = list(CORRIDOR_KEYS)
-    s = F.lit(sign)
     return (fact.where(F.col(keys[0]).isNotNull() & F.col(keys[1]).isNotNull())
             .groupBy(*keys)
-            .agg((s * F.count(F.lit(1))).alias("n"),
-                 (s * F.count("cost_to_serve")).alias("n_cost"),
-                 (s * F.coalesce(F.sum("cost_to_serve"), F.lit(0.0))).alias("s_cost"),
-                 (s * F.count("cost_pct_of_order")).alias("n_pct"),
-                 (s * F.coalesce(F.sum("cost_pct_of_order"), F.lit(0.0))).alias("s_pct"),
-                 (s * F.sum("is_problem_order")).alias("s_problem")))
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.count("cost_to_serve").alias("n_cost"),
+                 F.coalesce(F.sum("cost_to_serve"), F.lit(0.0)).alias("s_cost"),
+                 F.count("cost_pct_of_order").alias("n_pct"),
+                 F.coalesce(F.sum("cost_pct_of_order"), F.lit(0.0)).alias("s_pct"),
+                 F.sum("is_problem_order").alias("s_problem")))
+
+
+STATE_SCHEMA = T.StructType([
+    T.StructField("order_row", T.StringType()), T.StructField("items", T.StringType()),
+    T.StructField("payments", T.StringType()), T.StructField("counted", T.StringType()),
+])
+
+
+def _output_schema() -> T.StructType:
+    fields = [T.StructField("kind", T.StringType())]
+    fields += [T.StructField(c, t) for c, t in _envelope_columns().items()]
+    fields.append(T.StructField("is_new_item", T.BooleanType()))
+    return T.StructType(fields)
+
+
+def _clean(value):
+    if value is None:
+        return None
+    if isinstance(value, float) and value != value:
+        return None
+    if hasattr(value, "item"):
+        return value.item()
+    return value
+
+
+def _order_state_update(key, batches, state):
+    """Fold an order's new events into its state; emit its current rows once
+    its order row is known."""
+    import json
+
+    import pandas as pd
+
+    order_cols = [f.name for f in RAW_SCHEMAS["shop_orders"].fields]
+    item_cols = [f.name for f in RAW_SCHEMAS["order_items"].fields]
+    pay_cols = [f.name for f in RAW_SCHEMAS["order_payments"].fields]
+    if state.exists:
+        order_json, items_json, pays_json, counted_json = state.get
+    else:
+        order_json, items_json, pays_json, counted_json = None, "{}", "{}", "[]"
+    order = json.loads(order_json) if order_json else None
+    items, pays = json.loads(items_json), json.loads(pays_json)
+    counted = set(json.loads(counted_json))
+    for pdf in batches:
+        for rec in pdf.to_dict("records"):
+            kind = rec["kind"]
+            if kind == "shop_orders":
+                if order is None:
+                    order = {c: _clean(rec[c]) for c in order_cols}
+            elif kind == "order_items":
+                row = {c: _clean(rec[c]) for c in item_cols}
+                if row["order_item_id"] is not None:
+                    row["order_item_id"] = int(row["order_item_id"])
+                items[str(row["order_item_id"])] = row
+            else:
+                row = {c: _clean(rec[c]) for c in pay_cols}
+                if row["payment_sequential"] is not None:
+                    row["payment_sequential"] = int(row["payment_sequential"])
+                pays[str(row["payment_sequential"])] = row
+    out = []
+    if order is not None:
+        out.append(dict(order, kind="shop_orders", is_new_item=None))
+        for item_key, row in items.items():
+            out.append(dict(row, kind="order_items", is_new_item=item_key not in counted))
+            counted.add(item_key)
+        for row in pays.values():
+            out.append(dict(row, kind="order_payments", is_new_item=None))
+    state.update((json.dumps(order) if order is not None else None, json.dumps(items),
+                  json.dumps(pays), json.dumps(sorted(counted))))
+    columns = [f.name for f in _output_schema().fields]
+    frame = pd.DataFrame(out, columns=columns)
+    for c in ("order_item_id", "payment_sequential", "payment_installments"):
+        frame[c] = frame[c].astype("Int64")
+    yield frame
 
 
 class FactStream:
@@ -86,44 +156,22 @@ class FactStream:
     def path(self, part: str) -> str:
         return f"{self.root}/{part}"
 
-    def _landed(self, name: str, buckets: list[int]) -> DataFrame | None:
-        df = read_or_none(self.spark, self.path(f"landed/{name}"))
-        if df is None:
-            return None
-        return df.where(F.col("bucket").isin(buckets)).drop("bucket", "batch")
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Turn the orders emitted by the state operator into fact rows."""
         spark = self.spark
-        batch = batch.withColumn("bucket", order_bucket()).persist()
+        batch = batch.persist()
         try:
-            for name in STREAMED:
-                cols = [f.name for f in RAW_SCHEMAS[name].fields]
-                rows = batch.where(F.col("kind") == name).select(*cols, "bucket")
-                write_batch(rows.withColumn("batch", F.lit(batch_id)), self.path(f"landed/{name}"),
-                            ["batch", "bucket"])
-            touched = batch.select("order_id", "bucket").where(F.col("order_id").isNotNull()).distinct()
-            buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
-            if not buckets:
-                return
-            landed = {n: self._landed(n, buckets) for n in STREAMED}
-            if any(v is None for v in landed.values()):
-                return
-            ids = touched.select("order_id")
-            orders, items, payments = (landed[n].join(ids, "order_id", "left_semi") for n in STREAMED)
+            def rows(name):
+                return batch.where(F.col("kind") == name).select(
+                    *[f.name for f in RAW_SCHEMAS[name].fields])
             dims = {n: read_raw(spark, self.data_dir, n) for n in STATIC}
-            master = master_table(orders, items, payments, dims["customers"], dims["sellers"],
-                                  dims["products"], dims["geolocation"])
+            master = master_table(rows("shop_orders"), rows("order_items"), rows("order_payments"),
+                                  dims["customers"], dims["sellers"], dims["products"],
+                                  dims["geolocation"])
             new_rows = processed_orders(master).withColumn("batch", F.lit(batch_id)).persist()
             write_batch(new_rows, self.path("fact_changes"), ["batch"])
-
-            previous = read_or_none(spark, self.path("fact_changes"))
-            old_rows = None
-            if previous is not None:
-                old_rows = _merged(previous.where(F.col("batch") < batch_id)
-                                   .join(ids, "order_id", "left_semi"))
-            delta = _corridor_sums(new_rows, 1)
-            if old_rows is not None:
-                delta = delta.unionByName(_corridor_sums(old_rows, -1))
+            first_time = batch.where(F.col("is_new_item")).select("order_id", "order_item_id")
+            delta = _corridor_sums(new_rows.join(first_time, ["order_id", "order_item_id"], "left_semi"))
             state = self._state_before(batch_id)
             if state is not None:
                 delta = delta.unionByName(state.drop("batch"))
@@ -131,7 +179,6 @@ class FactStream:
             new_state = (delta.groupBy(*keys)
                          .agg(*[F.sum(c).alias(c) for c in ("n", "n_cost", "s_cost", "n_pct", "s_pct",
                                                               "s_problem")])
-                         .where(F.col("n") != 0)
                          .withColumn("batch", F.lit(batch_id)))
             write_batch(new_state, self.path("corridor_state"), ["batch"])
             new_rows.unpersist()
@@ -152,7 +199,11 @@ class FactStream:
         streams = [envelope(raw_stream(self.spark, self.data_dir, n, max_files_per_trigger), n)
                    for n in STREAMED]
         unioned = streams[0].unionByName(streams[1]).unionByName(streams[2])
-        query = (unioned.writeStream.foreachBatch(self.process)
+        current = (unioned.where(F.col("order_id").isNotNull())
+                   .groupBy("order_id")
+                   .applyInPandasWithState(_order_state_update, _output_schema(), STATE_SCHEMA,
+                                           "append", GroupStateTimeout.NoTimeout))
+        query = (current.writeStream.foreachBatch(self.process)
                  .option("checkpointLocation", self.path("_checkpoint"))
                  .trigger(availableNow=True).start())
         query.awaitTermination()
