@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from costlane.operators.frames import attach_row
 
 REVERSE_FACTOR = 1.5
 DAYS_PER_MONTH = 30.4
@@ -63,21 +62,28 @@ def shipping_policy_impact(fact: DataFrame, thresholds=THRESHOLDS, drop_rates=DR
                     F.count(F.when(paid, 1)).alias("n_paid"),
                     F.sum(F.when(paid, F.col("freight_value"))).alias("s_paid"),
                     F.min("purchase_ts").alias("t0"), F.max("purchase_ts").alias("t1")))
-    totals = buckets.agg(
-        F.coalesce(F.sum("s_paid") / F.sum("n_paid"), F.lit(fallback_freight)).alias("freight"),
-        F.greatest(F.lit(1.0), F.floor(F.timestamp_diff("SECOND", F.min("t0"), F.max("t1"))
-                                        / F.lit(86400)) / F.lit(DAYS_PER_MONTH)).alias("months"))
     thr_df = spark.createDataFrame([(i, t) for i, t in enumerate(thr)], "j int, threshold double")
-    # Threshold j affects the buckets b <= j: a running total over the (at
-    # most one per threshold) buckets, in threshold order.
-    running = Window.orderBy("j").rowsBetween(Window.unboundedPreceding, 0)
-    per_thr = (thr_df.join(buckets.where(F.col("b").isNotNull()), F.col("b") == F.col("j"), "left")
-               .select("j", "threshold",
-                       F.coalesce(F.sum("n").over(running), F.lit(0)).cast("bigint").alias("n_affected"),
-                       F.sum("sp").over(running).alias("sp"), F.sum("sq").over(running).alias("sq")))
-    stats = attach_row(per_thr.select("threshold", "n_affected",
-                                      F.try_divide(F.col("sp"), F.col("n_affected")).alias("P"),
-                                      F.try_divide(F.col("sq"), F.col("n_affected")).alias("q")), totals)
+    # One branch over the bucket rows (at most one per threshold, plus the
+    # unaffected ones), so the fact table is scanned once: whole-table totals
+    # are windows over every bucket row, and threshold j's affected set is a
+    # running total over the buckets b <= j.
+    every = Window.partitionBy()
+    running = Window.orderBy(F.col("j").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+    joined = thr_df.join(buckets, F.col("b") == F.col("j"), "full_outer")
+    freight = F.coalesce(F.sum("s_paid").over(every) / F.sum("n_paid").over(every), F.lit(fallback_freight))
+    days = F.floor(F.timestamp_diff("SECOND", F.min("t0").over(every), F.max("t1").over(every)) / F.lit(86400))
+    per_thr = joined.select(
+        "j", "threshold",
+        F.coalesce(F.sum(F.when(F.col("b").isNotNull(), F.col("n"))).over(running), F.lit(0))
+        .cast("bigint").alias("n_affected"),
+        F.sum(F.when(F.col("b").isNotNull(), F.col("sp"))).over(running).alias("sp"),
+        F.sum(F.when(F.col("b").isNotNull(), F.col("sq"))).over(running).alias("sq"),
+        freight.alias("freight"),
+        F.greatest(F.lit(1.0), days / F.lit(DAYS_PER_MONTH)).alias("months"))
+    stats = per_thr.where(F.col("threshold").isNotNull()).select(
+        "threshold", "n_affected", "freight", "months",
+        F.try_divide(F.col("sp"), F.col("n_affected")).alias("P"),
+        F.try_divide(F.col("sq"), F.col("n_affected")).alias("q"))
     scenarios = (stats
                  .select("*", F.explode(F.array(*[F.lit(float(d)) for d in drop_rates])).alias("drop_rate"))
                  .select("*", F.explode(F.array(*[F.lit(float(m)) for m in profit_margins]))

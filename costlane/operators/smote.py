@@ -109,12 +109,12 @@ def nearest_neighbours(points: DataFrame, k: int = K_NEIGHBOURS, seed: int = SEE
                          (F.col("block") - span > 0).alias("lo_open"),
                          (F.col("block") + span < F.lit(n_blocks - 1)).alias("hi_open")))
         queries = (pending.join(blocks.select("row_id", "features"), "row_id")
-                   .join(F.broadcast(edges), "block")
+                   .join(edges, "block")
                    .select(F.col("block").alias("g"), F.lit("q").alias("role"), "row_id", "features", "p",
                            "lo_edge", "hi_edge", "lo_open", "hi_open"))
         targets = blocks.select("row_id", "features", "p",
                                 F.explode(F.sequence(F.col("block") - span, F.col("block") + span)).alias("g"))
-        cands = (targets.join(F.broadcast(qb.withColumnRenamed("block", "g")), "g")
+        cands = (targets.join(qb.withColumnRenamed("block", "g"), "g")
                  .select("g", F.lit("c").alias("role"), "row_id", "features", "p",
                          F.lit(None).cast("double").alias("lo_edge"), F.lit(None).cast("double").alias("hi_edge"),
                          F.lit(None).cast("boolean").alias("lo_open"), F.lit(None).cast("boolean").alias("hi_open")))
