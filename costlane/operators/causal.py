@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, functions as F, types as T
 
 from costlane.functions.stats import (f_upper_p_udf, omnibus_k2_udf, t_quantile_udf,
                                       t_two_sided_p_udf)
-from costlane.operators.frames import attach_row, side_by_side
+from costlane.operators.frames import attach_row
 
 DEFAULT_CUTOFF = "2018-01-01 00:00:00"
 TERMS = ("Intercept", "treated", "post", "treated_post")
@@ -52,41 +52,46 @@ def _cell(t: int, p: int):
 
 
 def cell_moments(design: DataFrame, outcome: str = "price") -> DataFrame:
-    """One row: count and mean of the outcome in each cell (first digit
-    treated), over rows with a non-NULL outcome."""
+    """One row from a single scan: per cell (first digit treated) the count,
+    mean and central moments m2, m3, m4 of the outcome, over rows with a
+    non-NULL outcome. Spark's variance / skewness / kurtosis aggregates merge
+    central moments stably, so no second pass against the means is needed."""
     rows = design.where(F.col(outcome).isNotNull())
     aggs = []
     for t in (0, 1):
         for p in (0, 1):
-            aggs.append(F.count(F.when(_cell(t, p), 1)).cast("bigint").alias(f"n{t}{p}"))
-            aggs.append(F.avg(F.when(_cell(t, p), F.col(outcome))).alias(f"m{t}{p}"))
+            x = F.when(_cell(t, p), F.col(outcome))
+            aggs += [F.count(x).cast("bigint").alias(f"n{t}{p}"), F.avg(x).alias(f"m{t}{p}"),
+                     F.var_pop(x).alias(f"v{t}{p}"), F.skewness(x).alias(f"g{t}{p}"),
+                     F.kurtosis(x).alias(f"k{t}{p}")]
     return rows.agg(*aggs)
 
 
-def residual_moments(design: DataFrame, cells: DataFrame, outcome: str = "price") -> DataFrame:
-    """One row: n and the sums of e^2, e^3, e^4 of residuals e = outcome minus
-    its cell mean (cell means broadcast as one row)."""
-    cell_mean = (F.when(_cell(0, 0), F.col("m00")).when(_cell(0, 1), F.col("m01"))
-                 .when(_cell(1, 0), F.col("m10")).otherwise(F.col("m11")))
-    e = F.col(outcome) - cell_mean
-    rows = attach_row(design.where(F.col(outcome).isNotNull()), cells)
-    return rows.select(e.alias("e")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("n"),
-        F.sum(F.pow("e", 2)).alias("rss"), F.sum(F.pow("e", 3)).alias("s3"),
-        F.sum(F.pow("e", 4)).alias("s4"))
+def residual_moments(cells: DataFrame) -> DataFrame:
+    """Adds n and the sums of e^2, e^3, e^4 of the residuals e = outcome minus
+    its cell mean: within a cell the residuals are the deviations from the
+    cell mean, so each sum is the count-weighted sum of the cells' central
+    moments."""
+    n, rss, s3, s4 = F.lit(0), F.lit(0.0), F.lit(0.0), F.lit(0.0)
+    for c in ("00", "01", "10", "11"):
+        nc = F.col(f"n{c}")
+        m2 = F.coalesce(F.col(f"v{c}"), F.lit(0.0))
+        spread = m2 > 0
+        m3 = F.when(spread, F.col(f"g{c}") * F.pow(m2, 1.5)).otherwise(F.lit(0.0))
+        m4 = F.when(spread, (F.col(f"k{c}") + 3) * F.pow(m2, 2)).otherwise(F.lit(0.0))
+        n, rss, s3, s4 = n + nc, rss + nc * m2, s3 + nc * m3, s4 + nc * m4
+    return cells.select("*", n.cast("bigint").alias("n"), rss.alias("rss"), s3.alias("s3"), s4.alias("s4"))
 
 
 def residuals(design: DataFrame, cells: DataFrame, outcome: str = "price") -> DataFrame:
     cell_mean = (F.when(_cell(0, 0), F.col("m00")).when(_cell(0, 1), F.col("m01"))
                  .when(_cell(1, 0), F.col("m10")).otherwise(F.col("m11")))
-    return (attach_row(design.where(F.col(outcome).isNotNull()), cells)
+    return (attach_row(design.where(F.col(outcome).isNotNull()), cells.select("m00", "m01", "m10", "m11"))
             .withColumn("e", F.col(outcome) - cell_mean))
 
 
 def _fit(design: DataFrame, outcome: str) -> DataFrame:
-    cells = cell_moments(design, outcome)
-    moments = residual_moments(design, cells, outcome)
-    fit = side_by_side(cells, moments)
+    fit = residual_moments(cell_moments(design, outcome))
     n = F.col("n").cast("double")
     s2 = F.try_divide(F.col("rss"), n - 4)
     total = F.lit(0.0)
@@ -103,7 +108,14 @@ def _inv(c: str):
 def did_coefficients(design: DataFrame, outcome: str = "price") -> DataFrame:
     """One row per term: coef, std_err, t, two-sided p and 95% interval
     from Student's t with n - 4 degrees of freedom (classical errors)."""
-    fit = _fit(design, outcome)
+    return _terms(_fit(design, outcome))
+
+
+def _terms(fit: DataFrame) -> DataFrame:
+    return _terms_with_cells(fit).drop("n00", "n01", "n10", "n11")
+
+
+def _terms_with_cells(fit: DataFrame) -> DataFrame:
     coefs = {
         "Intercept": (F.col("m00"), _inv("n00")),
         "treated": (F.col("m10") - F.col("m00"), _inv("n00") + _inv("n10")),
@@ -115,19 +127,22 @@ def did_coefficients(design: DataFrame, outcome: str = "price") -> DataFrame:
                                F.sqrt(F.col("s2") * v).alias("std_err"))
                       for t, (c, v) in coefs.items()])
     df_resid = (F.col("n") - 4).cast("double")
-    out = fit.select(F.explode(terms).alias("x"), df_resid.alias("dfr")).select("x.*", "dfr")
+    out = fit.select(F.explode(terms).alias("x"), df_resid.alias("dfr"), "n00", "n01", "n10", "n11").select(
+        "x.*", "dfr", "n00", "n01", "n10", "n11")
     out = out.withColumn("t_value", F.try_divide(F.col("coef"), F.col("std_err")))
     half = t_quantile_udf(F.lit(0.975), F.col("dfr")) * F.col("std_err")
     return out.select("term", "coef", "std_err", "t_value",
                       t_two_sided_p_udf(F.col("t_value"), F.col("dfr")).alias("p_value"),
-                      (F.col("coef") - half).alias("ci_lower"), (F.col("coef") + half).alias("ci_upper"))
+                      (F.col("coef") - half).alias("ci_lower"), (F.col("coef") + half).alias("ci_upper"),
+                      "n00", "n01", "n10", "n11")
 
 
 def did_effect(design: DataFrame, outcome: str = "price") -> DataFrame:
-    """The interaction term with its error, p-value and the four cell sizes."""
-    coefs = did_coefficients(design, outcome).where(F.col("term") == "treated_post")
-    cells = cell_moments(design, outcome).select("n00", "n01", "n10", "n11")
-    return side_by_side(coefs.select(F.col("coef").alias("effect"), "std_err", "p_value"), cells)
+    """The interaction term with its error, p-value and the four cell sizes
+    (all from one scan of the design)."""
+    fit = _fit(design, outcome)
+    coefs = _terms_with_cells(fit).where(F.col("term") == "treated_post")
+    return coefs.select(F.col("coef").alias("effect"), "std_err", "p_value", "n00", "n01", "n10", "n11")
 
 
 def did_fit_stats(design: DataFrame, outcome: str = "price") -> DataFrame:
@@ -209,11 +224,15 @@ def durbin_watson_numerator(resid: DataFrame, order: list[str], value: str = "e"
 
 def did_diagnostics(design: DataFrame, order: list[str], outcome: str = "price") -> DataFrame:
     """Skew, kurtosis (not excess), Jarque-Bera, omnibus K^2 with their
-    p-values, Durbin-Watson in ``order`` and the condition number of X'X."""
-    cells = cell_moments(design, outcome)
-    moments = residual_moments(design, cells, outcome)
-    dw = durbin_watson_numerator(residuals(design, cells, outcome), order)
-    row = side_by_side(cells, moments, dw)
+    p-values, Durbin-Watson in ``order`` and the condition number of X'X.
+
+    The one-row fit (four cells) is taken to the driver and fed back as
+    literals, so the residual pass for Durbin-Watson is the only other scan."""
+    fit_row = _fit(design, outcome).first()
+    spark = design.sparkSession
+    fit = spark.createDataFrame([fit_row.asDict()], _fit(design, outcome).schema)
+    dw = durbin_watson_numerator(residuals(design, fit, outcome), order)
+    row = attach_row(fit, dw)
     n = F.col("n").cast("double")
     m2, m3, m4 = F.col("rss") / n, F.col("s3") / n, F.col("s4") / n
     skew = m3 / F.pow(m2, 1.5)
