@@ -163,8 +163,24 @@ def train_delivery_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     Also prints class balance, the classification report and top gains."""
     src = Sources(spark, data_dir)
     b = train_bundle(src)
-    print(f"model stored at {b.path}; test ROC-AUC {b.metrics['roc_auc']}")
-    return spark.createDataFrame([b.metrics], METRICS_SCHEMA)
+    m = b.metrics
+    print(f"model stored at {b.path}; test ROC-AUC {m['roc_auc']}")
+    print(f"model rows {m['n_model_rows']}: train {m['n_train']}, test {m['n_test']} "
+          f"({m['n_test_positive']} positive); balanced training rows {m['n_train_balanced']}")
+    scored = _test_scores(src, b)
+    for row in R.classification_report(scored).collect():
+        print(f"{row['class']:>12}  precision {row.precision}  recall {row.recall}  "
+              f"f1 {row.f1}  support {row.support}")
+    for row in R.feature_gain(f"{b.path}/model", spark, b.spec).collect():
+        print(f"gain #{row['rank']}: {row.feature} {row.gain}")
+    reloaded = load_bundle(src)
+    again = R.score(_split(src).where(F.col("split") == "test"), reloaded.model, reloaded.spec)
+    changed = (scored.select("order_id", "order_item_id", "probability")
+               .join(again.select("order_id", "order_item_id", F.col("probability").alias("p2")),
+                     ["order_id", "order_item_id"], "full_outer")
+               .where(~F.col("probability").eqNullSafe(F.col("p2"))).count())
+    print(f"reloaded model: {changed} test scores differ")
+    return spark.createDataFrame([m], METRICS_SCHEMA)
 
 
 def _test_scores(src: Sources, b: ModelBundle) -> DataFrame:
