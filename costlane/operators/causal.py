@@ -186,9 +186,7 @@ def durbin_watson_numerator(resid: DataFrame, order: list[str], value: str = "e"
     in ``order``. Rows are range-partitioned and sorted; each partition sums
     its own differences and reports its first and last residual, and the
     per-partition rows (one per partition) are stitched in key order."""
-    spark = resid.sparkSession
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ordered = (resid.select(*order, value).repartitionByRange(n_parts, *order)
+    ordered = (resid.select(*order, value).repartitionByRange(*order)
                .sortWithinPartitions(*order))
     key_fields = ", ".join(f"first_{c} {resid.schema[c].dataType.simpleString()}" for c in order)
     schema = f"{key_fields}, first_e double, last_e double, ssd double, n bigint"

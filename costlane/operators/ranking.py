@@ -19,9 +19,9 @@ _LOW_BITS = (1 << 33) - 1
 def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Adds a 1-based position ``name`` following ``order`` over the whole
     frame. ``order`` should be a total order (include keys to break ties)."""
-    spark = df.sparkSession
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    sorted_df = (df.repartitionByRange(n_parts, *order)
+    # No fixed partition count: AQE may merge small adjacent range partitions,
+    # which keeps their order.
+    sorted_df = (df.repartitionByRange(*order)
                  .sortWithinPartitions(*order)
                  .withColumn("_mid", F.monotonically_increasing_id())
                  .checkpoint(eager=True))
