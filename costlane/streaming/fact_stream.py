@@ -1,63 +1,50 @@
 """Keep the item-level fact table and the corridor summary current while
 orders, items and payments arrive as streams.
 
-The three streams are unioned into one envelope stream and grouped by order
-id into a stateful operator (``applyInPandasWithState``). Each order's state
-holds its order row, its items and its payments (keyed by line and payment
-number, so repeated rows change nothing) and which items were already
-counted. When an event touches an order whose order row has arrived, the
-operator emits the order's current rows; items wait in state until then, and
-a later, larger payment re-emits the order with its new primary payment.
-Work per micro-batch is proportional to the batch, not to the history.
-
-Per micro-batch (``foreachBatch``) the emitted rows go through the same
-master-table and fact operators as the batch job, against the static
-dimensions; the resulting rows are appended to a change table under the
-batch id (the current fact is, per order, the rows of its latest batch), and
-the corridor sums are advanced by the items counted for the first time.
-Every write replaces only its own batch's partitions, so replaying a batch
-after a restart (state and source offsets come from the checkpoint) leaves
-the same result.
+Two streaming queries, both built from Spark's own stateful operators:
+
+* Items are stream-stream joined to their orders (each side waits in the
+  join state until the other arrives, so items that land before their order
+  are held) and de-duplicated on (order, line), so a repeated row changes
+  nothing. Each micro-batch's newly complete items go through the same
+  master-table and fact operators as the batch job, against the static
+  dimensions, and are appended to the fact table under the batch id; the
+  corridor sums advance by exactly those items.
+* Payments are reduced per order by a streaming aggregation to the largest
+  single payment (ties to the lowest payment number); every change of an
+  order's primary payment is appended under the batch id.
+
+The current fact joins each item with its order's latest primary payment
+when read, so a later, larger payment replaces the one of rows already
+written. Every write replaces only its own batch's partitions, so a batch
+replayed after a restart (offsets and operator state come from the
+checkpoint) leaves the same result.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from costlane.operators.cost import processed_orders
 from costlane.operators.master import master_table
 from costlane.plans.fact_sql import PROCESSED_ORDERS_SQL
-from costlane.schemas import CORRIDOR_KEYS, RAW_SCHEMAS
+from costlane.schemas import CORRIDOR_KEYS, FACT_COLUMNS, RAW_SCHEMAS
 from costlane.session import configure
 from costlane.sources.raw import read_raw
 from costlane.streaming.common import raw_stream, read_or_none, stream_workspace, write_batch
 
-STREAMED = ("shop_orders", "order_items", "order_payments")
 STATIC = ("customers", "sellers", "products", "geolocation")
 OUTPUT_COLUMNS = ("order_id", "order_item_id", "distance_km", "is_problem_order", "cost_to_serve",
                   "cost_pct_of_order", "payment_type", "payment_installments")
+SUM_COLUMNS = ("n", "n_cost", "s_cost", "n_pct", "s_pct", "s_problem")
 
 
-def _envelope_columns():
-    cols = {}
-    for name in STREAMED:
-        for f in RAW_SCHEMAS[name].fields:
-            cols.setdefault(f.name, f.dataType)
-    return cols
+def _columns(name: str) -> list[str]:
+    return [f.name for f in RAW_SCHEMAS[name].fields]
 
 
-def envelope(stream: DataFrame, name: str) -> DataFrame:
-    """One raw stream in the common envelope: a ``kind`` tag plus the union
-    of the three tables' columns (absent ones NULL)."""
-    present = set(stream.columns)
-    return stream.select(F.lit(name).alias("kind"), *[
-        (F.col(c) if c in present else F.lit(None).cast(t)).alias(c)
-        for c, t in _envelope_columns().items()])
-
-
-def _merged(changes: DataFrame) -> DataFrame:
-    """The current rows: per order, those of its latest batch."""
-    latest = F.max("batch").over(Window.partitionBy("order_id"))
-    return changes.withColumn("_latest", latest).where(F.col("batch") == F.col("_latest")).drop("_latest")
+def _latest(changes: DataFrame, key: str = "order_id") -> DataFrame:
+    """Per key, the row of its latest batch."""
+    last = F.max("batch").over(Window.partitionBy(key))
+    return changes.withColumn("_last", last).where(F.col("batch") == F.col("_last")).drop("_last")
 
 
 def _corridor_sums(fact: DataFrame) -> DataFrame:
@@ -72,81 +59,9 @@ def _corridor_sums(fact: DataFrame) -> DataFrame:
                  F.sum("is_problem_order").alias("s_problem")))
 
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("order_row", T.StringType()), T.StructField("items", T.StringType()),
-    T.StructField("payments", T.StringType()), T.StructField("counted", T.StringType()),
-])
-
-
-def _output_schema() -> T.StructType:
-    fields = [T.StructField("kind", T.StringType())]
-    fields += [T.StructField(c, t) for c, t in _envelope_columns().items()]
-    fields.append(T.StructField("is_new_item", T.BooleanType()))
-    return T.StructType(fields)
-
-
-def _clean(value):
-    if value is None:
-        return None
-    if isinstance(value, float) and value != value:
-        return None
-    if hasattr(value, "item"):
-        return value.item()
-    return value
-
-
-def _order_state_update(key, batches, state):
-    """Fold an order's new events into its state; emit its current rows once
-    its order row is known."""
-    import json
-
-    import pandas as pd
-
-    order_cols = [f.name for f in RAW_SCHEMAS["shop_orders"].fields]
-    item_cols = [f.name for f in RAW_SCHEMAS["order_items"].fields]
-    pay_cols = [f.name for f in RAW_SCHEMAS["order_payments"].fields]
-    if state.exists:
-        order_json, items_json, pays_json, counted_json = state.get
-    else:
-        order_json, items_json, pays_json, counted_json = None, "{}", "{}", "[]"
-    order = json.loads(order_json) if order_json else None
-    items, pays = json.loads(items_json), json.loads(pays_json)
-    counted = set(json.loads(counted_json))
-    for pdf in batches:
-        for rec in pdf.to_dict("records"):
-            kind = rec["kind"]
-            if kind == "shop_orders":
-                if order is None:
-                    order = {c: _clean(rec[c]) for c in order_cols}
-            elif kind == "order_items":
-                row = {c: _clean(rec[c]) for c in item_cols}
-                if row["order_item_id"] is not None:
-                    row["order_item_id"] = int(row["order_item_id"])
-                items[str(row["order_item_id"])] = row
-            else:
-                row = {c: _clean(rec[c]) for c in pay_cols}
-                if row["payment_sequential"] is not None:
-                    row["payment_sequential"] = int(row["payment_sequential"])
-                pays[str(row["payment_sequential"])] = row
-    out = []
-    if order is not None:
-        out.append(dict(order, kind="shop_orders", is_new_item=None))
-        for item_key, row in items.items():
-            out.append(dict(row, kind="order_items", is_new_item=item_key not in counted))
-            counted.add(item_key)
-        for row in pays.values():
-            out.append(dict(row, kind="order_payments", is_new_item=None))
-    state.update((json.dumps(order) if order is not None else None, json.dumps(items),
-                  json.dumps(pays), json.dumps(sorted(counted))))
-    columns = [f.name for f in _output_schema().fields]
-    frame = pd.DataFrame(out, columns=columns)
-    for c in ("order_item_id", "payment_sequential", "payment_installments"):
-        frame[c] = frame[c].astype("Int64")
-    yield frame
-
-
 class FactStream:
-    """Paths and batch logic of the streaming fact job for one landing folder."""
+    """Paths and micro-batch logic of the streaming fact job for one landing
+    folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -156,32 +71,28 @@ class FactStream:
     def path(self, part: str) -> str:
         return f"{self.root}/{part}"
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Turn the orders emitted by the state operator into fact rows."""
+    # Items joined to orders ------------------------------------------
+    def process_items(self, batch: DataFrame, batch_id: int) -> None:
+        """Fact rows of the items that became complete in this batch."""
         spark = self.spark
         batch = batch.persist()
         try:
-            def rows(name):
-                return batch.where(F.col("kind") == name).select(
-                    *[f.name for f in RAW_SCHEMAS[name].fields])
+            orders = batch.select(*_columns("shop_orders"))
+            items = batch.select(*_columns("order_items"))
+            no_payments = spark.createDataFrame([], RAW_SCHEMAS["order_payments"])
             dims = {n: read_raw(spark, self.data_dir, n) for n in STATIC}
-            master = master_table(rows("shop_orders"), rows("order_items"), rows("order_payments"),
-                                  dims["customers"], dims["sellers"], dims["products"],
-                                  dims["geolocation"])
-            new_rows = processed_orders(master).withColumn("batch", F.lit(batch_id)).persist()
-            write_batch(new_rows, self.path("fact_changes"), ["batch"])
-            first_time = batch.where(F.col("is_new_item")).select("order_id", "order_item_id")
-            delta = _corridor_sums(new_rows.join(first_time, ["order_id", "order_item_id"], "left_semi"))
-            state = self._state_before(batch_id)
-            if state is not None:
-                delta = delta.unionByName(state.drop("batch"))
-            keys = list(CORRIDOR_KEYS)
-            new_state = (delta.groupBy(*keys)
-                         .agg(*[F.sum(c).alias(c) for c in ("n", "n_cost", "s_cost", "n_pct", "s_pct",
-                                                              "s_problem")])
-                         .withColumn("batch", F.lit(batch_id)))
-            write_batch(new_state, self.path("corridor_state"), ["batch"])
-            new_rows.unpersist()
+            master = master_table(orders, items, no_payments, dims["customers"], dims["sellers"],
+                                  dims["products"], dims["geolocation"])
+            rows = processed_orders(master).withColumn("batch", F.lit(batch_id)).persist()
+            write_batch(rows, self.path("fact_items"), ["batch"])
+            delta = _corridor_sums(rows)
+            previous = self._state_before(batch_id)
+            if previous is not None:
+                delta = delta.unionByName(previous.drop("batch"))
+            state = (delta.groupBy(*CORRIDOR_KEYS).agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS])
+                     .withColumn("batch", F.lit(batch_id)))
+            write_batch(state, self.path("corridor_state"), ["batch"])
+            rows.unpersist()
         finally:
             batch.unpersist()
 
@@ -193,26 +104,56 @@ class FactStream:
         last = prior.agg(F.max("batch").alias("b")).first().b
         return None if last is None else prior.where(F.col("batch") == last)
 
+    # Primary payments ----------------------------------------------------
+    def process_payments(self, batch: DataFrame, batch_id: int) -> None:
+        """Orders whose primary payment changed in this batch."""
+        write_batch(batch.withColumn("batch", F.lit(batch_id)), self.path("primary_payments"), ["batch"])
+
     def run(self, max_files_per_trigger: int | None = None) -> None:
-        """Process every file present now, resuming from the checkpoint."""
+        """Process every file present now, resuming from the checkpoints."""
         configure(self.spark)
-        streams = [envelope(raw_stream(self.spark, self.data_dir, n, max_files_per_trigger), n)
-                   for n in STREAMED]
-        unioned = streams[0].unionByName(streams[1]).unionByName(streams[2])
-        current = (unioned.where(F.col("order_id").isNotNull())
-                   .groupBy("order_id")
-                   .applyInPandasWithState(_order_state_update, _output_schema(), STATE_SCHEMA,
-                                           "append", GroupStateTimeout.NoTimeout))
-        query = (current.writeStream.foreachBatch(self.process)
-                 .option("checkpointLocation", self.path("_checkpoint"))
+        spark = self.spark
+        orders = raw_stream(spark, self.data_dir, "shop_orders", max_files_per_trigger) \
+            .where(F.col("order_id").isNotNull())
+        items = raw_stream(spark, self.data_dir, "order_items", max_files_per_trigger) \
+            .where(F.col("order_id").isNotNull())
+        complete = (items.join(orders, "order_id", "inner")
+                    .dropDuplicates(["order_id", "order_item_id"]))
+        q_items = (complete.writeStream.foreachBatch(self.process_items)
+                   .option("checkpointLocation", self.path("_checkpoint_items"))
+                   .trigger(availableNow=True).start())
+        q_items.awaitTermination()
+
+        payments = raw_stream(spark, self.data_dir, "order_payments", max_files_per_trigger) \
+            .where(F.col("order_id").isNotNull())
+        best = F.max(F.struct(F.col("payment_value").alias("v"),
+                              (-F.col("payment_sequential")).alias("neg_seq"),
+                              F.col("payment_type").alias("t"),
+                              F.col("payment_installments").alias("i")))
+        primary = (payments.groupBy("order_id").agg(best.alias("p"))
+                   .select("order_id", F.col("p.t").alias("payment_type"),
+                           F.col("p.i").alias("payment_installments")))
+        q_pay = (primary.writeStream.outputMode("update").foreachBatch(self.process_payments)
+                 .option("checkpointLocation", self.path("_checkpoint_payments"))
                  .trigger(availableNow=True).start())
-        query.awaitTermination()
+        q_pay.awaitTermination()
 
     def current_fact(self) -> DataFrame:
-        changes = read_or_none(self.spark, self.path("fact_changes"))
-        if changes is None:
-            return self.spark.createDataFrame([], processed_orders_schema(self.spark))
-        return _merged(changes).drop("batch")
+        """Fact rows with their order's latest primary payment."""
+        items = read_or_none(self.spark, self.path("fact_items"))
+        if items is None:
+            empty = {n: self.spark.createDataFrame([], s) for n, s in RAW_SCHEMAS.items()}
+            m = master_table(empty["shop_orders"], empty["order_items"], empty["order_payments"],
+                             empty["customers"], empty["sellers"], empty["products"], empty["geolocation"])
+            return processed_orders(m)
+        pays = read_or_none(self.spark, self.path("primary_payments"))
+        fact = items.drop("batch", "payment_type", "payment_installments")
+        if pays is None:
+            fact = fact.withColumn("payment_type", F.lit(None).cast("string")) \
+                       .withColumn("payment_installments", F.lit(None).cast("int"))
+        else:
+            fact = fact.join(_latest(pays).drop("batch"), "order_id", "left")
+        return fact.select(*FACT_COLUMNS)
 
     def corridor_summary(self, min_items: int = 5) -> DataFrame:
         state = read_or_none(self.spark, self.path("corridor_state"))
@@ -230,14 +171,6 @@ class FactStream:
             F.try_divide(F.col("s_problem").cast("double"), F.col("n")).alias("problem_rate"))
 
 
-def processed_orders_schema(spark: SparkSession):
-    from costlane.schemas import RAW_SCHEMAS as R
-    empty = {n: spark.createDataFrame([], R[n]) for n in R}
-    m = master_table(empty["shop_orders"], empty["order_items"], empty["order_payments"],
-                     empty["customers"], empty["sellers"], empty["products"], empty["geolocation"])
-    return processed_orders(m).schema
-
-
 def streaming_processed_orders(spark: SparkSession, data_dir: str,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the streaming fact job over the files present and return the
