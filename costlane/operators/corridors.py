@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from costlane.operators.frames import attach_row, side_by_side
 from costlane.operators.ranking import exact_quantile, global_row_number
@@ -46,7 +46,9 @@ def top_corridors(corridors: DataFrame, k: int = 10) -> DataFrame:
     order = [F.col("avg_cost_pct").desc_nulls_last(),
              F.col("product_category_name").asc(), F.col("customer_state").asc()]
     top = corridors.orderBy(*order).limit(k)
-    return global_row_number(top, order, "rank").select("rank", *CORRIDOR_COLUMNS)
+    # Numbering the k rows left after the limit is a window over k rows.
+    rank = F.row_number().over(Window.orderBy(*order)).cast("int")
+    return top.select(rank.alias("rank"), *CORRIDOR_COLUMNS)
 
 
 def _two_decimals(x):
