@@ -4,7 +4,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from costlane.operators import margin as M
 
@@ -15,7 +14,7 @@ SCHEMA = ("segment string, avg_monthly_orders double, current_problem_rate doubl
 
 def exact_cdf(lam, p, rc, v, xs, sd=0.03, loss=0.05):
     """P(net <= x): sum over the Poisson count of the clamped-normal rate."""
-    from math import erf, exp, lgamma, log, sqrt
+    from math import erf, lgamma, log, sqrt
     ks = np.arange(0, int(lam + 12 * math.sqrt(lam) + 30))
     logp = -lam + ks * log(lam) - np.array([lgamma(k + 1) for k in ks])
     pk = np.exp(logp)

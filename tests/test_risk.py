@@ -1,6 +1,5 @@
 """Risk model: trains above chance, and a reloaded bundle scores identically."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from costlane.plans import risk

@@ -1,7 +1,6 @@
 """Hand-checked cases of the business rules, on small rows built here."""
 
 import math
-import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq

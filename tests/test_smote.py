@@ -1,7 +1,6 @@
 """Exact nearest neighbours across blocks, and SMOTE rows between their parents."""
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from costlane.operators.smote import nearest_neighbours, smote
 

@@ -3,7 +3,6 @@
 import csv
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from costlane.plans.load import load_raw_tables
 from costlane.schemas import RAW_SCHEMAS, RAW_TABLES

@@ -1,6 +1,5 @@
 """Stored tables: publishing replaces atomically; reports round-trip."""
 
-from pyspark.sql import functions as F
 
 from costlane.plans.corridors import REPORT_SCHEMA, write_corridor_report
 from costlane.sources.store import Workspace
