@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -22,15 +23,18 @@ def store_raw_tables(src: Sources, tables=RAW_TABLES) -> dict[str, DataFrame]:
     """Read each export by column name with its declared types and store it
     unchanged (repeats, NULLs and raw text kept), replacing the stored copy.
     A missing export is reported and skipped."""
-    stored = {}
-    for name in tables:
+    def land(name):
         df = read_raw_if_present(src.spark, src.data_dir, name, src.fmt)
         if df is None:
             print(f"raw table {name}: no input under {src.data_dir}, skipped")
-            continue
+            return name, None
         src.workspace.publish(df, f"raw_{name}")
-        stored[name] = src.workspace.read(f"raw_{name}")
-    return stored
+        return name, src.workspace.read(f"raw_{name}")
+
+    # The tables are independent, so their write jobs are submitted together.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        landed = list(pool.map(land, tables))
+    return {name: df for name, df in landed if df is not None}
 
 
 def load_raw_tables(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:

@@ -6,15 +6,17 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from costlane.schemas import RAW_TABLES
 from costlane.session import configure
 from costlane.streaming.common import raw_stream, read_or_none, stream_workspace, write_batch
 
 
-def ingest_table(spark: SparkSession, landing_dir: str, name: str, root: str,
-                 max_files_per_trigger: int | None = None) -> None:
-    """Run the ingest stream of one table until the files present are loaded.
+def start_ingest(spark: SparkSession, landing_dir: str, name: str, root: str,
+                 max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the ingest stream of one table; it stops once the files present
+    are loaded.
 
     The file source records which files each batch took in the checkpoint;
     each batch lands under its own ``batch=`` partition, overwritten on replay.
@@ -24,12 +26,11 @@ def ingest_table(spark: SparkSession, landing_dir: str, name: str, root: str,
     def land(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.withColumn("batch", F.lit(batch_id)), table_path, ["batch"])
 
-    query = (raw_stream(spark, landing_dir, name, max_files_per_trigger)
-             .writeStream.foreachBatch(land)
-             .option("checkpointLocation", f"{root}/checkpoints/{name}")
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    return (raw_stream(spark, landing_dir, name, max_files_per_trigger)
+            .writeStream.foreachBatch(land)
+            .option("checkpointLocation", f"{root}/checkpoints/{name}")
+            .trigger(availableNow=True)
+            .start())
 
 
 def stored_tables(spark: SparkSession, root: str, tables=RAW_TABLES) -> dict[str, DataFrame]:
@@ -47,6 +48,7 @@ def streaming_raw_ingest(spark: SparkSession, data_dir: str,
     the stored row counts (table_name, n_rows)."""
     configure(spark)
     root = stream_workspace(spark, data_dir).table_dir("ingest")
+    running = []
     for name in RAW_TABLES:
         probe = spark.read.option("pathGlobFilter", f"{name}*.parquet").format("binaryFile")
         try:
@@ -56,7 +58,10 @@ def streaming_raw_ingest(spark: SparkSession, data_dir: str,
         if not present:
             print(f"raw table {name}: no files under {data_dir}, skipped")
             continue
-        ingest_table(spark, data_dir, name, root, max_files_per_trigger)
+        running.append(start_ingest(spark, data_dir, name, root, max_files_per_trigger))
+    # The per-table streams are independent and run side by side.
+    for query in running:
+        query.awaitTermination()
     stored = stored_tables(spark, root)
     return reduce(DataFrame.unionByName, [
         df.agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
