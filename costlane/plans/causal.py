@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from costlane.operators import causal as K
@@ -39,10 +41,13 @@ def did_free_shipping_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = K.treatment_sizes(design).first()
     print(f"treated items: {sizes.n_treated}; control items: {sizes.n_control}")
     ws = src.workspace
-    ws.publish(K.did_fit_stats(design), "did_fit_stats")
-    ws.publish(K.did_diagnostics(design, ORDER), "did_diagnostics")
-    ws.publish(K.parallel_trends(design), "parallel_trends")
-    ws.publish(K.did_coefficients(design), "did_coefficients")
+    outputs = {"did_fit_stats": lambda: K.did_fit_stats(design),
+               "did_diagnostics": lambda: K.did_diagnostics(design, ORDER),
+               "parallel_trends": lambda: K.parallel_trends(design),
+               "did_coefficients": lambda: K.did_coefficients(design)}
+    # The four results are independent jobs over the same stored fact.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(lambda kv: ws.publish(kv[1](), kv[0]), outputs.items()))
     return ws.read("did_coefficients")
 
 
