@@ -252,3 +252,18 @@ def test_policy_example(spark):
     assert (r.freight_saved, r.reverse_saved, r.margin_lost, r.net_impact) == pytest.approx((47.5, 1.875, 0.6, 48.775))
     none = P.shipping_policy_impact(fact, [0.0], [5.0], [10.0]).first()
     assert none.verdict == "none" and none.net_impact == 0.0
+
+
+def test_geodesic_is_symmetric_and_close_to_the_sphere():
+    import numpy as np
+    rng = np.random.default_rng(9)
+    lat1, lat2 = rng.uniform(-80, 80, 500), rng.uniform(-80, 80, 500)
+    lng1, lng2 = rng.uniform(-180, 180, 500), rng.uniform(-180, 180, 500)
+    there = vincenty_km(lat1, lng1, lat2, lng2)
+    back = vincenty_km(lat2, lng2, lat1, lng1)
+    assert np.allclose(there, back, rtol=1e-12)
+    p1, p2, dl = np.radians(lat1), np.radians(lat2), np.radians(lng2 - lng1)
+    hav = 2 * 6371.0088 * np.arcsin(np.sqrt(np.sin((p2 - p1) / 2) ** 2
+                                            + np.cos(p1) * np.cos(p2) * np.sin(dl / 2) ** 2))
+    far = np.abs(((lng2 - lng1) + 180) % 360 - 180) < 170  # away from antipodes
+    assert np.all(np.abs(there[far] - hav[far]) <= 0.006 * hav[far] + 1e-9)
