@@ -27,7 +27,8 @@ def train_gbt(balanced: DataFrame, trees: int = TREES, depth: int = DEPTH, step:
     data = balanced.select(array_to_vector("features").alias("features"),
                            F.col("label").cast("double").alias("label"))
     gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=trees, maxDepth=depth,
-                        stepSize=step, seed=seed, lossType="logistic", checkpointInterval=10)
+                        stepSize=step, seed=seed, lossType="logistic", checkpointInterval=10,
+                        cacheNodeIds=True)
     return gbt.fit(data)
 
 
@@ -112,17 +113,18 @@ def feature_gain(model_path: str, spark, spec: FeatureSpec, k: int = 10) -> Data
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "feature", "gain")
 
 
-def risk_attribution(frame: DataFrame, model: GBTClassificationModel, spec: FeatureSpec,
-                     baselines=ATTRIBUTION_BASELINES, top: int = 3) -> DataFrame:
+def risk_attribution(frame: DataFrame, scorer, baselines=ATTRIBUTION_BASELINES, top: int = 3) -> DataFrame:
     """For each item and input, change = p(item) - p(item with that input set
     to its baseline value); the ``top`` largest |change| per item, ties in the
-    order listed. All variants are scored in one pass."""
+    order listed. ``scorer`` maps a frame of model rows to the same rows with
+    a ``probability`` column (for example ``model_scorer(model, spec)``); all
+    variants are scored in one pass."""
     variants = F.array(F.lit(-1), *[F.lit(i) for i in range(len(baselines))])
     longf = frame.select("*", F.explode(variants).alias("_v"))
     for i, (name, ref) in enumerate(baselines):
         longf = longf.withColumn(f"_orig_{name}", F.col(name).cast("double")).withColumn(
             name, F.when(F.col("_v") == i, F.lit(ref).cast(frame.schema[name].dataType)).otherwise(F.col(name)))
-    scored = score(longf, model, spec)
+    scored = scorer(longf)
     probs = scored.groupBy(*KEYS).agg(
         F.max(F.when(F.col("_v") == -1, F.col("probability"))).alias("p"),
         *[F.max(F.when(F.col("_v") == i, F.col("probability"))).alias(f"p{i}") for i in range(len(baselines))],
@@ -135,3 +137,8 @@ def risk_attribution(frame: DataFrame, model: GBTClassificationModel, spec: Feat
     return (items.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
             .select(*KEYS, "rank", "feature", "value", "baseline", "change",
                     F.when(F.col("change") > 0, "increased").otherwise("decreased").alias("direction")))
+
+
+def model_scorer(model: GBTClassificationModel, spec: FeatureSpec):
+    """A scorer for ``risk_attribution`` backed by the stored model."""
+    return lambda df: score(df, model, spec)

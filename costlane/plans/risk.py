@@ -225,4 +225,4 @@ def risk_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     risk the most."""
     src = Sources(spark, data_dir)
     b = bundle(src)
-    return R.risk_attribution(_frame(src), b.model, b.spec)
+    return R.risk_attribution(_frame(src), R.model_scorer(b.model, b.spec))

@@ -27,8 +27,8 @@ def test_train_store_reload_and_score(spark, data_dirs, scratch_dir):
     assert joined.where(F.col("probability") != F.col("p2")).count() == 0
     gains = R.feature_gain(f"{loaded.path}/model", spark, loaded.spec).collect()
     assert [g["rank"] for g in gains] == list(range(1, len(gains) + 1)) and len(gains) <= 10
-    attr = R.risk_attribution(frame, loaded.model, loaded.spec)
+    attr = R.risk_attribution(frame, R.model_scorer(loaded.model, loaded.spec))
     assert attr.groupBy("order_id", "order_item_id").count().where("count != 3").count() == 0
     at_refs = frame.limit(1).withColumn("distance_km", F.lit(150.0)).withColumn("price", F.lit(80.0)) \
         .withColumn("freight_value", F.lit(15.0)).withColumn("payment_installments", F.lit(1))
-    assert {r.change for r in R.risk_attribution(at_refs, loaded.model, loaded.spec).collect()} == {0.0}
+    assert {r.change for r in R.risk_attribution(at_refs, R.model_scorer(loaded.model, loaded.spec)).collect()} == {0.0}

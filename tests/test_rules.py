@@ -267,3 +267,37 @@ def test_geodesic_is_symmetric_and_close_to_the_sphere():
                                             + np.cos(p1) * np.cos(p2) * np.sin(dl / 2) ** 2))
     far = np.abs(((lng2 - lng1) + 180) % 360 - 180) < 170  # away from antipodes
     assert np.all(np.abs(there[far] - hav[far]) <= 0.006 * hav[far] + 1e-9)
+
+
+def test_attribution_with_a_fixed_scorer(spark):
+    import numpy as np
+    import pandas as pd
+    rows = [(ID + "1", 1, 900.0, 30.0, 25.0, 2), (ID + "2", 1, 150.0, 80.0, 15.0, 1),
+            (ID + "3", 1, 150.0, 120.0, 15.0, 6), (ID + "4", 1, 2000.0, 10.0, 40.0, 1)]
+    frame = spark.createDataFrame(rows, "order_id string, order_item_id int, distance_km double, price double, "
+                                        "freight_value double, payment_installments int")
+    coef = {"distance_km": 0.001, "price": -0.01, "freight_value": 0.05, "payment_installments": -0.1}
+
+    def logistic(df):
+        z = sum(F.col(c).cast("double") * w for c, w in coef.items())
+        return df.withColumn("probability", 1 / (1 + F.exp(-z)))
+
+    got = R.risk_attribution(frame, logistic).orderBy("order_id", "rank").toPandas()
+    refs = dict(R.ATTRIBUTION_BASELINES)
+    pdf = pd.DataFrame(rows, columns=["order_id", "order_item_id"] + list(coef))
+
+    def p(row):
+        return 1 / (1 + np.exp(-sum(row[c] * w for c, w in coef.items())))
+
+    for _, row in pdf.iterrows():
+        changes = []
+        for i, name in enumerate(coef):
+            reset = row.copy()
+            reset[name] = refs[name]
+            changes.append((-abs(p(row) - p(reset)), i, name, p(row) - p(reset)))
+        mine = got[got.order_id == row.order_id]
+        want = sorted(changes)[:3]
+        assert list(mine.feature) == [w[2] for w in want]
+        assert np.allclose(mine.change, [w[3] for w in want], rtol=1e-12, atol=1e-15)
+    at_refs = got[got.order_id == ID + "2"]  # already at every baseline value
+    assert list(at_refs.change) == [0.0, 0.0, 0.0] and set(at_refs.direction) == {"decreased"}
