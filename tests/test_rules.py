@@ -301,3 +301,16 @@ def test_attribution_with_a_fixed_scorer(spark):
         assert np.allclose(mine.change, [w[3] for w in want], rtol=1e-12, atol=1e-15)
     at_refs = got[got.order_id == ID + "2"]  # already at every baseline value
     assert list(at_refs.change) == [0.0, 0.0, 0.0] and set(at_refs.direction) == {"decreased"}
+
+
+def test_classification_report_by_hand(spark):
+    rows = [(0, 0), (0, 1), (0, 0), (1, 1), (1, 0)]
+    df = spark.createDataFrame(rows, "is_problem_order int, prediction int")
+    got = {r["class"]: r for r in R.classification_report(df).collect()}
+    assert (got["0"].precision, got["0"].recall, got["0"].support) == (pytest.approx(2 / 3), pytest.approx(2 / 3), 3)
+    assert (got["1"].precision, got["1"].recall, got["1"].support) == (0.5, 0.5, 2)
+    assert got["accuracy"].f1 == pytest.approx(0.6) and got["accuracy"].precision is None
+    assert got["macro avg"].f1 == pytest.approx((2 / 3 + 0.5) / 2)
+    assert got["weighted avg"].recall == pytest.approx(0.6)
+    none = spark.createDataFrame([(0, 0), (1, 0)], "is_problem_order int, prediction int")
+    assert {r["class"]: r.precision for r in R.classification_report(none).collect()}["1"] == 0.0
