@@ -14,6 +14,8 @@ BASE_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Remove checkpoint files of ranked intermediates once they go out of use.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
