@@ -30,10 +30,10 @@ def corridor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_corridor_report(ranked: DataFrame, path: str) -> DataFrame:
-    """Write the ranked report as one headered CSV in rank order and read it
-    back with the declared schema. The report has one row per corridor, a
+    """Write the ranked report as one headered CSV in rank order to a new
+    folder and read it back with the declared schema. The report has one row per corridor, a
     number bounded by the category and state lists, so one file is written."""
-    (ranked.orderBy("rank").coalesce(1).write.mode("overwrite")
+    (ranked.orderBy("rank").coalesce(1).write.mode("errorifexists")
      .option("header", True).csv(path))
     return ranked.sparkSession.read.schema(REPORT_SCHEMA).option("header", True).csv(path)
 
@@ -45,8 +45,9 @@ def corridor_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     src = Sources(spark, data_dir)
     corridors = src.corridors()
     ranked = C.rank_corridors(corridors)
-    path = f"{src.workspace.table_dir('reports')}/corridor_summary_csv"
+    run, path = src.workspace.new_run("corridor_report_csv")
     report = write_corridor_report(ranked, path)
+    src.workspace.mark_published("corridor_report_csv", run, "csv")
     src.workspace.publish(report, "corridor_report")
     for row in report.where(F.col("rank") <= 10).orderBy("rank").collect():
         print(row["rank"], row["product_category_name"], row["customer_state"],

@@ -87,7 +87,9 @@ def worst_corridor_margin_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = src.workspace
     ws.publish(summary, "margin_summary")
     stored = ws.read("margin_summary")
-    write_json_record(stored, f"{ws.table_dir('reports')}/margin_summary_json")
+    run, path = ws.new_run("margin_summary_json")
+    write_json_record(stored, path)
+    ws.mark_published("margin_summary_json", run, "json")
     ws.publish(M.margin_histogram(trials), "margin_histogram")
     trials.unpersist()
     baseline.unpersist()

@@ -1,20 +1,26 @@
 """Shared pieces of the streaming jobs: file streams of raw exports and
 idempotent per-micro-batch writes.
 
-Every micro-batch writes into partitions named by its batch id with dynamic
-partition overwrite, so a batch that is replayed after a restart (Structured
-Streaming replays the last uncommitted batch from its checkpoint) replaces
-its own earlier partial output instead of adding to it.
+Every micro-batch writes its rows as a new attempt under its batch id and
+then commits that attempt with a one-line marker. Readers take, per batch,
+the newest committed attempt, so a batch that is replayed after a restart
+(Structured Streaming replays the last uncommitted batch from its checkpoint)
+supersedes its earlier output instead of adding to it, and an attempt that
+stopped midway is never read. Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.utils import AnalysisException
 
 from costlane.schemas import RAW_SCHEMAS
 from costlane.sources.store import Workspace
 
+
 def raw_stream(spark: SparkSession, landing_dir: str, name: str,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Arriving files of raw table ``name`` (``<name>*.parquet`` under
@@ -26,10 +32,28 @@ def raw_stream(spark: SparkSession, landing_dir: str, name: str,
     return reader.parquet(landing_dir)
 
 
-def write_batch(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Write one micro-batch's rows, replacing only the partitions it holds."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's rows as a new attempt, then commit it."""
+    attempt = f"a{int(time.time() * 1000):015d}{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(f"{path}/batch={batch_id}/attempt={attempt}")
+    marker = df.sparkSession.createDataFrame([(int(batch_id), attempt)], "batch long, attempt string")
+    marker.coalesce(1).write.mode("errorifexists").json(f"{path}/_committed/{batch_id:015d}-{attempt}")
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
+    """Rows of every committed batch (its newest committed attempt), with a
+    ``batch`` column; None before the first commit."""
+    data = read_or_none(spark, path)
+    if data is None:
+        return None
+    try:
+        markers = spark.read.schema("batch long, attempt string").json(f"{path}/_committed/*/part-*")
+        markers.schema
+    except AnalysisException:
+        return None
+    newest = markers.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    return (data.withColumn("batch", F.col("batch").cast("long"))
+            .join(newest, ["batch", "attempt"], "left_semi").drop("attempt"))
 
 
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:

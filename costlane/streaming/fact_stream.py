@@ -16,9 +16,10 @@ Two streaming queries, both built from Spark's own stateful operators:
 
 The current fact joins each item with its order's latest primary payment
 when read, so a later, larger payment replaces the one of rows already
-written. Every write replaces only its own batch's partitions, so a batch
-replayed after a restart (offsets and operator state come from the
-checkpoint) leaves the same result.
+written. Every micro-batch's output is committed as a new attempt under its
+batch id, so a batch replayed after a restart (offsets and operator state
+come from the checkpoint) supersedes its earlier attempt and leaves the same
+result.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
@@ -29,7 +30,7 @@ from costlane.plans.fact_sql import PROCESSED_ORDERS_SQL
 from costlane.schemas import CORRIDOR_KEYS, FACT_COLUMNS, RAW_SCHEMAS
 from costlane.session import configure
 from costlane.sources.raw import read_raw
-from costlane.streaming.common import raw_stream, read_or_none, stream_workspace, write_batch
+from costlane.streaming.common import raw_stream, read_batches, stream_workspace, write_batch
 
 STATIC = ("customers", "sellers", "products", "geolocation")
 OUTPUT_COLUMNS = ("order_id", "order_item_id", "distance_km", "is_problem_order", "cost_to_serve",
@@ -83,21 +84,20 @@ class FactStream:
             dims = {n: read_raw(spark, self.data_dir, n) for n in STATIC}
             master = master_table(orders, items, no_payments, dims["customers"], dims["sellers"],
                                   dims["products"], dims["geolocation"])
-            rows = processed_orders(master).withColumn("batch", F.lit(batch_id)).persist()
-            write_batch(rows, self.path("fact_items"), ["batch"])
+            rows = processed_orders(master).persist()
+            write_batch(rows, self.path("fact_items"), batch_id)
             delta = _corridor_sums(rows)
             previous = self._state_before(batch_id)
             if previous is not None:
                 delta = delta.unionByName(previous.drop("batch"))
-            state = (delta.groupBy(*CORRIDOR_KEYS).agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS])
-                     .withColumn("batch", F.lit(batch_id)))
-            write_batch(state, self.path("corridor_state"), ["batch"])
+            state = delta.groupBy(*CORRIDOR_KEYS).agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS])
+            write_batch(state, self.path("corridor_state"), batch_id)
             rows.unpersist()
         finally:
             batch.unpersist()
 
     def _state_before(self, batch_id: int) -> DataFrame | None:
-        state = read_or_none(self.spark, self.path("corridor_state"))
+        state = read_batches(self.spark, self.path("corridor_state"))
         if state is None:
             return None
         prior = state.where(F.col("batch") < batch_id)
@@ -107,7 +107,7 @@ class FactStream:
     # Primary payments ----------------------------------------------------
     def process_payments(self, batch: DataFrame, batch_id: int) -> None:
         """Orders whose primary payment changed in this batch."""
-        write_batch(batch.withColumn("batch", F.lit(batch_id)), self.path("primary_payments"), ["batch"])
+        write_batch(batch, self.path("primary_payments"), batch_id)
 
     def run(self, max_files_per_trigger: int | None = None) -> None:
         """Process every file present now, resuming from the checkpoints."""
@@ -140,13 +140,13 @@ class FactStream:
 
     def current_fact(self) -> DataFrame:
         """Fact rows with their order's latest primary payment."""
-        items = read_or_none(self.spark, self.path("fact_items"))
+        items = read_batches(self.spark, self.path("fact_items"))
         if items is None:
             empty = {n: self.spark.createDataFrame([], s) for n, s in RAW_SCHEMAS.items()}
             m = master_table(empty["shop_orders"], empty["order_items"], empty["order_payments"],
                              empty["customers"], empty["sellers"], empty["products"], empty["geolocation"])
             return processed_orders(m)
-        pays = read_or_none(self.spark, self.path("primary_payments"))
+        pays = read_batches(self.spark, self.path("primary_payments"))
         fact = items.drop("batch", "payment_type", "payment_installments")
         if pays is None:
             fact = fact.withColumn("payment_type", F.lit(None).cast("string")) \
@@ -156,7 +156,7 @@ class FactStream:
         return fact.select(*FACT_COLUMNS)
 
     def corridor_summary(self, min_items: int = 5) -> DataFrame:
-        state = read_or_none(self.spark, self.path("corridor_state"))
+        state = read_batches(self.spark, self.path("corridor_state"))
         keys = list(CORRIDOR_KEYS)
         if state is None:
             return self.spark.createDataFrame([], "product_category_name string, customer_state string, "

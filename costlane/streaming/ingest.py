@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from costlane.schemas import RAW_TABLES
 from costlane.session import configure
-from costlane.streaming.common import raw_stream, read_or_none, stream_workspace, write_batch
+from costlane.streaming.common import raw_stream, read_batches, stream_workspace, write_batch
 
 
 def start_ingest(spark: SparkSession, landing_dir: str, name: str, root: str,
@@ -19,12 +19,13 @@ def start_ingest(spark: SparkSession, landing_dir: str, name: str, root: str,
     are loaded.
 
     The file source records which files each batch took in the checkpoint;
-    each batch lands under its own ``batch=`` partition, overwritten on replay.
+    each batch lands as a committed attempt under its own batch id, and a
+    replayed batch's newer attempt supersedes the earlier one.
     """
     table_path = f"{root}/tables/{name}"
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.withColumn("batch", F.lit(batch_id)), table_path, ["batch"])
+        write_batch(batch, table_path, batch_id)
 
     return (raw_stream(spark, landing_dir, name, max_files_per_trigger)
             .writeStream.foreachBatch(land)
@@ -36,7 +37,7 @@ def start_ingest(spark: SparkSession, landing_dir: str, name: str, root: str,
 def stored_tables(spark: SparkSession, root: str, tables=RAW_TABLES) -> dict[str, DataFrame]:
     out = {}
     for name in tables:
-        df = read_or_none(spark, f"{root}/tables/{name}")
+        df = read_batches(spark, f"{root}/tables/{name}")
         if df is not None:
             out[name] = df.drop("batch")
     return out
