@@ -9,6 +9,10 @@ from costlane.operators.ranking import exact_quantile, global_row_number
 from costlane.schemas import CORRIDOR_KEYS
 
 MIN_ITEMS = 5
+# Money is summed as decimals with this scale: the sum is then independent of
+# the order rows arrive in, so a mean that falls on a rounding tie is always
+# the same double.
+MONEY = "decimal(18,4)"
 WORST_QUANTILE = 0.9
 CORRIDOR_COLUMNS = ("product_category_name", "customer_state", "total_orders",
                     "avg_cost_to_serve", "avg_cost_pct", "problem_rate")
@@ -25,7 +29,8 @@ def corridor_summary(fact: DataFrame, keys=CORRIDOR_KEYS, min_items: int = MIN_I
     return (fact.where(cond)
             .groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("total_orders"),
-                 F.avg("cost_to_serve").alias("avg_cost_to_serve"),
+                 F.try_divide(F.sum(F.col("cost_to_serve").cast(MONEY)).cast("double"),
+                              F.count("cost_to_serve")).alias("avg_cost_to_serve"),
                  F.avg("cost_pct_of_order").alias("avg_cost_pct"),
                  F.avg("is_problem_order").alias("problem_rate"))
             .where(F.col("total_orders") >= min_items))

@@ -115,7 +115,8 @@ def overview_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
 # Statements of the same results in DuckDB SQL, for tests. ---------------
 CORRIDOR_SUMMARY_SQL = f"""
 SELECT product_category_name, customer_state, count(*)::BIGINT AS total_orders,
-       avg(cost_to_serve) AS avg_cost_to_serve, avg(cost_pct_of_order) AS avg_cost_pct,
+       avg(cost_to_serve::DECIMAL(18, 4))::DOUBLE AS avg_cost_to_serve,
+       avg(cost_pct_of_order) AS avg_cost_pct,
        avg(is_problem_order) AS problem_rate
 FROM ({PROCESSED_ORDERS_SQL}) fact
 WHERE product_category_name IS NOT NULL AND customer_state IS NOT NULL

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from costlane.operators.cost import processed_orders
 from costlane.operators.master import master_table
 from costlane.plans.fact_sql import PROCESSED_ORDERS_SQL
+from costlane.operators.corridors import MONEY
 from costlane.schemas import CORRIDOR_KEYS, FACT_COLUMNS, RAW_SCHEMAS
 from costlane.session import configure
 from costlane.sources.raw import read_raw
@@ -54,7 +55,7 @@ def _corridor_sums(fact: DataFrame) -> DataFrame:
             .groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("n"),
                  F.count("cost_to_serve").alias("n_cost"),
-                 F.coalesce(F.sum("cost_to_serve"), F.lit(0.0)).alias("s_cost"),
+                 F.coalesce(F.sum(F.col("cost_to_serve").cast(MONEY)), F.lit(0).cast(MONEY)).alias("s_cost"),
                  F.count("cost_pct_of_order").alias("n_pct"),
                  F.coalesce(F.sum("cost_pct_of_order"), F.lit(0.0)).alias("s_pct"),
                  F.sum("is_problem_order").alias("s_problem")))
@@ -166,7 +167,7 @@ class FactStream:
         cur = state.where(F.col("batch") == last)
         return cur.where(F.col("n") >= min_items).select(
             *keys, F.col("n").cast("bigint").alias("total_orders"),
-            F.try_divide(F.col("s_cost"), F.col("n_cost")).alias("avg_cost_to_serve"),
+            F.try_divide(F.col("s_cost").cast("double"), F.col("n_cost")).alias("avg_cost_to_serve"),
             F.try_divide(F.col("s_pct"), F.col("n_pct")).alias("avg_cost_pct"),
             F.try_divide(F.col("s_problem").cast("double"), F.col("n")).alias("problem_rate"))
 
