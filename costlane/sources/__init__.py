@@ -1,0 +1 @@
+"""Reading raw exports, storing derived tables and writing reports."""

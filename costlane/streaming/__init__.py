@@ -1,0 +1,2 @@
+"""Structured Streaming jobs that keep the stored tables current as raw
+files land."""
