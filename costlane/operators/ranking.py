@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from costlane.operators.frames import attach_row
+from costlane.sources.store import shared_root
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -19,6 +20,7 @@ _LOW_BITS = (1 << 33) - 1
 def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Adds a 1-based position ``name`` following ``order`` over the whole
     frame. ``order`` should be a total order (include keys to break ties)."""
+    shared_root(df.sparkSession)  # a reliable checkpoint folder must exist
     # No fixed partition count: AQE may merge small adjacent range partitions,
     # which keeps their order.
     sorted_df = (df.repartitionByRange(*order)

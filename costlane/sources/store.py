@@ -40,12 +40,16 @@ CODE_DIGEST = _code_digest()
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or the context's
-    checkpoint folder); raises when neither is set."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    checkpoint folder). Only when neither is set, a folder under the
+    session's warehouse directory (where Spark keeps managed tables) becomes
+    the checkpoint folder."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for stored tables")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = f"{warehouse}/costlane-checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
