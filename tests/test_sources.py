@@ -53,3 +53,11 @@ def test_views_answer_sql(spark, data_dirs):
     assert names == ["clean_orders", "primary_payment", "zip_centroids", "master_table"]
     n = spark.sql("SELECT count(*) AS n FROM master_table m JOIN clean_orders o USING (order_id)").first().n
     assert n == src.master().count()
+
+
+def test_command_line_names_jobs():
+    from costlane.__main__ import resolve
+    from costlane.plans import corridors
+    from costlane.streaming import fact_stream
+    assert resolve("corridors.top_corridors") is corridors.top_corridors
+    assert resolve("fact_stream.streaming_processed_orders") is fact_stream.streaming_processed_orders
