@@ -11,27 +11,29 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
+from costlane.llm.process_cache import cached
+
 WORD = r"[^\x20\x09-\x0D]+"
 _SECTION = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
+# Also every ASCII mark, for comparisons in which punctuation doesn't count.
+_SPACE_OR_MARK = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
 _CODES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)
-_LOWER_CODES = _CODES.copy()
-_LOWER_CODES[65:91] = _CODES[97:123]
-_powers: dict[int, np.ndarray] = {}
+_CODES[65:91] = _CODES[97:123]  # A-Z count as a-z
 
 
-def _power_table(base: int, size: int) -> np.ndarray:
-    table = _powers.get(base)
-    if table is None or len(table) < size:
-        table = np.full(max(size, _SECTION + 1), base, np.uint64)
+def _powers(base: int, size: int) -> np.ndarray:
+    """base ** 0, 1, 2, ... modulo 2 ** 64, at least ``size`` of them."""
+    def make(length: int) -> np.ndarray:
+        table = np.full(length, base, np.uint64)
         table[0] = 1
-        table = np.multiply.accumulate(table)
-        if size <= _SECTION + 1:
-            _powers[base] = table
-    return table
+        return np.multiply.accumulate(table)
+
+    usual = 2 * _SECTION
+    return cached(("powers", base), lambda: make(usual)) if size <= usual else make(size)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -41,42 +43,42 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _hash_section(data: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hash_section(data: np.ndarray, gap: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash and start of each word of ``data``."""
-    inside = np.concatenate(([False], ~_SPACE[data], [False]))
+    inside = np.concatenate(([False], ~gap[data], [False]))
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(codes[data] * _power_table(_BASE, len(data))[: len(data)], out=total[1:])
-    value = (total[ends] - total[starts]) * _power_table(_INVERSE, len(data) + 1)[starts]
+    np.cumsum(_CODES[data] * _powers(_BASE, len(data))[: len(data)], out=total[1:])
+    value = (total[ends] - total[starts]) * _powers(_INVERSE, len(data) + 1)[starts]
     return mix(value + (ends - starts).astype(np.uint64)), starts
 
 
-def hash_words(texts: Sequence[str | None], lower: bool = True) -> Iterator[np.ndarray]:
-    """The word hashes of each text, in order. ``lower`` folds A-Z. A null text
-    has no words."""
-    codes = _LOWER_CODES if lower else _CODES
+def hash_words(texts: Sequence[str | None], marks: bool = True) -> Iterator[np.ndarray]:
+    """The word hashes of each text, in order, with A-Z in lower case. Without
+    ``marks``, ASCII punctuation separates words too. A null text has no words."""
+    gap = _SPACE if marks else _SPACE_OR_MARK
     group: list[bytes] = []
     size = 0
     for text in texts:
         raw = (text or "").encode("utf-8", "surrogatepass")
         if group and size + len(raw) > _SECTION:
-            yield from _hash_group(group, codes)
+            yield from _hash_group(group, gap)
             group, size = [], 0
         group.append(raw)
         size += len(raw) + 1
     if group:
-        yield from _hash_group(group, codes)
+        yield from _hash_group(group, gap)
 
 
-def _hash_group(group: list[bytes], codes: np.ndarray) -> Iterator[np.ndarray]:
+def _hash_group(group: list[bytes], gap: np.ndarray) -> Iterator[np.ndarray]:
     data = np.frombuffer(b"\n".join(group), np.uint8)
     hashes, starts, at = [], [], 0
     while at < len(data):
         end = min(at + _SECTION, len(data))
         while end < len(data) and not _SPACE[data[end]]:
             end += 1
-        section_hashes, section_starts = _hash_section(data[at:end], codes)
+        section_hashes, section_starts = _hash_section(data[at:end], gap)
         hashes.append(section_hashes)
         starts.append(section_starts + at)
         at = end
