@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,30 +26,46 @@ class TextEncoder:
 
     Some tokenizers drop white space and never join characters across it. With
     those each distinct word is encoded once, and texts are put together from
-    their words' ids; the others encode whole texts."""
+    their words' ids; the others encode whole texts. If the tokenizer also folds
+    case and parts marks from letters, ASCII words go straight to its model."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        one, two, both = (self.tokenizer.encode(text, add_special_tokens=False).ids
-                          for text in ("Ab's", "1c.", " Ab's \n\t1c. "))
-        self.by_word = one + two == both
+        self.by_word = self._whole("Ab's") + self._whole("1c.") == self._whole(" Ab's \n\t1c. ")
+        self.marks = {mark: self._whole(mark) for mark in ".,"}
+        self.folds = all(self._model(word) + self.marks[mark] == self._whole(text) for word, mark, text in (
+            ("training", ".", "Training."), ("xqzvkjw", ",", "xQzvkjw,"), ("a", ".", "A.")))
         self._forget()
 
+    def _whole(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _model(self, word: str) -> list[int]:
+        return [token.id for token in self.tokenizer.model.tokenize(word)]
+
+    def _word(self, word: str) -> list[int]:
+        if self.folds and word.isascii():
+            if word.isalpha():
+                return self._model(word.lower())
+            if word[-1:] in self.marks and word[:-1].isalpha():
+                return self._model(word[:-1].lower()) + self.marks[word[-1]]
+        return self._whole(word)
+
     def _forget(self) -> None:
         self.places: dict[str, int] = {}
         self.ids = np.zeros(1 << 16, np.uint32)
         self.ends = np.zeros(1 << 14, np.int64)
 
     def _learn(self, words: list[str]) -> None:
-        found = [code.ids for code in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        found = list(map(self._word, words))
         known, used = len(self.places), int(self.ends[len(self.places)])
-        ends = used + np.cumsum([len(ids) for ids in found])
+        ends = used + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
         if ends[-1] > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros(max(int(ends[-1]), len(self.ids)), np.uint32)])
         if known + len(words) >= len(self.ends):
             self.ends = np.concatenate([self.ends, np.zeros(max(len(words), len(self.ends)) + 1, np.int64)])
-        self.ids[used: ends[-1]] = np.concatenate([np.array(ids, np.uint32) for ids in found])
+        self.ids[used: ends[-1]] = np.fromiter(chain.from_iterable(found), np.uint32, int(ends[-1]) - used)
         self.ends[known + 1: known + 1 + len(words)] = ends
         self.places.update(zip(words, range(known, known + len(words))))
 
