@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from costlane.llm.components import components
-from costlane.llm.spool import Spool, drop_ids, keep_ids
+from costlane.llm.spool import Spool, drop_ids, few
 from costlane.llm.words import hash_words, mix, shingles
 
 _BUCKET_BITS = 20
@@ -154,20 +154,21 @@ def _verify(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, perc
     near = spool.table(pairs.join(x, "a").join(y, "b")
                        .where(differing <= _most_differences(F.col("n"), F.col("m"), percent))
                        .select("a", "b"), "near")
-    ids = spool.table(near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "near-ids")
+    seconds = spool.table(near.select("b").distinct(), "near-seconds")
 
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"],
-                                "grams": [grams.view(np.int64) for grams in _sets(batch["text"], width)]})
-
-    grams = spool.table(keep_ids(docs.select("doc_id", "text"), ids, "doc_id")
-                        .mapInPandas(whole, "doc_id long, grams array<long>"), "near-sets")
-    shared = F.size(F.array_intersect("p", "q"))
+            yield batch.assign(text=[grams.view(np.int64) for grams in _sets(batch["text"], width)])
+
+    # Pairs and ids go to the texts, so only the sets of one side of each pair move.
+    firsts = (docs.join(few(near), F.col("doc_id") == F.col("a")).select("a", "b", "text")
+              .mapInPandas(whole, "a long, b long, text array<long>"))
+    seconds = (docs.join(few(seconds), F.col("doc_id") == F.col("b")).select("b", "text")
+               .mapInPandas(whole, "b long, text array<long>").withColumnRenamed("text", "other"))
+    shared = F.size(F.array_intersect("text", "other"))
     return spool.table(
-        near.join(grams.select(F.col("doc_id").alias("a"), F.col("grams").alias("p")), "a")
-        .join(grams.select(F.col("doc_id").alias("b"), F.col("grams").alias("q")), "b")
-        .where(100 * shared >= percent * (F.size("p") + F.size("q") - shared)).select("a", "b"), "links")
+        firsts.join(seconds, "b").where(100 * shared >= percent * (F.size("text") + F.size("other") - shared))
+        .select("a", "b").distinct(), "links")
 
 
 def _hub_pairs(buckets: DataFrame, percent: int) -> DataFrame:
@@ -181,7 +182,7 @@ def _hub_pairs(buckets: DataFrame, percent: int) -> DataFrame:
 def _open_pairs(buckets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of a shared prefix n-gram that are not connected yet. In a bucket,
     each document outside its largest component meets those of other components."""
-    placed = (buckets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    placed = (buckets.join(few(groups.withColumnRenamed("node", "doc_id")), "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
     mixed = (placed.groupBy("gram", "component").count()
              .groupBy("gram").agg(F.max_by("component", "count").alias("main"), F.count(F.lit(1)).alias("parts"))

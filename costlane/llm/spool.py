@@ -37,16 +37,11 @@ class Spool:
         return self.spark.read.schema(df.schema).parquet(path)
 
 
-def _few(ids: DataFrame) -> DataFrame:
-    """``ids`` to be broadcast if counted to be few, else as they are."""
+def few(ids: DataFrame) -> DataFrame:
+    """A spooled table of ids, to be broadcast if counted to be few, else as it is."""
     return F.broadcast(ids) if ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS else ids
 
 
-def keep_ids(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
-    """Rows of ``df`` whose ``key`` occurs in the spooled table ``ids``."""
-    return df.join(_few(ids), key, "left_semi")
-
-
 def drop_ids(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` doesn't occur in the spooled table ``ids``."""
-    return df.join(_few(ids), key, "left_anti")
+    return df.join(few(ids), key, "left_anti")
