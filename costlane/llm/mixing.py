@@ -106,7 +106,8 @@ def document_sizes(docs: DataFrame, spool: Spool) -> DataFrame:
         .select("row", "doc_id", "source", "size", (F.col("before") + F.col("inside")).alias("start")), "placed")
 
 
-def mix_plan(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, seed: int = 0) -> tuple[DataFrame, DataFrame]:
+def mix_plan(sizes: DataFrame, spool: Spool, weights: Sequence[float] = WEIGHTS,
+             seed: int = 0) -> tuple[DataFrame, DataFrame]:
     """The mix of the documents in ``sizes`` and a table of its sources.
 
     The mix has one row for each stretch of a document that fills (part of) a slot:
@@ -134,7 +135,9 @@ def mix_plan(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, seed: int = 0
                 "shard": shard, "slot": permuted(np.arange(len(number)), np.full(len(number), len(number)), seed),
                 "number": number, "turn": turn, "block": permuted(place, blocks[number], seed + 1)})
 
-    slots = spark.range(shards).mapInPandas(fill, "shard long, slot long, number int, turn int, block long")
+    # Spark can't guess how many rows come of a shard, so it gets to see the table.
+    slots = spool.table(spark.range(shards).mapInPandas(
+        fill, "shard long, slot long, number int, turn int, block long"), "slots")
     sources = spark.createDataFrame(
         [(i, name, int(totals[name]), float(targets[name])) for i, name in enumerate(names)],
         "number int, source string, source_size long, target double")
@@ -157,8 +160,9 @@ def mix_amounts(docs: DataFrame, weights: Sequence[float] = WEIGHTS) -> DataFram
 
     A null text has no words. Null sources form one source. Rows that repeat a
     doc_id count as documents of their own."""
-    sizes = document_sizes(docs, Spool(docs.sparkSession, "mix"))
-    plan, sources = mix_plan(sizes, weights)
+    spool = Spool(docs.sparkSession, "mix")
+    sizes = document_sizes(docs, spool)
+    plan, sources = mix_plan(sizes, spool, weights)
     taken = plan.groupBy("row").agg(F.sum("n_words").alias("taken"))
     return (sizes.join(taken, "row", "left")
             .join(F.broadcast(sources.withColumnRenamed("source", "of")), F.col("source").eqNullSafe(F.col("of")))
@@ -174,7 +178,7 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS) -> Data
     repeat and must not be null."""
     spool = Spool(docs.sparkSession, "mix")
     sizes = document_sizes(docs, spool)
-    plan, _ = mix_plan(sizes, weights)
+    plan, _ = mix_plan(sizes, spool, weights)
     parts = spool.table(plan.groupBy("doc_id", "turn").agg(
         F.array_sort(F.collect_list(F.struct("first_word", "n_words"))).alias("parts"),
         F.sum("n_words").alias("taken"))
