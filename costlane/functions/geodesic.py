@@ -22,12 +22,34 @@ MAX_ITERATIONS = 200
 TOLERANCE = 1e-12
 
 
+def _through_halfway(lat1, lng1, lat2, lng2) -> np.ndarray:
+    """Distance in km of nearly opposite points. Every path between them crosses the
+    circle 90 degrees around the first, so the shortest is the least sum of the ways
+    to and from a point of that circle. Both ways are short enough to converge."""
+    phi = np.radians(lat1)[:, None]
+
+    def length(bearing: np.ndarray) -> np.ndarray:
+        lat = np.degrees(np.arcsin(np.clip(np.cos(phi) * np.cos(bearing), -1, 1)))
+        lng = lng1[:, None] + np.degrees(np.arctan2(np.sin(bearing), -np.sin(phi) * np.cos(bearing)))
+        start, end = (np.broadcast_to(v[:, None], bearing.shape) for v in (lat1, lat2))
+        return (vincenty_km(start, np.broadcast_to(lng1[:, None], bearing.shape), lat, lng)
+                + vincenty_km(lat, lng, end, np.broadcast_to(lng2[:, None], bearing.shape)))
+
+    middle, reach = np.zeros((len(lat1), 1)), np.pi
+    while reach > 1e-7:
+        bearings = middle + np.linspace(-reach, reach, 41)
+        lengths = length(bearings)
+        middle = np.take_along_axis(bearings, lengths.argmin(axis=1)[:, None], axis=1)
+        reach /= 10
+    return lengths.min(axis=1)
+
+
 def vincenty_km(lat1, lng1, lat2, lng2) -> np.ndarray:
     """Distance in km between arrays of points in degrees.
 
     NaN where an input is NaN or a latitude lies outside [-90, 90]; 0 for
-    identical points. Near-antipodal pairs, where the iteration may not
-    converge, return the value after ``MAX_ITERATIONS`` steps.
+    identical points. Nearly opposite points, for which the iteration doesn't
+    converge, are measured by way of a third point.
     """
     lat1, lng1, lat2, lng2 = (np.asarray(v, dtype="float64") for v in (lat1, lng1, lat2, lng2))
     a, f, b = WGS84_A, WGS84_F, WGS84_B
@@ -80,7 +102,12 @@ def vincenty_km(lat1, lng1, lat2, lng2) -> np.ndarray:
             - big_b / 6 * cos_2sm * (-3 + 4 * sin_sigma ** 2) * (-3 + 4 * cos_2sm ** 2)))
         metres = b * big_a * (sigma - delta_sigma)
     metres = np.where(sin_sigma == 0, 0.0, metres)
-    out[valid] = metres / 1000.0
+    km = metres / 1000.0
+    apart = sin_u1 * sin_u2 + cos_u1 * cos_u2 * np.cos(big_l)
+    opposite = apart < np.cos(np.radians(179))
+    if opposite.any():
+        km[opposite] = _through_halfway(*(v[opposite] for v in (p1, l1, p2, l2)))
+    out[valid] = km
     return out
 
 

@@ -13,44 +13,29 @@ import math
 from pyspark.sql import functions as F, types as T
 
 
-def _beta_continued_fraction(a: float, b: float, x: float) -> float:
-    """Continued fraction of the regularised incomplete beta (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-16:
-            break
-    return h
+def _beta_fraction(a: float, b: float, x: float, depth: int) -> float:
+    """The continued fraction 1 / (1 + d1 / (1 + d2 / ...)) of the incomplete beta
+    function (DLMF 8.17.22), from its ``depth``-th term back to the first."""
+    value = 1.0
+    for term in range(depth, 0, -1):
+        m, odd = divmod(term, 2)
+        top = -(a + m) * (a + b + m) if odd else m * (b - m)
+        value = 1.0 + top * x / ((a + term - 1) * (a + term)) / value
+    return 1.0 / value
 
 
 def incomplete_beta(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                 + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(log_front) * _beta_continued_fraction(a, b, x) / a
-    return 1.0 - math.exp(log_front) * _beta_continued_fraction(b, a, 1.0 - x) / b
+    """Regularised incomplete beta I_x(a, b), clamped to x in [0, 1]."""
+    if not 0.0 < x < 1.0:
+        return float(x >= 1.0)
+    if x * (a + b + 2.0) > a + 1.0:  # the fraction converges fast below the mean
+        return 1.0 - incomplete_beta(b, a, 1.0 - x)
+    depth, last, value = 32, math.inf, _beta_fraction(a, b, x, 16)
+    while abs(value - last) > 1e-15 * abs(value) and depth < 1 << 20:
+        last, value = value, _beta_fraction(a, b, x, depth)
+        depth *= 2
+    scale = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
+    return math.exp(scale) * value / a
 
 
 def t_two_sided_p(t: float | None, df: float | None) -> float | None:
@@ -94,32 +79,27 @@ def f_upper_p(f: float | None, d1: float | None, d2: float | None) -> float | No
 
 
 def skew_z(skew: float, n: float) -> float:
-    """D'Agostino's transform of sample skewness to a standard normal score."""
-    y = skew * math.sqrt((n + 1) * (n + 3) / (6.0 * (n - 2)))
-    beta2 = 3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
-    w2 = -1 + math.sqrt(2 * (beta2 - 1))
-    delta = 1 / math.sqrt(0.5 * math.log(w2))
-    alpha = math.sqrt(2.0 / (w2 - 1))
-    if y == 0:
-        y = 1.0  # the usual convention of this test: a zero score maps to 1
-    ratio = y / alpha
-    return delta * math.log(ratio + math.sqrt(ratio * ratio + 1))
+    """Normal score of a sample skewness (D'Agostino 1970): a Johnson SU curve with the
+    variance and kurtosis that skewness has in normal samples of size ``n``."""
+    variance = 6 * (n - 2) / ((n + 1) * (n + 3))
+    kurtosis = 3 * (n ** 2 + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+    spread = math.sqrt(2 * kurtosis - 2) - 1
+    return math.asinh(skew * math.sqrt((spread - 1) / (2 * variance))) / math.sqrt(math.log(spread) / 2)
 
 
 def kurtosis_z(kurt: float, n: float) -> float:
-    """Anscombe-Glynn transform of (non-excess) kurtosis to a normal score."""
-    e = 3.0 * (n - 1) / (n + 1)
-    var = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) ** 2 * (n + 3) * (n + 5))
-    x = (kurt - e) / math.sqrt(var)
-    sqrt_beta1 = (6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9))
-                  * math.sqrt(6.0 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3))))
-    a = 6.0 + 8.0 / sqrt_beta1 * (2.0 / sqrt_beta1 + math.sqrt(1 + 4.0 / sqrt_beta1 ** 2))
-    term1 = 1 - 2.0 / (9 * a)
-    denom = 1 + x * math.sqrt(2 / (a - 4.0))
-    if denom == 0:
-        return float("nan")
-    term2 = math.copysign(((1 - 2.0 / a) / abs(denom)) ** (1.0 / 3), denom)
-    return (term1 - term2) / math.sqrt(2 / (9.0 * a))
+    """Normal score of a sample kurtosis, not excess (Anscombe and Glynn 1983): the cube
+    root of a chi-square variable with the skewness that kurtosis has in normal samples."""
+    mean = 3 * (n - 1) / (n + 1)
+    variance = 24 * n * (n - 2) * (n - 3) / ((n + 1) ** 2 * (n + 3) * (n + 5))
+    skewness = (6 * (n ** 2 - 5 * n + 2) / ((n + 7) * (n + 9))
+                * math.sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3))))
+    freedom = 6 + 8 / skewness * (2 / skewness + math.hypot(1, 2 / skewness))
+    stretched = 1 + (kurt - mean) / math.sqrt(variance) * math.sqrt(2 / (freedom - 4))
+    if stretched == 0:
+        return math.nan
+    error = 2 / (9 * freedom)
+    return (1 - error - math.cbrt((1 - 2 / freedom) / stretched)) / math.sqrt(error)
 
 
 def omnibus_k2(skew: float | None, kurt: float | None, n: float | None) -> float | None:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, functions as F
 
 # Accepted shapes: a bare date, or date and time separated by a space or 'T',
 # optionally with a fraction of a second. Nothing is trimmed.
-EXPORT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?$"
+EXPORT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?\z"
 
 
 def parse_export_time(col: Column | str) -> Column:

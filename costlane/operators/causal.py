@@ -155,12 +155,12 @@ def did_fit_stats(design: DataFrame, outcome: str = "price") -> DataFrame:
         between = between + F.coalesce(F.col(f"n{c}") * F.pow(F.col(f"m{c}") - F.col("mean_all"), 2), F.lit(0.0))
     tss = F.col("rss") + between
     r2 = F.lit(1.0) - F.try_divide(F.col("rss"), tss)
-    ll = -n / 2 * (F.lit(math.log(2 * math.pi)) + F.log(F.col("rss") / n) + 1)
+    ll = -n / 2 * (F.lit(math.log(2 * math.pi)) + F.log(F.try_divide(F.col("rss"), n)) + 1)
     f_stat = F.try_divide((tss - F.col("rss")) / 3, F.col("s2"))
     return fit.select(
         F.col("n").alias("n_obs"), F.lit(3).alias("df_model"), (F.col("n") - 4).cast("bigint").alias("df_resid"),
         r2.alias("r_squared"),
-        (F.lit(1.0) - (F.lit(1.0) - r2) * (n - 1) / (n - 4)).alias("adj_r_squared"),
+        (F.lit(1.0) - F.try_divide((F.lit(1.0) - r2) * (n - 1), n - 4)).alias("adj_r_squared"),
         f_stat.alias("f_stat"),
         f_upper_p_udf(f_stat, F.lit(3.0), n - 4).alias("f_p_value"),
         ll.alias("log_likelihood"), (F.lit(-2.0) * ll + 8).alias("aic"),
@@ -232,9 +232,9 @@ def did_diagnostics(design: DataFrame, order: list[str], outcome: str = "price")
     dw = durbin_watson_numerator(residuals(design, fit, outcome), order)
     row = attach_row(fit, dw)
     n = F.col("n").cast("double")
-    m2, m3, m4 = F.col("rss") / n, F.col("s3") / n, F.col("s4") / n
-    skew = m3 / F.pow(m2, 1.5)
-    kurt = m4 / F.pow(m2, 2)
+    m2, m3, m4 = (F.try_divide(F.col(total), n) for total in ("rss", "s3", "s4"))
+    skew = F.try_divide(m3, F.pow(m2, 1.5))
+    kurt = F.try_divide(m4, F.pow(m2, 2))
     out = row.select("*", skew.alias("skew"), kurt.alias("kurtosis"))
     jb = n / 6 * (F.pow("skew", 2) + F.pow(F.col("kurtosis") - 3, 2) / 4)
     omni = omnibus_k2_udf(F.col("skew"), F.col("kurtosis"), n)

@@ -9,10 +9,6 @@ from costlane.operators.ranking import exact_quantile, global_row_number
 from costlane.schemas import CORRIDOR_KEYS
 
 MIN_ITEMS = 5
-# Money is summed as decimals with this scale: the sum is then independent of
-# the order rows arrive in, so a mean that falls on a rounding tie is always
-# the same double.
-MONEY = "decimal(18,4)"
 WORST_QUANTILE = 0.9
 CORRIDOR_COLUMNS = ("product_category_name", "customer_state", "total_orders",
                     "avg_cost_to_serve", "avg_cost_pct", "problem_rate")
@@ -29,8 +25,7 @@ def corridor_summary(fact: DataFrame, keys=CORRIDOR_KEYS, min_items: int = MIN_I
     return (fact.where(cond)
             .groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("total_orders"),
-                 F.try_divide(F.sum(F.col("cost_to_serve").cast(MONEY)).cast("double"),
-                              F.count("cost_to_serve")).alias("avg_cost_to_serve"),
+                 F.avg("cost_to_serve").alias("avg_cost_to_serve"),
                  F.avg("cost_pct_of_order").alias("avg_cost_pct"),
                  F.avg("is_problem_order").alias("problem_rate"))
             .where(F.col("total_orders") >= min_items))
@@ -42,7 +37,7 @@ def rank_corridors(corridors: DataFrame) -> DataFrame:
     order = [F.col("avg_cost_pct").desc_nulls_last(),
              F.col("product_category_name").asc(), F.col("customer_state").asc()]
     ranked = global_row_number(corridors, order, "rank")
-    return ranked.select("rank", *CORRIDOR_COLUMNS)
+    return ranked.select(F.col("rank").cast("int"), *CORRIDOR_COLUMNS)
 
 
 def top_corridors(corridors: DataFrame, k: int = 10) -> DataFrame:
@@ -90,7 +85,7 @@ def state_ranking(states: DataFrame) -> DataFrame:
     """States by descending mean share, NULLs last, ties by state."""
     order = [F.col("avg_cost_pct").desc_nulls_last(), F.col("customer_state").asc()]
     return global_row_number(states, order, "rank").select(
-        "rank", "customer_state", "avg_cost_pct", "total_orders")
+        F.col("rank").cast("int"), "customer_state", "avg_cost_pct", "total_orders")
 
 
 def worst_corridors(corridors: DataFrame, q: float = WORST_QUANTILE) -> DataFrame:

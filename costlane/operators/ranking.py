@@ -36,7 +36,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") ->
     ranked = (sorted_df.withColumn("_part", F.shiftright("_mid", 33))
               .join(F.broadcast(offsets), "_part")
               .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0))
-                                 + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)) + 1).cast("int")))
+                                 + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)) + 1).cast("bigint")))
     return ranked.drop("_mid", "_part", "_offset")
 
 

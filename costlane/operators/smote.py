@@ -152,7 +152,7 @@ def smote(train: DataFrame, k: int = K_NEIGHBOURS, seed: int = SEED,
     spark = train.sparkSession
     draws = spark.range(n_new).select(
         F.col("id").alias("j"),
-        (F.floor(uniform(seed, "smote-parent", F.col("id")) * n_min) + 1).cast("int").alias("_i"),
+        (F.floor(uniform(seed, "smote-parent", F.col("id")) * n_min) + 1).cast("bigint").alias("_i"),
         (F.floor(uniform(seed, "smote-neighbour", F.col("id")) * k_eff) + 1).cast("int").alias("nbr_rank"),
         uniform(seed, "smote-gap", F.col("id")).alias("gap"))
     draws = draws.withColumn("gap", F.least(F.col("gap"), F.lit(1.0 - 2 ** -53)))

@@ -22,9 +22,6 @@ from costlane.session import configure
 from costlane.sources.raw import input_fingerprint, read_raw
 from costlane.sources.store import Workspace
 
-FACT_INPUTS = ("shop_orders", "order_items", "order_payments", "customers", "sellers",
-               "products", "geolocation")
-
 
 class Sources:
     """Raw tables of ``data_dir`` and the relations derived from them."""
@@ -42,7 +39,7 @@ class Sources:
     def workspace(self) -> Workspace:
         """Stored tables for this exact set of input files: the folder name
         includes a digest of their paths, sizes and modification times."""
-        version = input_fingerprint(self.spark, self.data_dir, FACT_INPUTS, self.fmt)
+        version = input_fingerprint(self.spark, self.data_dir, RAW_TABLES, self.fmt)
         return Workspace(self.spark, f"{self.data_dir}#{version}")
 
     # Reusable relations -------------------------------------------------

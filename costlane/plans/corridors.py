@@ -13,6 +13,8 @@ from costlane.operators.frames import side_by_side
 from costlane.plans.context import Sources
 from costlane.plans.fact_sql import PROCESSED_ORDERS_SQL
 
+REPORT_CSV = {"quoteAll": True, "escape": '"', "nullValue": "\\N", "emptyValue": "",
+              "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 REPORT_SCHEMA = T.StructType([
     T.StructField("rank", T.IntegerType()),
     T.StructField("product_category_name", T.StringType()),
@@ -30,12 +32,15 @@ def corridor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_corridor_report(ranked: DataFrame, path: str) -> DataFrame:
-    """Write the ranked report as one headered CSV in rank order to a new
-    folder and read it back with the declared schema. The report has one row per corridor, a
-    number bounded by the category and state lists, so one file is written."""
-    (ranked.orderBy("rank").coalesce(1).write.mode("errorifexists")
-     .option("header", True).csv(path))
-    return ranked.sparkSession.read.schema(REPORT_SCHEMA).option("header", True).csv(path)
+    """Write the ranked report as one headered CSV in rank order to a new folder
+    and read it back with the declared schema. The report has one row per corridor,
+    a number bounded by the category and state lists, so one file is written. Text
+    comes back as it was, with its spaces, quotes and line breaks; NULL and empty
+    text stay apart."""
+    (ranked.coalesce(1).sortWithinPartitions("rank").write.mode("errorifexists")
+     .options(header=True, **REPORT_CSV).csv(path))
+    return (ranked.sparkSession.read.schema(REPORT_SCHEMA)
+            .options(header=True, multiLine=True, **REPORT_CSV).csv(path))
 
 
 def corridor_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,11 +49,11 @@ def corridor_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     print the ten costliest."""
     src = Sources(spark, data_dir)
     corridors = src.corridors()
-    ranked = C.rank_corridors(corridors)
+    src.workspace.publish(C.rank_corridors(corridors), "corridor_report")
+    report = src.workspace.read("corridor_report")
     run, path = src.workspace.new_run("corridor_report_csv")
-    report = write_corridor_report(ranked, path)
+    write_corridor_report(report, path)
     src.workspace.mark_published("corridor_report_csv", run, "csv")
-    src.workspace.publish(report, "corridor_report")
     for row in report.where(F.col("rank") <= 10).orderBy("rank").collect():
         print(row["rank"], row["product_category_name"], row["customer_state"],
               row["total_orders"], row["avg_cost_pct"], row["problem_rate"])
@@ -115,7 +120,7 @@ def overview_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
 # Statements of the same results in DuckDB SQL, for tests. ---------------
 CORRIDOR_SUMMARY_SQL = f"""
 SELECT product_category_name, customer_state, count(*)::BIGINT AS total_orders,
-       avg(cost_to_serve::DECIMAL(18, 4))::DOUBLE AS avg_cost_to_serve,
+       avg(cost_to_serve) AS avg_cost_to_serve,
        avg(cost_pct_of_order) AS avg_cost_pct,
        avg(is_problem_order) AS problem_rate
 FROM ({PROCESSED_ORDERS_SQL}) fact

@@ -8,8 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from costlane.plans.context import Sources
-from costlane.plans.fact_sql import (CLEAN_ORDERS_SQL, MASTER_TABLE_SQL, PRIMARY_PAYMENT_SQL,
-                                     ZIP_CENTROIDS_SQL)
+from costlane.plans.fact_sql import CLEAN_ORDERS_SQL, PRIMARY_PAYMENT_SQL, ZIP_CENTROIDS_SQL
 from costlane.schemas import RAW_TABLES
 from costlane.sources.raw import read_raw_if_present
 
@@ -41,7 +40,8 @@ def load_raw_tables(spark: SparkSession, data_dir: str, fmt: str = "parquet") ->
     """Store the eight raw tables and report each one's stored row count.
     ``fmt='csv'`` reads headered CSV exports (quoted, multi-line text)."""
     stored = store_raw_tables(Sources(spark, data_dir, fmt))
-    return reduce(DataFrame.unionByName, [_count(df, table_name=n) for n, df in stored.items()])
+    return reduce(DataFrame.unionByName, [_count(df, table_name=n) for n, df in stored.items()],
+                  spark.createDataFrame([], "table_name string, n_rows bigint"))
 
 
 def catalog_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,4 +70,4 @@ CATALOG_ROW_COUNTS_SQL = " UNION ALL ".join(
     [f"SELECT '{n}' AS name, 'table' AS kind, count(*)::BIGINT AS n_rows FROM {n}" for n in RAW_TABLES]
     + [f"SELECT '{n}' AS name, 'view' AS kind, count(*)::BIGINT AS n_rows FROM ({sql}) v"
        for n, sql in (("clean_orders", CLEAN_ORDERS_SQL), ("primary_payment", PRIMARY_PAYMENT_SQL),
-                      ("zip_centroids", ZIP_CENTROIDS_SQL), ("build_master_table", MASTER_TABLE_SQL))])
+                      ("zip_centroids", ZIP_CENTROIDS_SQL), ("build_master_table", "SELECT * FROM master_table"))])

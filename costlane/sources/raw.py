@@ -37,7 +37,8 @@ def read_raw(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet"
     schema = RAW_SCHEMAS[name]
     path = raw_path(data_dir, name, fmt)
     if fmt == "csv":
-        df = (spark.read.option("header", True).option("multiLine", True)
+        # Files with line breaks in their text can't be split between tasks.
+        df = (spark.read.option("header", True).option("multiLine", name == "order_reviews")
               .option("escape", '"').option("inferSchema", False).csv(path))
     else:
         df = spark.read.format(fmt).load(path)
@@ -62,14 +63,15 @@ def input_fingerprint(spark: SparkSession, data_dir: str, names, fmt: str = "par
     file listing is read.
     """
     import hashlib
-    paths = [raw_path(data_dir, n, fmt) for n in names]
-    try:
-        listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                   .load(paths).select("path", "length", "modificationTime")
-                   .orderBy("path").collect())
-    except AnalysisException:
-        listing = []
-    digest = hashlib.sha1()
-    for row in listing:
-        digest.update(f"{row.path}|{row.length}|{row.modificationTime}\n".encode())
-    return digest.hexdigest()[:16]
+    files = spark.createDataFrame([], "path string, length long, modificationTime timestamp")
+    for name in names:
+        try:
+            files = files.unionByName(
+                spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                .load(raw_path(data_dir, name, fmt)).select("path", "length", "modificationTime"))
+        except AnalysisException:  # this table is missing
+            continue
+    file = F.struct("path", "length", "modificationTime")
+    summary = files.agg(F.count(F.lit(1)), F.sum("length"), F.bit_xor(F.xxhash64(file)),
+                        F.bit_xor(F.xxhash64(file, F.lit(1)))).first()
+    return hashlib.sha1(repr(tuple(summary)).encode()).hexdigest()[:16]

@@ -40,10 +40,12 @@ CODE_DIGEST = _code_digest()
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or the context's
-    checkpoint folder). Only when neither is set, a folder under the
-    session's warehouse directory (where Spark keeps managed tables) becomes
-    the checkpoint folder."""
+    checkpoint folder). When neither is set, a local session uses a folder under
+    its warehouse directory; on a cluster, whose machines wouldn't share that
+    folder, it is an error."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         root = f"{warehouse}/costlane-checkpoints"

@@ -21,15 +21,19 @@ from costlane.schemas import RAW_SCHEMAS
 from costlane.sources.store import Workspace
 
 
+def landing_path(landing_dir: str, name: str) -> str:
+    """Files and folders of raw table ``name``: ``<name>*.parquet`` in the landing
+    folder. All files in such a folder belong to the table."""
+    return f"{landing_dir.rstrip('/')}/{name}*.parquet"
+
+
 def raw_stream(spark: SparkSession, landing_dir: str, name: str,
                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Arriving files of raw table ``name`` (``<name>*.parquet`` under
-    ``landing_dir``) as a stream with the declared schema."""
-    reader = (spark.readStream.schema(RAW_SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    """Arriving files of raw table ``name`` as a stream with the declared schema."""
+    reader = spark.readStream.schema(RAW_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
+    return reader.parquet(landing_path(landing_dir, name))
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:

@@ -7,10 +7,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from costlane.schemas import RAW_TABLES
 from costlane.session import configure
-from costlane.streaming.common import raw_stream, read_batches, stream_workspace, write_batch
+from costlane.streaming.common import landing_path, raw_stream, read_batches, stream_workspace, write_batch
 
 
 def start_ingest(spark: SparkSession, landing_dir: str, name: str, root: str,
@@ -51,10 +52,10 @@ def streaming_raw_ingest(spark: SparkSession, data_dir: str,
     root = stream_workspace(spark, data_dir).table_dir("ingest")
     running = []
     for name in RAW_TABLES:
-        probe = spark.read.option("pathGlobFilter", f"{name}*.parquet").format("binaryFile")
         try:
-            present = probe.load(data_dir).select("path").limit(1).count() > 0
-        except Exception:
+            files = spark.read.format("binaryFile").load(landing_path(data_dir, name))
+            present = files.select("path").limit(1).count() > 0
+        except AnalysisException:
             present = False
         if not present:
             print(f"raw table {name}: no files under {data_dir}, skipped")
@@ -66,4 +67,5 @@ def streaming_raw_ingest(spark: SparkSession, data_dir: str,
     stored = stored_tables(spark, root)
     return reduce(DataFrame.unionByName, [
         df.agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
-          .select(F.lit(n).alias("table_name"), "n_rows") for n, df in stored.items()])
+          .select(F.lit(n).alias("table_name"), "n_rows") for n, df in stored.items()],
+        spark.createDataFrame([], "table_name string, n_rows bigint"))
