@@ -13,8 +13,8 @@ from costlane.operators.frames import side_by_side
 from costlane.plans.context import Sources
 from costlane.plans.fact_sql import PROCESSED_ORDERS_SQL
 
-REPORT_CSV = {"quoteAll": True, "escape": '"', "nullValue": "\\N", "emptyValue": "",
-              "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+REPORT_CSV = {"escape": '"', "nullValue": "\\N", "ignoreLeadingWhiteSpace": False,
+              "ignoreTrailingWhiteSpace": False}
 REPORT_SCHEMA = T.StructType([
     T.StructField("rank", T.IntegerType()),
     T.StructField("product_category_name", T.StringType()),

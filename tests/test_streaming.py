@@ -7,6 +7,7 @@ import shutil
 import pyarrow.parquet as pq
 
 from costlane.plans.corridors import CORRIDOR_SUMMARY_SQL
+from costlane.plans.cost_to_serve import build_master_table
 from costlane.plans.load import LOAD_RAW_TABLES_SQL
 from costlane.streaming.fact_stream import FactStream, STREAMING_PROCESSED_ORDERS_SQL
 from costlane.streaming.ingest import streaming_raw_ingest
@@ -52,6 +53,7 @@ def test_fact_stream_survives_order_repeats_and_restart(spark, data_dirs, scratc
     resumed = FactStream(spark, landing)
     resumed.run(max_files_per_trigger=1)
     con = duck(src)
+    con.register("master_table", build_master_table(spark, src).toArrow())
     fact = resumed.current_fact().select("order_id", "order_item_id", "distance_km", "is_problem_order",
                                          "cost_to_serve", "cost_pct_of_order", "payment_type",
                                          "payment_installments")
