@@ -12,8 +12,8 @@ import pyarrow.compute as pc
 
 from costlane.llm.process_cache import cached
 
-# Distinct words whose ids a worker keeps, about 200 MB.
-CACHED_WORDS = 700_000
+# Distinct words whose ids a worker keeps, about 60 MB.
+CACHED_WORDS = 300_000
 
 
 def tokenizer_path(name: str) -> str:
