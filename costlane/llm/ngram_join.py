@@ -14,9 +14,11 @@ threshold. The join follows rare-first prefix filtering:
 4. Each remaining pair is checked once on the whole sets.
 
 Groups of near copies would yield all their pairs. So each document is first
-checked against one hub, the smallest document of the prefix bucket that it
-shares most with. Pairs are then only formed between documents that are not yet
-connected, which finds every connection without listing every pair.
+checked against one hub. The hub of a prefix bucket is the document in which the
+shared n-gram comes earliest: it has the fewest rare n-grams of its own, so it lies
+in the middle of its group and links to nearly all that link to anything there.
+Pairs are then only formed between documents that are not yet connected, which
+finds every connection without listing every pair.
 """
 
 from __future__ import annotations
@@ -129,18 +131,25 @@ def _prefixes(docs: DataFrame, width: int, percent: int, rank) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(explode, "gram long, doc_id long, n int, place int")
 
 
-def _most_differences(n: Column, m: Column, percent: int) -> Column:
-    """How many n-grams two sets of ``n`` and ``m`` may differ in and still link."""
-    overlap = F.ceil(F.lit(percent) * (n + m) / F.lit(100 + percent))
-    return n + m - 2 * overlap
+def _least_shared(n: Column, m: Column, percent: int) -> Column:
+    """How many n-grams two sets of ``n`` and ``m`` must share to link."""
+    return F.ceil(F.lit(percent) * (n + m) / F.lit(100 + percent))
 
 
 def _may_link(percent: int) -> Column:
     """Length and positional filter on the columns of rows x and y that share an
-    n-gram. They hold for the first n-gram that a linked pair shares."""
+    n-gram. They hold for the first n-gram that a linked pair shares: all that it
+    has in common lies from there on, in both sets."""
     n, m = F.col("x.n"), F.col("y.n")
+    least = _least_shared(n, m, percent)
     return ((100 * F.least(n, m) >= percent * F.greatest(n, m))
-            & (F.col("x.place") + F.col("y.place") <= _most_differences(n, m, percent)))
+            & (n - F.col("x.place") >= least) & (m - F.col("y.place") >= least))
+
+
+def _alike_signatures(s: Column, t: Column, n: Column, m: Column, percent: int) -> Column:
+    """Suffix filter: signatures that don't prove too many differences."""
+    differing = sum((F.bit_count(s[i].bitwiseXOR(t[i])) for i in range(_SIGNATURE_LONGS)), F.lit(0))
+    return differing <= n + m - 2 * _least_shared(n, m, percent)
 
 
 def _verify(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, percent: int,
@@ -149,10 +158,8 @@ def _verify(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, perc
     overlap of the whole sets."""
     x = sets.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("n"), F.col("signature").alias("s"))
     y = sets.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("m"), F.col("signature").alias("t"))
-    differing = sum((F.bit_count(F.col("s")[i].bitwiseXOR(F.col("t")[i])) for i in range(_SIGNATURE_LONGS)),
-                    F.lit(0))
     near = spool.table(pairs.join(x, "a").join(y, "b")
-                       .where(differing <= _most_differences(F.col("n"), F.col("m"), percent))
+                       .where(_alike_signatures(*map(F.col, "stnm"), percent))
                        .select("a", "b"), "near")
     seconds = spool.table(near.select("b").distinct(), "near-seconds")
 
@@ -173,25 +180,30 @@ def _verify(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, perc
 
 def _hub_pairs(buckets: DataFrame, percent: int) -> DataFrame:
     """For each document the hub that it shares most prefix n-grams with."""
-    hubs = buckets.where("doc_id = hub")
-    return (buckets.where("doc_id > hub").alias("x").join(hubs.alias("y"), "gram").where(_may_link(percent))
-            .groupBy(F.col("x.doc_id").alias("a"), F.col("x.hub").alias("b")).count()
-            .groupBy("a").agg(F.max_by("b", "count").alias("b")))
+    x, y = (F.struct("n", "place").alias("x"), F.struct("hub.n", "hub.place").alias("y"))
+    return (buckets.where("doc_id <> hub.doc_id")
+            .select(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b"), x, y).where(_may_link(percent))
+            .groupBy("a", "b").count()
+            .groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
 
 
-def _open_pairs(buckets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _open_pairs(buckets: DataFrame, groups: DataFrame, sets: DataFrame, percent: int, spool: Spool) -> DataFrame:
     """Pairs of a shared prefix n-gram that are not connected yet. In a bucket,
-    each document outside its largest component meets those of other components."""
+    each document outside its largest component meets those of other components.
+    All filters are part of the join, so it puts out few pairs that don't link."""
     placed = (buckets.join(few(groups.withColumnRenamed("node", "doc_id")), "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
     mixed = (placed.groupBy("gram", "component").count()
              .groupBy("gram").agg(F.max_by("component", "count").alias("main"), F.count(F.lit(1)).alias("parts"))
              .where("parts > 1").drop("parts"))
-    placed = placed.join(mixed, "gram")
-    return (placed.where("component <> main").alias("x").join(placed.alias("y"), "gram")
-            .where((F.col("x.component") != F.col("y.component")) & _may_link(percent))
-            .select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b"))
-            .distinct())
+    placed = spool.table(placed.drop("hub").join(mixed, "gram").join(sets.select("doc_id", "signature"), "doc_id"),
+                         "open")
+    alike = _alike_signatures(*map(F.col, ("x.signature", "y.signature", "x.n", "y.n")), percent)
+    return (placed.where("component <> main").alias("x").join(
+        placed.alias("y"), (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") != F.col("y.component"))
+        & _may_link(percent) & alike)
+        .select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b"))
+        .distinct())
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -210,12 +222,14 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     sets = spool.table(set_table(docs, width), "sets")
     rank = spark.sparkContext.broadcast(ngram_order(docs, width))
     prefixes = spool.table(_prefixes(docs, width, percent, rank), "prefixes")
-    shared = (prefixes.groupBy("gram").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
-              .where("hub < last").drop("last"))
+    shared = (prefixes.groupBy("gram")
+              .agg(F.min(F.struct("place", "doc_id", "n")).alias("hub"),
+                   F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+              .where("first < last").drop("first", "last"))
     buckets = spool.table(prefixes.join(shared, "gram"), "buckets")
     one_each = sets.dropDuplicates(["doc_id"])
     to_hubs = _verify(_hub_pairs(buckets, percent), docs, one_each, width, percent, spool)
-    open_pairs = _open_pairs(buckets, components(to_hubs, spool), percent)
+    open_pairs = _open_pairs(buckets, components(to_hubs, spool), one_each, percent, spool)
     links = to_hubs.unionByName(_verify(open_pairs, docs, one_each, width, percent, spool))
     groups = components(links, spool)
     alike = (sets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
