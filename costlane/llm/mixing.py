@@ -23,7 +23,6 @@ WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
 BLOCK_WORDS = 32
 SLOTS_PER_SHARD = 1 << 16
-_DOCS_PER_BUCKET = 50_000
 # numpy draws hypergeometric counts only from fewer than a billion items.
 _LARGEST_DRAW = 900_000_000
 
@@ -88,21 +87,35 @@ def shard_draws(totals: np.ndarray, shard: int, shards: int, seed: int) -> tuple
     return totals, earlier
 
 
+def _place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Add to each row the words that its source has before it in this partition."""
+    ends: dict[str | None, int] = {}
+    for batch in batches:
+        codes, names = pd.factorize(batch["source"], use_na_sentinel=False)
+        names = [None if pd.isna(name) else name for name in names]
+        earlier = np.array([ends.get(name, 0) for name in names], np.int64)
+        sizes = batch["size"].groupby(codes)
+        yield batch.assign(inside=earlier[codes] + sizes.cumsum() - batch["size"])
+        for code, total in sizes.sum().items():
+            ends[names[code]] = ends.get(names[code], 0) + int(total)
+
+
 def document_sizes(docs: DataFrame, spool: Spool) -> DataFrame:
     """(row, doc_id, source, size, start): words of each document and the place of
-    its first word in its source's stream."""
+    its first word in its source's stream. The stream follows the partitions of
+    ``docs``, so only one total for each source and partition is shuffled."""
+    id_type = docs.schema["doc_id"].dataType
+    # Ids travel as text: pandas would turn integers with a null among them into floats.
     sizes = spool.table(docs.select(
-        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
-        .withColumn("row", F.monotonically_increasing_id()), "sizes")
-    buckets = -(-sizes.count() // _DOCS_PER_BUCKET) or 1
-    placed = sizes.withColumn("bucket", F.pmod(F.xxhash64("row"), F.lit(buckets)))
-    before = (placed.groupBy("source", "bucket").agg(F.sum("size").alias("total")).withColumn(
-        "before", F.sum("total").over(Window.partitionBy("source").orderBy("bucket")) - F.col("total"))
-        .select(F.col("source").alias("of"), F.col("bucket").alias("in"), "before"))
-    inside = Window.partitionBy("source", "bucket").orderBy("row").rowsBetween(Window.unboundedPreceding, 0)
+        F.col("doc_id").cast("string"), "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        F.monotonically_increasing_id().alias("row"), F.spark_partition_id().alias("part"))
+        .mapInPandas(_place, "doc_id string, source string, size long, row long, part int, inside long")
+        .withColumn("doc_id", F.col("doc_id").cast(id_type)), "sizes")
+    before = (sizes.groupBy("source", "part").agg(F.sum("size").alias("total")).withColumn(
+        "before", F.sum("total").over(Window.partitionBy("source").orderBy("part")) - F.col("total"))
+        .select(F.col("source").alias("of"), F.col("part").alias("in"), "before"))
     return spool.table(
-        placed.withColumn("inside", F.sum("size").over(inside) - F.col("size"))
-        .join(before, F.col("source").eqNullSafe(F.col("of")) & (F.col("bucket") == F.col("in")))
+        sizes.join(before, F.col("source").eqNullSafe(F.col("of")) & (F.col("part") == F.col("in")))
         .select("row", "doc_id", "source", "size", (F.col("before") + F.col("inside")).alias("start")), "placed")
 
 
