@@ -2,16 +2,17 @@
 
 The simulation is a table job: one row per (segment, trial), every draw a
 hash of (seed, segment, trial, purpose), so results do not depend on how the
-rows are partitioned. The Poisson volume is drawn by inverting an exact
-per-segment CDF, held as one array per segment (its length grows with the
-square root of the monthly rate) and scanned in generated code per trial.
+rows are partitioned. The Poisson volume is drawn by inverting the exact distribution
+function, a block of trials at a time.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from costlane.functions.draws import standard_normal, uniform
 from costlane.operators.frames import attach_row, side_by_side
@@ -25,10 +26,6 @@ SEED = 42
 QUANTILES = (0.05, 0.5, 0.95)
 TRIAL_BLOCK = 1000
 
-# ln(k!) for k = 0..9, below the range where Stirling's series is exact to
-# double precision.
-_SMALL_LOG_FACTORIALS = [math.lgamma(k + 1) for k in range(10)]
-
 
 def dataset_span(fact: DataFrame) -> DataFrame:
     """One row: whole days from first to last purchase, and months of 30.4
@@ -71,35 +68,25 @@ def corridor_margin_baseline(fact: DataFrame, span: DataFrame, keys=("product_ca
         "current_problem_rate", "avg_reverse_cost", "avg_order_value")
 
 
-def _log_factorial(k: Column) -> Column:
-    kd = k.cast("double")
-    stirling = (kd * F.log(kd) - kd + F.lit(0.5) * F.log(F.lit(2 * math.pi) * kd)
-                + F.lit(1 / 12) / kd - F.lit(1 / 360) / F.pow(kd, 3)
-                + F.lit(1 / 1260) / F.pow(kd, 5) - F.lit(1 / 1680) / F.pow(kd, 7))
-    small = F.array(*[F.lit(v) for v in _SMALL_LOG_FACTORIALS])
-    return F.when(k < 10, F.element_at(small, (k + 1).cast("int"))).otherwise(stirling)
-
-
-def poisson_cdf_table(rates: DataFrame, segment: list[str], rate: str = "lam") -> DataFrame:
-    """Per segment, the Poisson CDF as an array over k = k_lo .. k_hi with
-    k in lam +- (10 sqrt(lam) + 10), built in log space and normalised; the
-    mass outside is below double precision. The array length grows with the
-    square root of the rate, not with the data."""
-    lam = F.col(rate)
-    width = F.lit(10.0) * F.sqrt(lam) + F.lit(10.0)
-    lo = F.greatest(F.lit(0), F.floor(lam - width)).cast("bigint")
-    hi = F.ceil(lam + width).cast("bigint")
-    ks = (rates.where(lam > 0)
-          .select(*segment, rate, F.explode(F.sequence(lo, hi)).alias("k")))
-    log_pmf = -lam + F.col("k").cast("double") * F.log(lam) - _log_factorial(F.col("k"))
-    w = Window.partitionBy(*segment)
-    cum = (ks.withColumn("pmf", F.exp(log_pmf))
-           .withColumn("cdf", F.sum("pmf").over(w.orderBy("k").rowsBetween(Window.unboundedPreceding, 0))
-                       / F.sum("pmf").over(w)))
-    return (cum.groupBy(*segment)
-            .agg(F.min("k").alias("k_lo"), F.max("k").alias("k_hi"),
-                 F.sort_array(F.collect_list(F.struct("k", "cdf"))).alias("pts"))
-            .select(*segment, "k_lo", "k_hi", F.transform("pts", lambda p: p["cdf"]).alias("cdf")))
+def poisson_quantiles(rate: float, uniforms: np.ndarray) -> np.ndarray:
+    """The Poisson(``rate``) count at each of ``uniforms``, by one binary search in
+    the distribution function. It is built for counts within 10 sqrt(rate) + 10 of
+    the rate; the mass outside is below double precision."""
+    width = 10 * math.sqrt(rate) + 10
+    low, high = max(0, math.floor(rate - width)), math.ceil(rate + width)
+    # Each count's probability is rate / count times that of the count before.
+    log_mass = np.concatenate(([0.0], np.cumsum(np.log(rate / np.arange(low + 1, high + 1)))))
+    cdf = np.cumsum(np.exp(log_mass - log_mass.max()))
+    return np.minimum(low + np.searchsorted(cdf / cdf[-1], uniforms), high)
+
+
+@F.pandas_udf(T.LongType())
+def _poisson_counts(rates: pd.Series, uniforms: pd.Series) -> pd.Series:
+    counts = np.zeros(len(rates), np.int64)
+    for rate, rows in rates.groupby(rates).indices.items():
+        if rate > 0:
+            counts[rows] = poisson_quantiles(rate, uniforms.to_numpy()[rows])
+    return pd.Series(counts)
 
 
 def margin_trials(baselines: DataFrame, segment: list[str], n: int = N_TRIALS, sd: float = RATE_SD,
@@ -108,21 +95,18 @@ def margin_trials(baselines: DataFrame, segment: list[str], n: int = N_TRIALS, s
     r = Normal(current_problem_rate, sd) clamped to [0, 1],
     net_impact = N r avg_reverse_cost - N loss avg_order_value.
 
-    N inverts the segment's CDF array: the number of CDF entries below the
-    trial's uniform, counted inside generated code; trials never meet CDF
-    rows in a join or a sort."""
+    A block of trials looks up all its counts in one distribution function, so
+    the cost hardly depends on a segment's volume. Without volume, N is 0."""
     base = baselines.select(*segment, F.col("avg_monthly_orders").alias("lam"),
                             F.col("current_problem_rate").alias("p"),
                             F.col("avg_reverse_cost").alias("rc"),
                             F.col("avg_order_value").alias("v"))
-    cdf = poisson_cdf_table(base, segment)
     seg_key = F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in segment])
-    with_cdf = base.join(cdf, segment, "left")
     # Trials are generated in blocks spread over all tasks, so a few segments
     # with many trials do not run in the single task holding the segments.
     n_blocks = max(1, math.ceil(n / TRIAL_BLOCK))
     parts = int(baselines.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    blocks = (with_cdf.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("_blk"))
+    blocks = (base.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("_blk"))
               .repartition(parts))
     first = F.col("_blk") * F.lit(TRIAL_BLOCK)
     last = F.least(first + F.lit(TRIAL_BLOCK), F.lit(n)) - 1
@@ -130,11 +114,7 @@ def margin_trials(baselines: DataFrame, segment: list[str], n: int = N_TRIALS, s
               .withColumn("trial", F.col("trial").cast("bigint"))
               .withColumn("u", uniform(seed, "volume", seg_key, F.col("trial")))
               .withColumn("z", standard_normal(seed, "rate", seg_key, F.col("trial"))))
-    # Entries of the CDF below u: u's position once merged into the sorted
-    # array (built-in array functions, no per-row lambda).
-    below = F.array_position(F.sort_array(F.array_append("cdf", F.col("u"))), F.col("u")) - 1
-    draw = F.least(F.col("k_lo") + below, F.col("k_hi"))
-    count = F.when(F.col("lam") > 0, draw).otherwise(F.lit(0)).cast("double")
+    count = _poisson_counts("lam", "u").cast("double")
     rate = F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("p") + F.lit(sd) * F.col("z")))
     net = count * rate * F.col("rc") - count * F.lit(loss) * F.col("v")
     return trials.select(*segment, "trial", net.alias("net_impact"))

@@ -116,27 +116,25 @@ def feature_gain(model_path: str, spark, spec: FeatureSpec, k: int = 10) -> Data
 def risk_attribution(frame: DataFrame, scorer, baselines=ATTRIBUTION_BASELINES, top: int = 3) -> DataFrame:
     """For each item and input, change = p(item) - p(item with that input set
     to its baseline value); the ``top`` largest |change| per item, ties in the
-    order listed. ``scorer`` maps a frame of model rows to the same rows with
-    a ``probability`` column (for example ``model_scorer(model, spec)``); all
-    variants are scored in one pass."""
-    variants = F.array(F.lit(-1), *[F.lit(i) for i in range(len(baselines))])
-    longf = frame.select("*", F.explode(variants).alias("_v"))
+order listed. ``scorer`` maps a frame of model rows to the same rows with
+    a ``probability`` column (for example ``model_scorer(model, spec)``). Each
+    variant's score becomes a column of its row, so no row is shuffled."""
+    rows, scores = scorer(frame).select(*frame.columns, F.col("probability").alias("_p")), ["_p"]
     for i, (name, ref) in enumerate(baselines):
-        longf = longf.withColumn(f"_orig_{name}", F.col(name).cast("double")).withColumn(
-            name, F.when(F.col("_v") == i, F.lit(ref).cast(frame.schema[name].dataType)).otherwise(F.col(name)))
-    scored = scorer(longf)
-    probs = scored.groupBy(*KEYS).agg(
-        F.max(F.when(F.col("_v") == -1, F.col("probability"))).alias("p"),
-        *[F.max(F.when(F.col("_v") == i, F.col("probability"))).alias(f"p{i}") for i in range(len(baselines))],
-        *[F.first(f"_orig_{name}").alias(f"x{i}") for i, (name, _) in enumerate(baselines)])
-    items = probs.select(*KEYS, F.explode(F.array(*[
-        F.struct(F.lit(i).alias("ord"), F.lit(name).alias("feature"), F.col(f"x{i}").alias("value"),
-                 F.lit(float(ref)).alias("baseline"), (F.col("p") - F.col(f"p{i}")).alias("change"))
-        for i, (name, ref) in enumerate(baselines)])).alias("a")).select(*KEYS, "a.*")
-    w = Window.partitionBy(*KEYS).orderBy(F.abs("change").desc(), F.col("ord").asc())
-    return (items.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
-            .select(*KEYS, "rank", "feature", "value", "baseline", "change",
-                    F.when(F.col("change") > 0, "increased").otherwise("decreased").alias("direction")))
+        changed = rows.withColumn("_kept", F.col(name)).withColumn(
+            name, F.lit(ref).cast(frame.schema[name].dataType))
+        rows = scorer(changed).select(
+            *[F.col("_kept").alias(name) if c == name else F.col(c) for c in frame.columns],
+            *scores, F.col("probability").alias(f"_p{i}"))
+        scores.append(f"_p{i}")
+    changes = F.sort_array(F.array(*[
+        F.struct((-F.abs(F.col("_p") - F.col(f"_p{i}"))).alias("least_first"), F.lit(i).alias("ord"),
+                 F.lit(name).alias("feature"), F.col(name).cast("double").alias("value"),
+                 F.lit(float(ref)).alias("baseline"), (F.col("_p") - F.col(f"_p{i}")).alias("change"))
+        for i, (name, ref) in enumerate(baselines)]))
+    return (rows.select(*KEYS, F.posexplode(F.slice(changes, 1, top)).alias("place", "a"))
+            .select(*KEYS, (F.col("place") + 1).alias("rank"), "a.feature", "a.value", "a.baseline", "a.change",
+                    F.when(F.col("a.change") > 0, "increased").otherwise("decreased").alias("direction")))
 
 
 def model_scorer(model: GBTClassificationModel, spec: FeatureSpec):

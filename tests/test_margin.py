@@ -73,3 +73,11 @@ def test_zero_volume_gives_zero_net(spark):
     base = spark.createDataFrame([("none", 0.0, 0.1, 10.0, 20.0)], SCHEMA)
     nets = {r.net_impact for r in M.margin_trials(base, ["segment"], n=100).collect()}
     assert nets == {0.0}
+
+
+def test_counts_of_large_volumes_follow_the_poisson_distribution():
+    rate = 10_000_000.0
+    counts = M.poisson_quantiles(rate, (np.arange(10_000) + 0.5) / 10_000)
+    assert abs(counts.mean() - rate) < 1 and abs(counts.std() / math.sqrt(rate) - 1) < 0.001
+    # P(N = 0) = 1/e and P(N <= 1) = 2/e at rate 1.
+    assert list(M.poisson_quantiles(1.0, np.array([0.3678, 0.3679, 0.7357, 0.7358]))) == [0, 1, 1, 2]
