@@ -99,8 +99,7 @@ def worst_corridors(corridors: DataFrame, q: float = WORST_QUANTILE) -> DataFram
 
 def worst_corridor_items(fact: DataFrame, worst: DataFrame) -> DataFrame:
     """Fact items in a worst corridor (semi-join: each item at most once)."""
-    keys = worst.select(*CORRIDOR_KEYS).distinct()
-    return fact.join(keys, list(CORRIDOR_KEYS), "left_semi")
+    return fact.join(worst.select(*CORRIDOR_KEYS), list(CORRIDOR_KEYS), "left_semi")
 
 
 def corridor_counts(corridors: DataFrame, worst: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costlane.operators.corridors import corridor_summary
+from costlane.operators.corridors import corridor_summary, worst_corridors
 from costlane.operators.cost import processed_orders
 from costlane.operators.geo import zip_centroids
 from costlane.operators.master import master_table
@@ -85,6 +85,11 @@ class Sources:
         return self.workspace.read_or_build("corridor_summary",
                                             lambda: corridor_summary(self.fact()))
 
+    def worst_corridors(self) -> DataFrame:
+        """The stored corridors at or above the cost cutoff. Spark knows the size
+        of a stored table, so it can match facts to a short one without a shuffle."""
+        return self.workspace.read_or_build("worst_corridors", lambda: worst_corridors(self.corridors()))
+
 
 def all_raw_tables() -> tuple[str, ...]:
     return RAW_TABLES

@@ -88,7 +88,7 @@ def worst_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
 def worst_corridor_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact items that fall in a worst corridor."""
     src = Sources(spark, data_dir)
-    items = C.worst_corridor_items(src.fact(), C.worst_corridors(src.corridors()))
+    items = C.worst_corridor_items(src.fact(), src.worst_corridors())
     return items.select("order_id", "order_item_id", "product_category_name", "customer_state",
                         "price", "freight_value", "is_problem_order")
 

@@ -22,8 +22,8 @@ def dataset_span(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _worst_items(src: Sources, corridors: DataFrame | None = None) -> DataFrame:
-    corridors = corridors if corridors is not None else src.corridors()
-    return C.worst_corridor_items(src.fact(), C.worst_corridors(corridors))
+    worst = src.worst_corridors() if corridors is None else C.worst_corridors(corridors)
+    return C.worst_corridor_items(src.fact(), worst)
 
 
 def margin_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,6 +129,8 @@ def train_bundle(src: Sources, trees: int = R.TREES) -> ModelBundle:
     model.save(f"{path}/model")
     order.write.parquet(f"{path}/feature_order")
     vocab.write.parquet(f"{path}/vocabulary")
+    FE.class_counts(split.where(F.col("split") == "train"), "train").unionByName(
+        FE.class_counts(balanced, "train_balanced", "label")).write.parquet(f"{path}/class_balance")
     spark.createDataFrame([metrics], METRICS_SCHEMA).write.parquet(f"{path}/metrics")
     ws.mark_published(MODEL_NAME, run, "bundle")
     for df in (frame, split, balanced):
@@ -167,6 +169,8 @@ def train_delivery_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     print(f"model stored at {b.path}; test ROC-AUC {m['roc_auc']}")
     print(f"model rows {m['n_model_rows']}: train {m['n_train']}, test {m['n_test']} "
           f"({m['n_test_positive']} positive); balanced training rows {m['n_train_balanced']}")
+    for row in spark.read.parquet(f"{b.path}/class_balance").orderBy("stage", "label").collect():
+        print(f"{row.stage:>14}  class {row.label}  rows {row.n}  share {row.share}")
     scored = _test_scores(src, b)
     for row in R.classification_report(scored).collect():
         print(f"{row['class']:>12}  precision {row.precision}  recall {row.recall}  "

@@ -16,6 +16,9 @@ def test_train_store_reload_and_score(spark, data_dirs, scratch_dir):
     assert m["n_train"] + m["n_test"] == m["n_model_rows"]
     assert m["roc_auc"] is not None and m["roc_auc"] > 0.5
     assert len(bundle.spec.names) == m["n_features"]
+    balance = {(r.stage, r.label): r.n for r in spark.read.parquet(f"{bundle.path}/class_balance").collect()}
+    assert balance["train", 0] + balance["train", 1] == m["n_train"] and balance["train", 1] < balance["train", 0]
+    assert balance["train_balanced", 0] == balance["train_balanced", 1] == balance["train", 0]
     loaded = risk.load_bundle(src)
     frame = risk._frame(src)
     from costlane.operators import risk as R
