@@ -4,28 +4,32 @@ Each synthetic row takes a random minority training row (the parent), one of
 its k nearest other minority rows by Euclidean distance (the neighbour) and a
 uniform gap in [0, 1): features = parent + gap * (neighbour - parent).
 
-Exact k-nearest neighbours without comparing all pairs: rows are projected on
-a seeded random direction (|projection difference| never exceeds the
-distance), ranked by projection and cut into blocks of ``block_rows``. A row
-is compared with the rows of its own and adjacent blocks; its k-th distance r
-is final when no row outside those blocks can be closer than r, i.e. when the
-projection gap to the nearest outside block is at least r. Rows that fail the
-test (few) are compared again against a doubled span of blocks, and so on.
-Every group a task holds is a few blocks, never a class.
+Exact k-nearest neighbours without comparing all pairs: a tree of median cuts,
+fitted on a bounded sample, divides the rows into cells of a few thousand rows.
+A row is first compared with its own cell. The distance r of its k-th neighbour
+there bounds the search: the row then visits only those other cells whose
+bounding box lies within r. Rows move, not their candidates, so a task holds one
+cell of candidates however far an isolated row has to look.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from costlane.functions.draws import uniform
 from costlane.operators.ranking import global_row_number
+from costlane.sources.store import shared_root
 
 K_NEIGHBOURS = 5
 SEED = 42
-BLOCK_ROWS = 1024
+CELL_ROWS = 2048
+# Rows that the cuts are fitted on, and the fewest of them on each side of a cut.
+SAMPLE_ROWS = 1 << 16
+LEAST_SIDE = 16
 
 SMOTE_SCHEMA = T.StructType([
     T.StructField("row_id", T.StringType()), T.StructField("is_synthetic", T.BooleanType()),
@@ -34,103 +38,145 @@ SMOTE_SCHEMA = T.StructType([
     T.StructField("features", T.ArrayType(T.DoubleType())),
 ])
 
-_KNN_OUT = "row_id string, nbr_rank int, neighbour_id string, dist double, certain boolean"
-
-
-def _direction(dim: int, seed: int) -> list[float]:
-    rng = np.random.default_rng(seed)
-    w = rng.normal(size=dim)
-    return list(w / np.linalg.norm(w))
-
-
-def _knn_group(k: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        q = pdf[pdf["role"] == "q"]
-        c = pdf[pdf["role"] == "c"]
-        if q.empty:
-            return pd.DataFrame({"row_id": [], "nbr_rank": [], "neighbour_id": [], "dist": [], "certain": []})
-        qx = np.vstack(q["features"].to_numpy())
-        cx = np.vstack(c["features"].to_numpy())
-        q_ids = q["row_id"].to_numpy()
-        c_ids = c["row_id"].to_numpy()
-        kk = min(k, max(len(c_ids) - 1, 0))
-        rows = []
-        lo_gap = (q["p"] - q["lo_edge"]).to_numpy()
-        hi_gap = (q["hi_edge"] - q["p"]).to_numpy()
-        open_lo = q["lo_open"].to_numpy()
-        open_hi = q["hi_open"].to_numpy()
-        id_rank = np.argsort(np.argsort(c_ids, kind="stable"), kind="stable")
-        step = 16
-        for start in range(0, len(q_ids), step):
-            block = qx[start:start + step]
-            dist = np.sqrt(((block[:, None, :] - cx[None, :, :]) ** 2).sum(-1))
-            for off in range(block.shape[0]):
-                i = start + off
-                di = np.where(c_ids == q_ids[i], np.inf, dist[off])
-                chosen = np.lexsort((id_rank, di))[:kk]
-                exact = di[chosen]
-                r = float(exact.max()) if len(exact) else 0.0
-                certain = bool((not open_lo[i] or r <= lo_gap[i]) and (not open_hi[i] or r <= hi_gap[i]))
-                for rank, (j, dj) in enumerate(zip(chosen, exact), start=1):
-                    rows.append((q_ids[i], rank, c_ids[j], float(dj), certain))
-                if kk == 0:
-                    rows.append((q_ids[i], 0, None, 0.0, certain))
-        return pd.DataFrame(rows, columns=["row_id", "nbr_rank", "neighbour_id", "dist", "certain"])
+_FOUND = "row_id string, neighbour_id string, dist double"
+
+
+def _cuts(sample: np.ndarray, leaf_rows: float) -> list[tuple[int, float, int, int]]:
+    """A tree of (dimension, threshold, low child, high child), root first. Children
+    below 0 are cells: -1 is cell 0. Each cut halves the dimension that varies most."""
+    tree: list[tuple[int, float, int, int]] = []
+    cells = 0
+
+    def grow(rows: np.ndarray) -> int:
+        nonlocal cells
+        if len(rows) > leaf_rows:
+            for dim in np.argsort(-rows.std(axis=0), kind="stable"):
+                values = np.sort(rows[:, dim])
+                middle = values[len(values) // 2]
+                for threshold in (middle, values[np.searchsorted(values, middle) - 1]):
+                    low = rows[:, dim] <= threshold
+                    if min(low.sum(), (~low).sum()) >= LEAST_SIDE:
+                        at = len(tree)
+                        tree.append((int(dim), float(threshold), 0, 0))
+                        tree[at] = (int(dim), float(threshold), grow(rows[low]), grow(rows[~low]))
+                        return at
+        cells += 1
+        return -cells
+
+    grow(sample)
+    return tree
+
+
+def _cell_of(tree: list[tuple[int, float, int, int]], rows: np.ndarray) -> np.ndarray:
+    """The cell of each row."""
+    if not tree:
+        return np.zeros(len(rows), np.int64)
+    dims, thresholds, low, high = (np.array(column) for column in zip(*tree))
+    node = np.zeros(len(rows), np.int64)
+    while (inside := np.flatnonzero(node >= 0)).size:
+        here = node[inside]
+        node[inside] = np.where(rows[inside, dims[here]] <= thresholds[here], low[here], high[here])
+    return -node - 1
+
+
+def _search(k: int):
+    """The k nearest candidates of each query of a cell, no farther than its reach."""
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        queries, others = group[group["reach"].notna()], group[group["reach"].isna()].sort_values("row_id")
+        rows: list[tuple[str, str, float]] = []
+        if len(queries) and len(others):
+            points, ids = np.vstack(others["features"].to_numpy()), others["row_id"].to_numpy()
+            norms = (points ** 2).sum(axis=1)
+            for row_id, features, reach in zip(queries["row_id"], queries["features"], queries["reach"]):
+                own = ids != row_id
+                # Quick distances choose whom to measure exactly; their rounding error is allowed for.
+                size = float(features @ features)
+                quick = np.where(own, norms + size - 2 * (points @ features), np.inf)
+                if len(quick) > k:
+                    near = np.partition(quick, k - 1)[k - 1] + 1e-12 * (size + norms.max())
+                    own &= quick <= near
+                near_by = np.flatnonzero(own)
+                dist = np.sqrt(((points[near_by] - features) ** 2).sum(axis=1))
+                for j in np.argsort(dist, kind="stable")[:k]:
+                    if dist[j] <= reach:
+                        rows.append((row_id, ids[near_by[j]], float(dist[j])))
+        return pd.DataFrame(rows, columns=["row_id", "neighbour_id", "dist"])
     return run
 
 
+def _visit(visits: DataFrame, cells: DataFrame, k: int, cell_rows: int) -> DataFrame:
+    """Compare each visiting row (cell, part, row_id, features, reach) with the rows of
+    the cell. A cell with many visitors is searched by several tasks."""
+    crowd = visits.groupBy("cell", "part").agg(F.ceil(F.count(F.lit(1)) / F.lit(4 * cell_rows)).alias("turns"))
+    queries = visits.join(crowd, ["cell", "part"]).select(
+        "cell", "part", F.pmod(F.xxhash64("row_id"), "turns").alias("turn"), "row_id", "features", "reach")
+    others = cells.join(crowd, ["cell", "part"]).select(
+        "cell", "part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("turns") - 1)).alias("turn"), "row_id", "features",
+        F.lit(None).cast("double").alias("reach"))
+    return queries.unionByName(others).groupBy("cell", "part", "turn").applyInPandas(_search(k), _FOUND)
+
+
 def nearest_neighbours(points: DataFrame, k: int = K_NEIGHBOURS, seed: int = SEED,
-                       block_rows: int = BLOCK_ROWS) -> DataFrame:
+                       cell_rows: int = CELL_ROWS) -> DataFrame:
     """(row_id, nbr_rank, neighbour_id, dist): each row's k nearest other rows
     (all others when there are k or fewer), ties by row id; exact."""
-    first = points.select(F.size("features").alias("d")).first()
-    if first is None:
-        return points.sparkSession.createDataFrame([], "row_id string, nbr_rank int, neighbour_id string, dist double")
-    w = F.array(*[F.lit(x) for x in _direction(int(first.d), seed)])
-    proj = F.aggregate(F.zip_with("features", w, lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
-    ranked = global_row_number(points.select("row_id", "features", proj.alias("p")),
-                               [F.col("p").asc(), F.col("row_id").asc()], "_r")
-    blocks = ranked.withColumn("block", ((F.col("_r") - 1) / F.lit(block_rows)).cast("long")).drop("_r")
-    blocks = blocks.persist()
-    bounds = blocks.groupBy("block").agg(F.min("p").alias("bmin"), F.max("p").alias("bmax"))
-    n_blocks = bounds.count()
-
-    pending = blocks.select("row_id", "block", "p")
-    done = None
-    span = 1
-    while True:
-        # Edges of the span around each query's block.
-        qb = pending.select("block").distinct()
-        edges = (qb.join(bounds.select(F.col("block").alias("lb"), F.col("bmin").alias("lo_edge")),
-                         F.col("lb") == F.col("block") - span, "left")
-                 .join(bounds.select(F.col("block").alias("hb"), F.col("bmax").alias("hi_edge")),
-                       F.col("hb") == F.col("block") + span, "left")
-                 .select("block", "lo_edge", "hi_edge",
-                         (F.col("block") - span > 0).alias("lo_open"),
-                         (F.col("block") + span < F.lit(n_blocks - 1)).alias("hi_open")))
-        queries = (pending.join(blocks.select("row_id", "features"), "row_id")
-                   .join(edges, "block")
-                   .select(F.col("block").alias("g"), F.lit("q").alias("role"), "row_id", "features", "p",
-                           "lo_edge", "hi_edge", "lo_open", "hi_open"))
-        targets = blocks.select("row_id", "features", "p",
-                                F.explode(F.sequence(F.col("block") - span, F.col("block") + span)).alias("g"))
-        cands = (targets.join(qb.withColumnRenamed("block", "g"), "g")
-                 .select("g", F.lit("c").alias("role"), "row_id", "features", "p",
-                         F.lit(None).cast("double").alias("lo_edge"), F.lit(None).cast("double").alias("hi_edge"),
-                         F.lit(None).cast("boolean").alias("lo_open"), F.lit(None).cast("boolean").alias("hi_open")))
-        found = queries.unionByName(cands).groupBy("g").applyInPandas(_knn_group(k), _KNN_OUT).persist()
-        settled = found.where(F.col("certain") | F.lit(span >= n_blocks))
-        done = settled if done is None else done.unionByName(settled)
-        open_ids = found.where(~F.col("certain") & F.lit(span < n_blocks)).select("row_id").distinct()
-        if span >= n_blocks or open_ids.limit(1).count() == 0:
-            break
-        pending = blocks.join(open_ids, "row_id").select("row_id", "block", "p")
-        span *= 2
-    return done.where(F.col("nbr_rank") > 0).select("row_id", "nbr_rank", "neighbour_id", "dist")
+    spark = points.sparkSession
+    shared_root(spark)  # a reliable checkpoint folder must exist
+    points = points.select("row_id", "features")
+    n = points.count()
+    if n < 2:
+        return spark.createDataFrame([], "row_id string, nbr_rank int, neighbour_id string, dist double")
+    sample = points.orderBy(F.xxhash64(F.lit(seed), "row_id"), "row_id").limit(SAMPLE_ROWS).select("features").collect()
+    sample = np.array([row.features for row in sample])
+    tree = _cuts(sample, cell_rows * len(sample) / n)
+    dims = sorted({cut[0] for cut in tree})
+
+    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                yield batch.assign(cell=_cell_of(tree, np.vstack(batch["features"].to_numpy())))
+
+    placed = points.mapInPandas(assign, "row_id string, features array<double>, cell long").checkpoint()
+    # A row for each cell: at most SAMPLE_ROWS / LEAST_SIDE.
+    boxes = placed.groupBy("cell").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(cell_rows)).alias("parts"),
+        F.array(*[F.min(F.col("features")[d]) for d in dims]).cast("array<double>").alias("low"),
+        F.array(*[F.max(F.col("features")[d]) for d in dims]).cast("array<double>").alias("high")).collect()
+    names = np.array([box.cell for box in boxes])
+    parts = np.array([box.parts for box in boxes])
+    low, high = (np.array([box[side] for box in boxes], float).reshape(len(boxes), len(dims)) for side in ("low", "high"))
+    # Cells that the cuts could not divide, such as many equal rows, are split by hash.
+    sizes = F.broadcast(spark.createDataFrame([(int(c), int(p)) for c, p in zip(names, parts)], "cell long, parts long"))
+    cells = placed.join(sizes, "cell").select(
+        "cell", F.pmod(F.xxhash64("row_id"), "parts").alias("part"), "row_id", "features")
+    first = _visit(cells.withColumn("reach", F.lit(float("inf"))), cells, k, cell_rows).checkpoint()
+    reach = first.groupBy("row_id").agg(F.when(F.count(F.lit(1)) >= k, F.max("dist")).alias("reach"))
+    bounded = cells.join(reach, "row_id", "left").withColumn("reach", F.coalesce("reach", F.lit(float("inf"))))
+
+    def travel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                at = row.features[dims]
+                gap = np.maximum(np.maximum(low - at, at - high), 0)
+                near = np.flatnonzero(np.sqrt((gap ** 2).sum(axis=1)) <= row.reach * (1 + 1e-9))
+                to = np.repeat(names[near], parts[near])
+                part = np.concatenate([*map(np.arange, parts[near]), np.zeros(0, np.int64)]).astype(np.int64)
+                other = (to != row.cell) | (part != row.part)
+                if other.any():
+                    yield pd.DataFrame({"cell": to[other], "part": part[other], "row_id": row.row_id,
+                                        "features": [row.features] * int(other.sum()), "reach": row.reach})
+
+    visits = bounded.mapInPandas(
+        travel, "cell long, part long, row_id string, features array<double>, reach double").checkpoint()
+    found = first.unionByName(_visit(visits, cells, k, cell_rows))
+    nearest = F.slice(F.array_sort(F.collect_list(F.struct("dist", "neighbour_id"))), 1, k)
+    return (found.groupBy("row_id").agg(nearest.alias("nearest"))
+            .select("row_id", F.posexplode("nearest").alias("place", "near"))
+            .select("row_id", (F.col("place") + 1).alias("nbr_rank"), "near.neighbour_id", "near.dist"))
 
 
 def smote(train: DataFrame, k: int = K_NEIGHBOURS, seed: int = SEED,
-          block_rows: int = BLOCK_ROWS) -> DataFrame:
+          cell_rows: int = CELL_ROWS) -> DataFrame:
     """Training rows unchanged plus (majority - minority) synthetic minority
     rows. ``train`` has row_id, label and features (array<double>)."""
     counts = {r.label: r.n for r in train.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -146,7 +192,7 @@ def smote(train: DataFrame, k: int = K_NEIGHBOURS, seed: int = SEED,
         return originals
     k_eff = min(k, n_min - 1)
     minority = train.where(F.col("label") == min_label).select("row_id", "features")
-    knn = nearest_neighbours(minority, k, seed, block_rows)
+    knn = nearest_neighbours(minority, k, seed, cell_rows)
     indexed = global_row_number(minority.withColumn("_h", F.xxhash64(F.lit(seed), F.lit("parent"), "row_id")),
                                 [F.col("_h").asc(), F.col("row_id").asc()], "_i")
     spark = train.sparkSession

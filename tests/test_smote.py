@@ -1,4 +1,4 @@
-"""Exact nearest neighbours across blocks, and SMOTE rows between their parents."""
+"""Exact nearest neighbours across cells, and SMOTE rows between their parents."""
 
 import numpy as np
 
@@ -15,19 +15,20 @@ def brute_knn(ids, x, k):
     return out
 
 
-def test_knn_is_exact_across_blocks(spark):
+def test_knn_is_exact_across_cells(spark):
     rng = np.random.default_rng(3)
-    x = np.vstack([rng.normal(0, 1, (150, 4)), rng.normal(5, 0.1, (60, 4)), np.zeros((15, 4))])
+    x = np.vstack([rng.normal(0, 1, (150, 4)), rng.normal(5, 0.1, (60, 4)), np.zeros((40, 4)), [[1e6, 0, 0, 0]]])
     ids = [f"r{i:04d}" for i in range(len(x))]
     df = spark.createDataFrame([(i, [float(v) for v in row]) for i, row in zip(ids, x)],
                                "row_id string, features array<double>")
     got = {}
-    for r in nearest_neighbours(df, k=5, block_rows=16).collect():
+    for r in nearest_neighbours(df, k=5, cell_rows=16).collect():
         got.setdefault(r.row_id, []).append((r.nbr_rank, r.neighbour_id, r.dist))
     want = brute_knn(ids, x, 5)
     for rid, nbrs in want.items():
         mine = sorted(got[rid])
         assert len(mine) == 5
+        assert [i for _, i, _ in mine] == [i for i, _ in nbrs]
         assert np.allclose([d for _, _, d in mine], [d for _, d in nbrs], rtol=1e-12, atol=1e-12)
 
 
@@ -36,7 +37,7 @@ def test_smote_rows_lie_between_parents(spark):
     rows = [(f"n{i}", 0, [float(v) for v in rng.normal(0, 1, 3)]) for i in range(80)]
     rows += [(f"p{i}", 1, [float(v) for v in rng.normal(2, 1, 3)]) for i in range(12)]
     train = spark.createDataFrame(rows, "row_id string, label int, features array<double>")
-    out = smote(train, block_rows=4)
+    out = smote(train, cell_rows=4)
     assert out.where("label = 1").count() == 80 and out.where("label = 0").count() == 80
     feats = {r[0]: np.array(r[2]) for r in rows}
     for r in out.where("is_synthetic").collect():
