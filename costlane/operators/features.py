@@ -90,21 +90,20 @@ class FeatureSpec:
         return F.array(*parts)
 
 
-def encoded_long(frame: DataFrame, order: DataFrame) -> DataFrame:
+def encoded_long(frame: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Long form: five numeric rows per item plus one row (value 1.0) per
-    indicator that is on; dropped and unseen levels add nothing."""
-    numeric = frame.select(*KEYS, F.explode(F.array(*[
-        F.struct(F.lit(i).alias("feature_index"), F.lit(n).alias("feature"),
-                 F.col(n).cast("double").alias("value")) for i, n in enumerate(NUMERIC)])).alias("x")
-    ).select(*KEYS, "x.*")
-    cats = frame.select(*KEYS, F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in CATEGORICAL])).alias("x")
-    ).select(*KEYS, "x.*")
-    ind = order.where(F.col("kind") == "indicator").select(
-        F.col("position").alias("feature_index"), "feature", "column_name", "value")
-    on = cats.join(ind, ["column_name", "value"]).select(
-        *KEYS, "feature_index", "feature", F.lit(1.0).alias("value"))
-    return numeric.unionByName(on)
+    indicator that is on; dropped and unseen levels add nothing. Levels are looked
+    up in the stored vocabulary, so no item is shuffled."""
+    places: dict[str, list[Column]] = {}
+    for index, (column, value) in enumerate(spec.indicators, start=len(NUMERIC)):
+        places.setdefault(column, []).extend([F.lit(value), F.lit(index)])
+    cells = [F.struct(F.lit(i).alias("feature_index"), F.col(n).cast("double").alias("value"))
+             for i, n in enumerate(NUMERIC)]
+    cells += [F.struct(F.try_element_at(F.create_map(*levels), F.col(column)).alias("feature_index"),
+                       F.lit(1.0).alias("value")) for column, levels in places.items()]
+    names = F.array(*map(F.lit, spec.names))
+    return (frame.select(*KEYS, F.explode(F.array(*cells)).alias("x")).where("x.feature_index is not null")
+            .select(*KEYS, "x.feature_index", F.get(names, F.col("x.feature_index")).alias("feature"), "x.value"))
 
 
 def test_quota(c0: int, c1: int, share: float = TEST_SHARE) -> tuple[int, int]:

@@ -39,9 +39,8 @@ def model_feature_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model row as numbered features in long form (zeros omitted)."""
     frame = _frame(Sources(spark, data_dir))
-    order = FE.feature_order(FE.category_vocabulary(frame))
-    return FE.encoded_long(frame, order).select("order_id", "order_item_id", "feature_index",
-                                                "feature", "value")
+    spec, _, _ = _spec(frame)
+    return FE.encoded_long(frame, spec)
 
 
 def _split(src: Sources) -> DataFrame:

@@ -186,6 +186,43 @@ def test_vocabulary_and_unseen_levels(spark):
     assert arrays == [[0.0, 0.0], [0.0, 1.0], [0.0, 0.0]]
 
 
+def test_model_frame_fills_and_drops(spark):
+    rows = [("a", 1, 5.0, 1, None, None, "SP", "RJ"), ("b", 1, None, 1, "boleto", "toys", "SP", "RJ"),
+            ("c", 1, 5.0, None, "boleto", "toys", "SP", "RJ"), ("d", 1, 5.0, 1, "boleto", "toys", None, "RJ")]
+    fact = spark.createDataFrame(rows, "order_id string, order_item_id int, distance_km double, payment_installments int, "
+                                       "payment_type string, product_category_name string, customer_state string, "
+                                       "seller_state string").select(
+        "*", F.lit(9.0).alias("price"), F.lit(0.0).alias("freight_value"), F.lit(0).alias("is_problem_order"),
+        F.lit("2018-03-31 23:59:59").cast("timestamp_ntz").alias("purchase_ts"))
+    got = FE.model_frame(fact).collect()
+    assert [(r.order_id, r.payment_type, r.product_category_name, r.order_month) for r in got] == [
+        ("a", "unknown", "unknown", 3)]
+
+
+def test_encoded_rows_by_hand(spark):
+    cols = ("order_id string, order_item_id int, distance_km double, price double, freight_value double, "
+            "payment_installments int, order_month int, payment_type string, product_category_name string, "
+            "customer_state string, seller_state string")
+    known = spark.createDataFrame([("k", i, 1.0, 1.0, 1.0, 1, 1, p, "toys", s, "RJ")
+                                   for i, (p, s) in enumerate([("a", "SP"), ("b", "AC"), ("c", "SP")])], cols)
+    vocab = FE.category_vocabulary(known)
+    spec = FE.FeatureSpec.from_frames(FE.feature_order(vocab), vocab)
+    new = spark.createDataFrame([("x", 1, 7.0, 2.0, 0.0, 3, 12, "c", "toys", "SP", "ZZ"),
+                                 ("y", 1, 7.0, 2.0, 0.0, 3, 12, "a", "new", "AC", "RJ")], cols)
+    encoded = FE.encoded_long(new, spec)
+    rows = {(r.order_id, r.feature_index, r.feature, r.value) for r in encoded.collect()}
+    numbers = list(zip(range(5), FE.NUMERIC, (7.0, 2.0, 0.0, 3.0, 12.0)))
+    assert rows == ({(i, *cell) for i in "xy" for cell in numbers}
+                    | {("x", 6, "payment_type_c", 1.0), ("x", 7, "customer_state_SP", 1.0)})
+    assert "Exchange" not in encoded._jdf.queryExecution().executedPlan().toString()
+
+
+def test_class_counts_list_missing_labels(spark):
+    df = spark.createDataFrame([(1,), (1,)], "is_problem_order int")
+    got = {(r.stage, r.label): (r.n, r.share) for r in FE.class_counts(df, "test").collect()}
+    assert got == {("test", 0): (0, 0.0), ("test", 1): (2, 1.0)}
+
+
 def test_split_quotas_and_smote_count(spark):
     assert FE.test_quota(90, 10) == (18, 2)
     rows = [(ID + str(i % 10), i, float(i), float(i % 7), 1.0, 1, 1, "x", "t", "S", "R", 1 if i < 10 else 0)
