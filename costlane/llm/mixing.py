@@ -3,8 +3,9 @@
 The words of each source form one long stream that is cut into blocks of a fixed
 length. Each output shard draws how many of its slots each source fills; a slot's
 running number within its source is mapped to a block by a pseudorandom
-permutation, so a source is used up evenly before any of it repeats. Slots and
-blocks then meet in a join on the block number, and no source, however large,
+permutation of long runs of neighbouring blocks, so a source is used up before any
+of it repeats, and where only a part of it is taken, most documents stay whole. Slots
+and blocks then meet in a join on the block number, and no source, however large,
 gathers in one task.
 """
 
@@ -22,6 +23,8 @@ from costlane.llm.words import WORD, mix
 WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
 BLOCK_WORDS = 32
+# Blocks that stay together, as many as fill a long training sequence: 8,192 words.
+RUN_BLOCKS = 256
 SLOTS_PER_SHARD = 1 << 16
 # numpy draws hypergeometric counts only from fewer than a billion items.
 _LARGEST_DRAW = 900_000_000
@@ -66,6 +69,19 @@ def permuted(places: np.ndarray, size: np.ndarray, seed: int) -> np.ndarray:
     return values.astype(np.int64)
 
 
+def run_order(places: np.ndarray, blocks: np.ndarray, seed: int) -> np.ndarray:
+    """The block at each of ``places`` of a source of ``blocks`` blocks. Runs of
+    RUN_BLOCKS blocks follow each other in pseudorandom order, with the blocks of each
+    in their own; what is left at the end of the source is a shorter run among them."""
+    runs, short = np.divmod(blocks, RUN_BLOCKS)
+    begin = (mix(blocks.astype(np.uint64) + np.uint64(seed << 40)) % (runs + 1).astype(np.uint64)).astype(np.int64) * RUN_BLOCKS
+    found = runs * RUN_BLOCKS + places - begin
+    full = (places < begin) | (places >= begin + short)
+    run, inside = np.divmod((places - np.where(places < begin, 0, short))[full], RUN_BLOCKS)
+    found[full] = permuted(run, runs[full], seed) * RUN_BLOCKS + inside
+    return found
+
+
 def shard_draws(totals: np.ndarray, shard: int, shards: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """How many slots of ``shard`` each source fills, and how many of its slots lie
     in earlier shards. The counts are multinomial, given that over all shards each
@@ -146,7 +162,7 @@ def mix_plan(sizes: DataFrame, spool: Spool, weights: Sequence[float] = WEIGHTS,
             turn, place = np.divmod(place, blocks[number])
             yield pd.DataFrame({
                 "shard": shard, "slot": permuted(np.arange(len(number)), np.full(len(number), len(number)), seed),
-                "number": number, "turn": turn, "block": permuted(place, blocks[number], seed + 1)})
+                "number": number, "turn": turn, "block": run_order(place, blocks[number], seed + 1)})
 
     # Spark can't guess how many rows come of a shard, so it gets to see the table.
     slots = spool.table(spark.range(shards).mapInPandas(

@@ -12,7 +12,7 @@ import pytest
 from costlane.llm.decontaminate import HammingIndex, benchmark_passages, without_benchmark
 from costlane.llm.language import learn_languages, tell_languages
 from costlane.llm.main_text import extract_main_text, main_text
-from costlane.llm.mixing import mix_amounts, mixed_documents, permuted, shard_draws, source_targets
+from costlane.llm.mixing import mix_amounts, mixed_documents, permuted, run_order, shard_draws, source_targets
 from costlane.llm.ngram_join import one_per_group, similar_groups
 from costlane.llm.quality import clean_lines, kept_documents
 from costlane.llm.sharding import shard_documents
@@ -214,6 +214,17 @@ def test_mix_meets_its_targets(spark, texts):
     assert mix_amounts(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_documents_of_a_source_taken_in_part_stay_whole(spark):
+    texts = [" ".join(f"w{doc}_{i}" for i in range(600)) for doc in range(240)]
+    docs = spark.createDataFrame([(i, text, "abc"[i % 3]) for i, text in enumerate(texts)], "doc_id long, text string, source string")
+    taken = [row for row in mixed_documents(docs).collect() if row.source == "a"]
+    assert sum(len(row.text.split()) for row in taken) == pytest.approx(24_000, abs=40)
+    assert sum(row.text == texts[row.doc_id] for row in taken) >= 32
+    for blocks in (1, 255, 256, 257, 5000):
+        order = run_order(np.arange(blocks), np.full(blocks, blocks), 3)
+        assert sorted(order) == list(range(blocks)) and (np.diff(order) != 1).sum() <= blocks // 256
+
+
 def test_draws_and_permutations():
     totals = np.array([100, 7, 0, 900])
     counts = [shard_draws(totals, shard, 5, 1) for shard in range(5)]
