@@ -3,7 +3,8 @@
 Each line of a text is judged on its own: by its punctuation, as navigation, and
 as boilerplate. Lines that fail are removed, and a document that loses too much
 of its text is rejected. Rules of the document as a whole come first: too few
-words, or too many words in repeated three-word windows.
+words, or too many words in repeated three-word windows. In scripts that put no
+spaces between words, characters are counted for the first.
 """
 
 from __future__ import annotations
@@ -16,13 +17,32 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 _SPACES = " \t\n\x0b\x0c\r"
 _SYMBOLS = r"[#*$%&|<>]"
-# A mark that ends a sentence or announces the next line, also before closing quotes or brackets.
-_SENTENCE_END = r"""[.!?:;…。！？]["'”’»)\]]*(\s|$)"""
+# A mark that ends a sentence or announces the next line, also before closing quotes or
+# brackets. Marks of scripts that write no space after them count anywhere.
+_SENTENCE_END = r"""[.!?:;…؟؛۔।॥։።፧៖។៕၊။།༎෴]["'”’»)\]]*(\s|$)|[。！？．：；｡]"""
+# A line that ends so goes on in the next one.
+_GOES_ON = r"[,،、，\-‐–—]\s*$"
+_LOWER_START = r"""^\s*["'“‘«(\[]?\p{Ll}"""
+# Thai and Lao have no marks at the end of sentences. They, Burmese, Khmer, Japanese and
+# Chinese have no spaces between words.
+_NO_END_MARKS = r"[\u0E00-\u0EFF]"
+_NO_SPACES = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF]"
 _SEPARATORS = r"[|»•·›]"
 _NOTICES = (
     "all rights reserved", "copyright ©", "licensed under", "licenced under", "released under the", "cookie policy",
     "accept cookies", "privacy policy", "terms of use", "terms of service", "enable javascript", "lorem ipsum",
     "subscribe to our newsletter")
+# The notices with what belongs to them: the owner, the name of the licence, what is asked of the reader.
+_WHOLE_NOTICE = "|".join((
+    r"((copyright|©|\(c\)).{0,60})?all rights reserved", r"copyright ©.{0,40}",
+    r"((this|the) [\p{L} ]{1,30} (is|are) )?(licen[sc]ed|released) under [^.!?;,]{0,40}"
+    r"(licen[sc]e|\bcc|gpl|creative commons|public domain)([ ,]*[a-z-]*[ ,]*[0-9][0-9.]*)?",
+    r"(\b(by (using|continuing|clicking|signing)|read|see|view|accept) [^.!?]{0,60})?"
+    r"(cookie policy|privacy policy|terms of use|terms of service)",
+    r"((please|you (must|need to)) )?enable javascript( (to|in) [^.!?]{0,40})?", *_NOTICES))
+# A line of fewer characters may be a heading or an entry of a menu.
+SHORT_LINE = 50
+CHARS_PER_WORD = 4
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MAX_LOST_PERCENT = 50
@@ -81,15 +101,28 @@ def _covered(starts: Column) -> Column:
     return F.aggregate(reach, F.lit(0), lambda total, part: total + part)
 
 
-def _line_fails(line: Column) -> Column:
-    """True for a line without a full sentence or crowded with marks, for a list of
-    links, and for a legal or site notice."""
+def _is_notice(line: Column) -> Column:
+    """True if legal or site notices make up most of a line."""
+    return _let(F.lower(line), lambda small: reduce(or_, [small.contains(notice) for notice in _NOTICES]) & (
+        2 * F.char_length(F.regexp_replace(small, _WHOLE_NOTICE, "")) < F.char_length(small)))
+
+
+def _is_loose(line: Column, before: Column, after: Column) -> Column:
+    """True for a short line without the end of a sentence that isn't part of a text
+    broken into lines, given the lines around it."""
+    goes_on = line.rlike(_GOES_ON) | (after.rlike(_LOWER_START) & (F.regexp_count(line, F.lit(" ")) >= 2))
+    ends_text = line.rlike(_NO_END_MARKS) & (F.char_length(before) >= SHORT_LINE)
+    return (F.char_length(line) < SHORT_LINE) & ~line.rlike(_SENTENCE_END) & ~goes_on & ~ends_text
+
+
+def _line_fails(line: Column, before: Column, after: Column) -> Column:
+    """True for a loose short line, a line crowded with marks, a list of links, and a
+    legal or site notice."""
     length = F.char_length(line)
-    marks = length - F.char_length(F.regexp_replace(line, r"[^\p{L}\p{N}\s]+", ""))
+    marks = length - F.char_length(F.regexp_replace(line, r"[^\p{L}\p{M}\p{N}\p{Cf}\s]+", ""))
     separators = F.regexp_count(line, F.lit(_SEPARATORS))
-    notice = _let(F.lower(line), lambda small: reduce(or_, [small.contains(notice) for notice in _NOTICES]))
-    return (~line.rlike(_SENTENCE_END) | (100 * marks > 15 * length)
-            | ((separators >= 2) & (4 * separators > F.regexp_count(line, F.lit(" ")))) | notice)
+    return (_is_loose(line, before, after) | (100 * marks > 15 * length)
+            | ((separators >= 2) & (4 * separators > F.regexp_count(line, F.lit(" ")))) | _is_notice(line))
 
 
 def clean_lines(docs: DataFrame) -> DataFrame:
@@ -103,13 +136,16 @@ def clean_lines(docs: DataFrame) -> DataFrame:
     lines = F.split(text, "\n")
     has_word = lambda line: F.btrim(line, F.lit(_SPACES)) != ""
     filled = F.filter(lines, has_word)
-    passed = F.filter(lines, lambda line: ~has_word(line) | ~_line_fails(line))
+    near = lambda found, i: F.coalesce(F.get(found, i), F.lit(""))
+    passed = _let(lines, lambda found: F.filter(found, lambda line, i: ~has_word(line) | ~_line_fails(
+        line, near(found, i - 1), near(found, i + 1))))
     measures = F.struct(
         _let(words(text), lambda found: F.struct(
             F.size(found).cast("long").alias("n"), F.char_length(F.array_join(found, "")).cast("long").alias("chars"),
             repeated_words(found).cast("long").alias("repeated"))).alias("words"),
         F.char_length(text).cast("long").alias("chars"),
         F.regexp_count(text, F.lit(_SYMBOLS)).cast("long").alias("symbols"),
+        F.regexp_count(text, F.lit(_NO_SPACES)).alias("unspaced"),
         _let(filled, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("long").alias("dup_lines"),
         F.when(F.col("text").isNotNull(), F.array_join(passed, "\n")).alias("clean_text"))
     return docs.withColumn("quality", _let(measures, _verdict))
@@ -117,7 +153,8 @@ def clean_lines(docs: DataFrame) -> DataFrame:
 
 def _verdict(m: Column) -> Column:
     n_words, repeated = m["words"]["n"], m["words"]["repeated"]
-    base_failed = (n_words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n_words)
+    too_short = (n_words < MIN_WORDS) & (m["unspaced"] < MIN_WORDS * CHARS_PER_WORD)
+    base_failed = too_short | (100 * repeated > MAX_REPEATED_PERCENT * n_words)
     lost = m["chars"] - F.char_length(F.coalesce(m["clean_text"], F.lit("")))
     return F.struct(
         n_words.alias("n_words"), m["words"]["chars"].alias("word_chars"), m["symbols"].alias("n_symbols"),

@@ -101,6 +101,26 @@ def test_failed_lines_go_and_clean_text_stays(spark):
     assert set(kept) == {0, 1} and kept[0].text == kept[1].text == good and kept[1].n_chars == len(good)
 
 
+def test_clean_texts_are_not_cut(spark):
+    prose = [sentence(random.Random(i), 20) for i in range(6)]
+    wrapped = ("The council met on Monday to talk about the new bridge, which the town has wanted for years and\n"
+               "which would carry trams, bicycles and people across the river between the old harbour and the\n"
+               "market. Its plans were released under the\nname of the architect, who had drawn them\nin one summer.\n")
+    hindi = "नदी के किनारे एक छोटा सा गाँव था जहाँ लोग खेती करते थे और शाम को साथ बैठते थे।"
+    urdu = "دریا کے کنارے ایک چھوٹا سا گاؤں تھا جہاں لوگ کھیتی کرتے تھے۔"
+    thai = "หมู่บ้านเล็กแห่งหนึ่งตั้งอยู่ริมแม่น้ำ ผู้คนทำนาและนั่งคุยกันในตอนเย็น"
+    whole = [" ".join(prose[:3] + ["They wrote a privacy policy, licensed under the old rules."] + prose[3:]),
+             wrapped + "\n".join(prose), *("\n".join(" ".join(random.Random(i).sample(line[:-1].split(), 10)) + line[-1] for i in range(9)) for line in (hindi, urdu)),
+             "\n".join(f"{i} {thai}" for i in range(9)) + "\nทุกวัน"]
+    notices = ["© 2020 Example Ltd. All rights reserved.", "This work is licensed under the GNU General Public License, version 3.",
+               "Licensed under CC BY-NC 4.0.", "Please enable JavaScript to view this page.", "Read our privacy policy.", "Contact us"]
+    rows = {row.doc_id: row.quality for row in clean_lines(
+        documents(spark, whole + ["\n".join([*prose, *notices])])).collect()}
+    assert [rows[i].clean_text for i in range(len(whole))] == whole
+    assert rows[len(whole)].clean_text == "\n".join(prose)
+    assert all(rows[i].kept and not rows[i].lost_chars for i in range(len(whole)))
+
+
 def test_benchmark_items_are_found(spark):
     rng = random.Random(1)
     items = [sentence(rng, n) for n in (14, 30, 59)] + [None, "", "two words"]
