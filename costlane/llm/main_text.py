@@ -39,15 +39,35 @@ _MAIN_TAGS = frozenset(("article", "main"))
 _SELF_CLOSING = {"p": frozenset(("p",)), "li": frozenset(("li",)), "dt": frozenset(("dt", "dd")),
                  "dd": frozenset(("dt", "dd")), "tr": frozenset(("tr",)), "td": frozenset(("td", "th")),
                  "th": frozenset(("td", "th")), "option": frozenset(("option",))}
-# Words of class, id and role that name what isn't part of the main text.
-_FURNITURE_NAME = re.compile(
-    r"(?:^|[\s_-])(ad|ads|advert|advertisement|sponsor(?:ed)?|promo(?:tion)?|banner|menu|nav(?:bar|igation)?"
+# Names in class, id and role of what isn't part of the main text. A name counts as a whole:
+# one such word, alone or with others that only say where or in what form it is.
+_FURNITURE_WORD = (
+    r"(?:ads?|advert|advertisement|sponsor(?:ed)?|promo(?:tion)?|banner|menu|nav(?:bar|igation)?"
     r"|breadcrumbs?|sidebar|side|aside|header|masthead|footer|cookies?|consent|gdpr|notice|alert|popup|modal|overlay"
     r"|comments?|disqus|replies|respond|share|sharing|social|related|recommended|newsletter|subscribe|signup|login"
-    r"|search|widget|toolbar|pagination|pager|copyright|legal|complementary|contentinfo)(?:$|[\s_-])", re.I)
+    r"|search|widget|toolbar|pagination|pager|copyright|legal|complementary|contentinfo)")
+_PLACE_WORD = (
+    r"(?:site|page|post|posts|entry|article|articles|main|global|top|bottom|left|right|primary|secondary|mobile|wrapper"
+    r"|wrap|container|inner|area|section|box|bar|block|list|links?|items?|form|buttons?|icons?|\d+)")
+_FURNITURE_NAME = re.compile(
+    # The header of a page, post or article holds its headline.
+    rf"(?!(?:page|post|entry|article)[_-]+header)(?:{_PLACE_WORD}[_-]+)*{_FURNITURE_WORD}"
+    rf"(?:[_-]+(?:{_FURNITURE_WORD}|{_PLACE_WORD}))*", re.I)
+# Names of what readers wrote, which can be longer than the main text.
+_REPLIES_NAME = re.compile(r"(?:.*[_-])?(?:comments?|disqus|replies|respond)(?:[_-].*)?", re.I)
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
+@dataclass(eq=False)
+class Named:
+    """A container that is named for something other than main text, and the one around it."""
+
+    outer: Named | None
+    replies: bool
+    size: int = 0
+    counts: bool = True
+
+
 @dataclass
 class Block:
     """A run of text between block-level tags."""
@@ -55,6 +75,7 @@ class Block:
     section: int
     main: bool
     furniture: bool
+    named: Named | None = None
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
@@ -65,7 +86,7 @@ class _Page(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool, bool, int]] = []
+        self.open: list[tuple[str, bool, bool, bool, int, Named | None]] = []
         self.blocks: list[Block] = []
         self.block: Block | None = None
         self.sections = self.links = 0
@@ -87,18 +108,21 @@ class _Page(HTMLParser):
                     break
                 if self.open[i][0] in _BLOCK_TAGS:
                     break
-        silent, furniture, main, section = self.open[-1][1:] if self.open else (False, False, False, 0)
+        silent, furniture, main, section, container = self.open[-1][1:] if self.open else (False, False, False, 0, None)
         named = dict(attrs)
-        names = " ".join(named.get(key) or "" for key in ("class", "id", "role"))
+        names = " ".join(named.get(key) or "" for key in ("class", "id", "role")).split()
         if tag in _BLOCK_TAGS and tag not in ("p", "h1", "h2", "h3", "h4", "h5", "h6"):
             self.sections += 1
             section = self.sections
         # The header of an article holds its headline; other headers are the site's.
-        furniture = furniture or (tag in _FURNITURE_TAGS and not (tag in ("header", "figcaption") and main)) or (
-            tag not in ("body", "html", *_MAIN_TAGS) and bool(_FURNITURE_NAME.search(names)))
+        furniture = furniture or (tag in _FURNITURE_TAGS and not (tag in ("header", "figcaption") and main))
+        found = [name for name in names if _FURNITURE_NAME.fullmatch(name)]
+        if found and tag not in ("body", "html", *_MAIN_TAGS):
+            container = Named(container, any(map(_REPLIES_NAME.fullmatch, found)))
         silent = silent or tag in _SILENT_TAGS or "hidden" in named or bool(_HIDDEN.search(named.get("style") or ""))
         self.links += tag == "a"
-        self.open.append((tag, silent, furniture, main or tag in _MAIN_TAGS or named.get("role") == "main", section))
+        self.open.append((tag, silent, furniture, main or tag in _MAIN_TAGS or named.get("role") == "main", section,
+                          container))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
@@ -113,13 +137,13 @@ class _Page(HTMLParser):
         del self.open[i:]
 
     def handle_data(self, data: str) -> None:
-        _, silent, furniture, main, section = self.open[-1] if self.open else ("", False, False, False, 0)
+        _, silent, furniture, main, section, container = self.open[-1] if self.open else ("", False, False, False, 0, None)
         if silent:
             return
         if self.block is None:
             if not data.strip():
                 return
-            self.block = Block(section, main, furniture)
+            self.block = Block(section, main, furniture, container)
             self.blocks.append(self.block)
         self.block.parts.append(data)
         if self.links:
@@ -134,7 +158,39 @@ def page_blocks(html: str) -> list[Block]:
     page.close()
     for block in page.blocks:
         block.text = " ".join("".join(block.parts).split())
-    return [block for block in page.blocks if block.text]
+    blocks = [block for block in page.blocks if block.text]
+    _apply_names(blocks)
+    return blocks
+
+
+def _around(block: Block) -> Iterator[Named]:
+    """The named containers that a block is in."""
+    container = block.named
+    while container:
+        yield container
+        container = container.outer
+
+
+def _apply_names(blocks: list[Block]) -> None:
+    """Mark the blocks in containers that are named for something else. A name doesn't
+    count if the container holds most of the page's article or main elements, or most
+    of its text where it has none, or if no article would be left. Then it is about the
+    layout. Names of replies always count."""
+    text = [block for block in blocks if not block.furniture and not any(one.replies for one in _around(block))]
+    core = [block for block in text if block.main] or text
+    for block in core:
+        for container in _around(block):
+            container.size += len(block.text)
+    total = sum(len(block.text) for block in core)
+    for block in core:
+        for container in _around(block):
+            container.counts = 2 * container.size <= total
+    if core and core[0].main and all(any(one.counts for one in _around(block)) for block in core):
+        for block in core:
+            for container in _around(block):
+                container.counts = False
+    for block in blocks:
+        block.furniture = block.furniture or any(one.counts for one in _around(block))
 
 
 def _first_pass(block: Block) -> bool | None:

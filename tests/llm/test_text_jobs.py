@@ -217,6 +217,17 @@ def test_main_text_of_a_page(spark):
     assert sorted(row.n_chars for row in extract_main_text(pages).collect())[:2] == [0, 0]
 
 
+def test_names_of_the_layout_do_not_hide_the_main_text():
+    text = "This is the story that we want to keep, and it has many words in it for the reader."
+    rest = f'<div class="sidebar">{text}</div><div id="comments"><article>{text * 9}</article></div>'
+    for name in ("content with-sidebar", "no-sidebar", "sidebar", "left-sidebar"):
+        for tag in ("article", "main", "section"):
+            assert main_text(f'<div class="{name}"><{tag}><p>{text * 3}</p></{tag}></div>{rest}') == text * 3
+    assert main_text(f'<div class="entry-header"><h1>A headline</h1></div><p>{text}</p>{rest}') == f"A headline\n{text}"
+    parts = "".join(f'<div class="widget"><article>{text}</article></div>' for _ in range(3))
+    assert main_text(parts + rest.replace("sidebar", "footer-links")) == "\n".join([text] * 3)
+
+
 def test_targets_stop_at_three_times_the_size():
     assert source_targets({"a": 100, "b": 100, None: 100}) == pytest.approx({"a": 50, "b": 100, None: 150})
     assert source_targets({"a": 900, "b": 90, "c": 10}) == pytest.approx({"a": 700, "b": 270, "c": 30})
