@@ -3,7 +3,8 @@
 A page is cut into blocks at its block-level tags. The first pass decides the clear
 cases from link density, length and the share of stop words, and from containers
 that are named for what they hold, such as a menu. The second pass gives each
-undecided, mostly short block the label of its nearest decided neighbour.
+undecided, mostly short block the label of its nearest decided neighbour. On a page
+whose language has no stop words here, length and link density decide alone.
 """
 
 from __future__ import annotations
@@ -55,6 +56,7 @@ _FURNITURE_NAME = re.compile(
     rf"(?:[_-]+(?:{_FURNITURE_WORD}|{_PLACE_WORD}))*", re.I)
 # Names of what readers wrote, which can be longer than the main text.
 _REPLIES_NAME = re.compile(r"(?:.*[_-])?(?:comments?|disqus|replies|respond)(?:[_-].*)?", re.I)
+_UNSPACED = re.compile(r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF]")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
@@ -193,6 +195,11 @@ def _apply_names(blocks: list[Block]) -> None:
         block.furniture = block.furniture or any(one.counts for one in _around(block))
 
 
+def _length(text: str) -> int:
+    """About how many words a text has, also in scripts without spaces between words."""
+    return len(text.split()) + len(_UNSPACED.findall(text)) // 2
+
+
 def _first_pass(block: Block) -> bool | None:
     """True for main text, False for what isn't, None if that is unclear."""
     words = block.text.lower().split()
@@ -208,6 +215,9 @@ def main_blocks(blocks: list[Block]) -> list[Block]:
     near, main text wins. Without any, it is main text if the page says so or has no
     decided main text at all."""
     first = [_first_pass(block) for block in blocks]
+    if True not in first:  # a language without stop words here: length and links decide
+        first = [True if label is None and _length(block.text) >= LONG_WORDS else label
+                 for label, block in zip(first, blocks)]
     sections: dict[int, list[int]] = {}
     for i, block in enumerate(blocks):
         if first[i] is not None:

@@ -228,6 +228,16 @@ def test_names_of_the_layout_do_not_hide_the_main_text():
     assert main_text(parts + rest.replace("sidebar", "footer-links")) == "\n".join([text] * 3)
 
 
+@pytest.mark.parametrize("text", [
+    "Старый мост через реку закрыли весной, и жители деревни теперь ездят в город по новой дороге вдоль берега.",
+    "Stary most przez rzekę zamknięto wiosną, więc mieszkańcy wsi jeżdżą teraz do miasta nową drogą wzdłuż brzegu.",
+    "河上的旧桥在春天关闭了，村里的居民现在沿着河岸的新路开车进城，他们希望明年能有一座新桥。"])
+def test_main_text_in_other_languages(text):
+    links = "".join(f'<li><a href="/{i}">{text[:9]}</a></li>' for i in range(5))
+    page = f"<body><ul>{links}</ul><div><p>{text}</p><p>{text}</p></div><div class='footer'>{text[:20]}</div></body>"
+    assert main_text(page) == f"{text}\n{text}"
+
+
 def test_targets_stop_at_three_times_the_size():
     assert source_targets({"a": 100, "b": 100, None: 100}) == pytest.approx({"a": 50, "b": 100, None: 150})
     assert source_targets({"a": 900, "b": 90, "c": 10}) == pytest.approx({"a": 700, "b": 270, "c": 30})
