@@ -137,6 +137,21 @@ def test_benchmark_items_are_found(spark):
     assert benchmark_passages(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_edited_and_shortened_items_are_all_found(spark):
+    rng = random.Random(8)
+    made_up = lambda n: [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
+    items = [made_up(rng.randrange(40, 60)) for _ in range(200)]
+    texts = [" ".join(item[: -(-4 * (len(item) - 4) // 5) + 4]) for item in items]
+    for item in items:
+        start, changed = rng.randrange(200), [*item]
+        changed[0] = changed[-1] = "edited"
+        around = made_up(300)
+        texts.append(" ".join(around[:start] + changed + around[start:]))
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = benchmark_passages(documents(spark, texts), benchmark).collect()
+    assert sorted((row.doc_id, row.item_id) for row in found) == [(i, i % 200) for i in range(400)]
+
+
 def test_hamming_index_finds_all_within_the_radius():
     rng = np.random.default_rng(2)
     stored = rng.integers(0, 1 << 63, 200, dtype=np.uint64)
