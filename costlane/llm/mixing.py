@@ -118,13 +118,13 @@ def _place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def document_sizes(docs: DataFrame, spool: Spool) -> DataFrame:
     """(row, doc_id, source, size, start): words of each document and the place of
-    its first word in its source's stream. The stream follows the partitions of
+    its first word in its source's stream. ``docs`` has a key ``row`` for each row. The stream follows the partitions of
     ``docs``, so only one total for each source and partition is shuffled."""
     id_type = docs.schema["doc_id"].dataType
     # Ids travel as text: pandas would turn integers with a null among them into floats.
     sizes = spool.table(docs.select(
         F.col("doc_id").cast("string"), "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.monotonically_increasing_id().alias("row"), F.spark_partition_id().alias("part"))
+        "row", F.spark_partition_id().alias("part"))
         .mapInPandas(_place, "doc_id string, source string, size long, row long, part int, inside long")
         .withColumn("doc_id", F.col("doc_id").cast(id_type)), "sizes")
     before = (sizes.groupBy("source", "part").agg(F.sum("size").alias("total")).withColumn(
@@ -190,7 +190,7 @@ def mix_amounts(docs: DataFrame, weights: Sequence[float] = WEIGHTS) -> DataFram
     A null text has no words. Null sources form one source. Rows that repeat a
     doc_id count as documents of their own."""
     spool = Spool(docs.sparkSession, "mix")
-    sizes = document_sizes(docs, spool)
+    sizes = document_sizes(docs.select("doc_id", "source", "text", F.monotonically_increasing_id().alias("row")), spool)
     plan, sources = mix_plan(sizes, spool, weights)
     taken = plan.groupBy("row").agg(F.sum("n_words").alias("taken"))
     return (sizes.join(taken, "row", "left")
@@ -203,17 +203,18 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS) -> Data
     """The mix as documents, with the columns of ``docs``: a document comes back once
     for each time that its source is gone through, with the text of the blocks taken
     that time. A text taken as a whole is unchanged; from others the stretches taken
-    are joined by line breaks. n_chars, if there, is counted anew. doc_id must not
-    repeat and must not be null."""
+    are joined by line breaks. n_chars, if there, is counted anew. Rows that repeat a
+    doc_id, or have none, count as documents of their own."""
     spool = Spool(docs.sparkSession, "mix")
-    sizes = document_sizes(docs, spool)
+    # Stored, so that each row has the same key whenever it is read.
+    keyed = spool.table(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "keyed")
+    sizes = document_sizes(keyed.select("row", "doc.doc_id", "doc.source", "doc.text"), spool)
     plan, _ = mix_plan(sizes, spool, weights)
-    parts = spool.table(plan.groupBy("doc_id", "turn").agg(
+    parts = spool.table(plan.groupBy("row", "turn").agg(
         F.array_sort(F.collect_list(F.struct("first_word", "n_words"))).alias("parts"),
         F.sum("n_words").alias("taken"))
-        .join(sizes.select("doc_id", "size"), "doc_id")
-        .select(F.col("doc_id").alias("of"), F.when(F.col("taken") < F.col("size"), F.col("parts")).alias("parts")),
-        "parts")
+        .join(sizes.select("row", "size"), "row")
+        .select("row", F.when(F.col("taken") < F.col("size"), F.col("parts")).alias("parts")), "parts")
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, parts: pd.Series) -> pd.Series:
@@ -235,10 +236,9 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS) -> Data
 
         return pd.Series([one(text, taken) for text, taken in zip(texts, parts)], dtype=object)
 
-    mixed = docs.join(parts, F.col("doc_id") == F.col("of")).withColumn("text", cut("text", "parts"))
-    if "n_chars" in docs.columns:
-        mixed = mixed.withColumn("n_chars", F.char_length("text").cast("long"))
-    return mixed.select(*docs.columns)
+    mixed = keyed.join(parts, "row").withColumn("text", cut("doc.text", "parts"))
+    new = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
+    return mixed.select(*[new.get(name, F.col("doc")[name]).alias(name) for name in docs.columns])
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

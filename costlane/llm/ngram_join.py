@@ -242,11 +242,18 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
 def one_per_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` without near copies: of each group only the document with the
-    smallest doc_id stays, with all its columns."""
+    smallest doc_id stays, with all its columns. Of rows that repeat a doc_id one
+    stays; rows without a doc_id all stay."""
     groups = similar_groups(docs, width, percent)
-    dropped = Spool(docs.sparkSession, "near-copies").table(
-        groups.where("component_id <> doc_id").select("doc_id").distinct(), "dropped")
-    return drop_ids(docs, dropped, "doc_id")
+    spool = Spool(docs.sparkSession, "near-copies")
+    dropped = spool.table(groups.where("component_id <> doc_id").select("doc_id").distinct(), "dropped")
+    kept = drop_ids(docs, dropped, "doc_id")
+    repeated = spool.table(docs.where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
+                           .where("n > 1").select("doc_id"), "repeated")
+    if repeated.isEmpty():
+        return kept
+    return drop_ids(kept, repeated, "doc_id").unionByName(
+        kept.join(few(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

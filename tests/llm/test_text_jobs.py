@@ -281,6 +281,15 @@ def test_documents_of_a_source_taken_in_part_stay_whole(spark):
         assert sorted(order) == list(range(blocks)) and (np.diff(order) != 1).sum() <= blocks // 256
 
 
+def test_repeated_and_missing_ids_are_mixed_like_others(spark):
+    texts = [" ".join(f"w{i}_{k}" for k in range(60)) for i in range(6)]
+    docs = spark.createDataFrame(list(zip([1, 1, 1, None, None, 2], texts)), "doc_id long, text string").selectExpr(
+        "*", "'a' source")
+    assert sorted(row.text for row in mixed_documents(docs).collect()) == texts
+    once = one_per_group(docs).collect()
+    assert sorted(row.doc_id or 0 for row in once) == [0, 0, 1, 2] and {row.text for row in once} <= set(texts)
+
+
 def test_draws_and_permutations():
     totals = np.array([100, 7, 0, 900])
     counts = [shard_draws(totals, shard, 5, 1) for shard in range(5)]
