@@ -60,7 +60,8 @@ def _group_ngrams(group: list[np.ndarray], table: np.ndarray) -> Iterator[np.nda
     gap = np.zeros(1, np.uint32)
     codes = table[np.concatenate([part for text in group for part in (gap, text, gap)])]
     owner = np.repeat(np.arange(len(group)), [len(text) + 2 for text in group])
-    kept = (codes != 0) | (np.concatenate(([1], codes[:-1])) != 0)
+    # One gap of several in a row stays, and always the one at the start of a text.
+    kept = (codes != 0) | (np.concatenate(([1], codes[:-1])) != 0) | (np.diff(owner, prepend=-1) != 0)
     codes, owner = codes[kept].astype(np.uint64), owner[kept]
     hashes, owners = [], []
     for width in _WIDTHS:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from costlane.llm.decontaminate import HammingIndex, benchmark_passages, without_benchmark
-from costlane.llm.language import learn_languages, tell_languages
+from costlane.llm.language import learn_languages, letter_ngrams, tell_languages
 from costlane.llm.main_text import extract_main_text, main_text
 from costlane.llm.mixing import mix_amounts, mixed_documents, permuted, run_order, shard_draws, source_targets
 from costlane.llm.ngram_join import one_per_group, similar_groups
@@ -220,6 +220,13 @@ def test_languages_of_held_out_texts(spark):
     assert told[200].lang_pred == told[201].lang_pred == "und"
 
 
+def test_ngrams_do_not_depend_on_other_texts():
+    texts = ["A.", "A.", "", "b", None, "two words", "12", "A."]
+    together = [grams.tolist() for grams in letter_ngrams(texts)]
+    assert together == [next(letter_ngrams([text])).tolist() for text in texts]
+    assert [len(grams) > 0 for grams in together] == [True, True, False, True, False, True, False, True]
+
+
 def test_main_text_of_a_page(spark):
     long = "This is the first part of the story that we want to keep, and it has many words."
     html = f"""<html><head><title>No</title><script>var a = "</p>";</script></head><body><header>My site</header>
