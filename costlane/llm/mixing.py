@@ -26,8 +26,6 @@ BLOCK_WORDS = 32
 # Blocks that stay together, as many as fill a long training sequence: 8,192 words.
 RUN_BLOCKS = 256
 SLOTS_PER_SHARD = 1 << 16
-# numpy draws hypergeometric counts only from fewer than a billion items.
-_LARGEST_DRAW = 900_000_000
 
 
 def source_targets(sizes: dict[str | None, int], weights: Sequence[float] = WEIGHTS,
@@ -82,6 +80,17 @@ def run_order(places: np.ndarray, blocks: np.ndarray, seed: int) -> np.ndarray:
     return found
 
 
+def draw_part(totals: np.ndarray, slots: int, rng: np.random.Generator) -> np.ndarray:
+    """How many of each source are among ``slots`` drawn from ``totals`` without putting
+    back. Each is first taken or left by itself; then as many as are over or missing,
+    about the root of the total, are drawn from those taken or left. So any total will do."""
+    part = rng.binomial(totals, slots / max(1, int(totals.sum())))
+    over = int(part.sum()) - slots
+    pool = np.cumsum(part if over > 0 else totals - part)
+    moved = rng.choice(int(pool[-1]), abs(over), replace=False, shuffle=False) if over else np.zeros(0, np.int64)
+    return part - np.sign(over) * np.bincount(np.searchsorted(pool, moved, side="right"), minlength=len(totals))
+
+
 def shard_draws(totals: np.ndarray, shard: int, shards: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """How many slots of ``shard`` each source fills, and how many of its slots lie
     in earlier shards. The counts are multinomial, given that over all shards each
@@ -91,11 +100,7 @@ def shard_draws(totals: np.ndarray, shard: int, shards: int, seed: int) -> tuple
     while last - first > 1:
         middle = (first + last) // 2
         slots = int(totals.sum()) * (middle - first) // (last - first)
-        if totals.sum() < _LARGEST_DRAW:
-            part = np.random.default_rng((seed, first, last)).multivariate_hypergeometric(totals, slots)
-        else:
-            part = totals * (slots / totals.sum())
-            part = np.diff(np.round(np.cumsum(part)).astype(np.int64), prepend=0).clip(0, totals)
+        part = draw_part(totals, slots, np.random.default_rng((seed, first, last)))
         if shard < middle:
             last, totals = middle, part
         else:

@@ -301,6 +301,11 @@ def test_draws_and_permutations():
     totals = np.array([100, 7, 0, 900])
     counts = [shard_draws(totals, shard, 5, 1) for shard in range(5)]
     assert (sum(own for own, _ in counts) == totals).all() and (counts[3][1] == sum(own for own, _ in counts[:3])).all()
+    for size in (20, 10 ** 6, 10 ** 10):
+        totals = np.array([size, 0, size])
+        drawn = np.array([shard_draws(totals, 0, 2, seed)[0] for seed in range(400)])
+        assert (drawn.sum(axis=1) == size).all() and (drawn <= totals).all()
+        assert drawn[:, 0].std() == pytest.approx((size / 8) ** 0.5, rel=0.15)
     for n in (1, 2, 3, 100, 1025):
         assert sorted(permuted(np.arange(n), np.full(n, n), 9)) == list(range(n))
 
