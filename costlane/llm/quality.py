@@ -3,8 +3,8 @@
 Each line of a text is judged on its own: by its punctuation, as navigation, and
 as boilerplate. Lines that fail are removed, and a document that loses too much
 of its text is rejected. Rules of the document as a whole come first: too few
-words, or too many words in repeated three-word windows. In scripts that put no
-spaces between words, characters are counted for the first.
+words, or too many words in repeated three-word windows. On request, characters are
+counted for the first where a script puts no spaces between words.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ _LOWER_START = r"""^\s*["'“‘«(\[]?\p{Ll}"""
 _NO_END_MARKS = r"[\u0E00-\u0EFF]"
 _NO_SPACES = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF]"
 _SEPARATORS = r"[|»•·›]"
+# Marks that no sentence needs, and runs of those that one would do.
+_CROWDING = r"""[^\p{L}\p{M}\p{N}\p{Cf}\s.!?…,:;'"“”‘’„«»()\-–—。！？．，、：；「」『』।॥؟،؛۔։።၊။។]+|[.!?…,]{4,}|[\-–—]{4,}"""
 _NOTICES = (
     "all rights reserved", "copyright ©", "licensed under", "licenced under", "released under the", "cookie policy",
     "accept cookies", "privacy policy", "terms of use", "terms of service", "enable javascript", "lorem ipsum",
@@ -119,13 +121,13 @@ def _line_fails(line: Column, before: Column, after: Column) -> Column:
     """True for a loose short line, a line crowded with marks, a list of links, and a
     legal or site notice."""
     length = F.char_length(line)
-    marks = length - F.char_length(F.regexp_replace(line, r"[^\p{L}\p{M}\p{N}\p{Cf}\s]+", ""))
+    marks = length - F.char_length(F.regexp_replace(line, _CROWDING, ""))
     separators = F.regexp_count(line, F.lit(_SEPARATORS))
     return (_is_loose(line, before, after) | (100 * marks > 15 * length)
             | ((separators >= 2) & (4 * separators > F.regexp_count(line, F.lit(" ")))) | _is_notice(line))
 
 
-def clean_lines(docs: DataFrame) -> DataFrame:
+def clean_lines(docs: DataFrame, count_unspaced: bool = False) -> DataFrame:
     """``docs`` (doc_id, text, any more columns) with a struct column ``quality``.
 
     It holds n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
@@ -148,12 +150,14 @@ def clean_lines(docs: DataFrame) -> DataFrame:
         F.regexp_count(text, F.lit(_NO_SPACES)).alias("unspaced"),
         _let(filled, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("long").alias("dup_lines"),
         F.when(F.col("text").isNotNull(), F.array_join(passed, "\n")).alias("clean_text"))
-    return docs.withColumn("quality", _let(measures, _verdict))
+    return docs.withColumn("quality", _let(measures, lambda m: _verdict(m, count_unspaced)))
 
 
-def _verdict(m: Column) -> Column:
+def _verdict(m: Column, count_unspaced: bool) -> Column:
     n_words, repeated = m["words"]["n"], m["words"]["repeated"]
-    too_short = (n_words < MIN_WORDS) & (m["unspaced"] < MIN_WORDS * CHARS_PER_WORD)
+    too_short = n_words < MIN_WORDS
+    if count_unspaced:
+        too_short &= m["unspaced"] < MIN_WORDS * CHARS_PER_WORD
     base_failed = too_short | (100 * repeated > MAX_REPEATED_PERCENT * n_words)
     lost = m["chars"] - F.char_length(F.coalesce(m["clean_text"], F.lit("")))
     return F.struct(
@@ -167,7 +171,7 @@ def kept_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass, with their failed lines removed and n_chars, if
     there is such a column, counted anew. Columns stay as they are in ``docs``."""
     # Exploding the verdict, where a filter would do, keeps it from being computed twice.
-    judged = clean_lines(docs).withColumn("quality", F.explode(
+    judged = clean_lines(docs, count_unspaced=True).withColumn("quality", F.explode(
         F.filter(F.array("quality"), lambda quality: quality["kept"])))
     new = {"text": F.col("quality.clean_text"), "n_chars": F.char_length("quality.clean_text").cast("long")}
     return judged.select(*[new[name].alias(name) if name in new else F.col(f"`{name}`") for name in docs.columns])

@@ -28,9 +28,11 @@ SENTENCE = re.compile(r"[^.!?…。！？\n]+[.!?…。！？]*")
 # About so many labelled documents of each class are learned from.
 SAMPLE_PER_LABEL = 20_000
 MAX_TELLING_WORDS = 5_000
-# A telling word occurs in so many toxic documents at least, and so many standard deviations
-# more often in them than by chance.
+# A telling word occurs in so many toxic documents at least, and both so many times and so
+# many standard deviations more often in them than by chance. Toxic documents may be longer
+# than others, which makes every word a little more frequent in them.
 MIN_TOXIC_DOCUMENTS = 4
+MIN_LIFT = 2.0
 MIN_DEVIATIONS = 5.0
 _STEPS = 400
 
@@ -88,7 +90,8 @@ def _telling_words(sample: DataFrame) -> np.ndarray:
     counts = sample.select("text", "toxic").mapInPandas(count, "word long, n long, n_toxic long").groupBy("word").agg(
         F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
     excess = (F.col("n_toxic") - share * F.col("n")) / F.sqrt(share * (1 - share) * F.col("n") + F.lit(1e-9))
-    top = (counts.where((F.col("n_toxic") >= MIN_TOXIC_DOCUMENTS) & (excess >= MIN_DEVIATIONS))
+    lifted = F.col("n_toxic") >= MIN_LIFT * share * F.col("n")
+    top = (counts.where((F.col("n_toxic") >= MIN_TOXIC_DOCUMENTS) & lifted & (excess >= MIN_DEVIATIONS))
            .orderBy(excess.desc(), "word").limit(MAX_TELLING_WORDS).select("word").toPandas())
     return np.sort(top["word"].to_numpy(np.int64).view(np.uint64))
 

@@ -115,12 +115,27 @@ def test_clean_texts_are_not_cut(spark):
     notices = ["© 2020 Example Ltd. All rights reserved.", "This work is licensed under the GNU General Public License, version 3.",
                "Licensed under CC BY-NC 4.0.", "Please enable JavaScript to view this page.", "Read our privacy policy.", "Contact us"]
     rows = {row.doc_id: row.quality for row in clean_lines(
-        documents(spark, whole + ["\n".join([*prose, *notices])])).collect()}
+        documents(spark, whole + ["\n".join([*prose, *notices])]), count_unspaced=True).collect()}
     assert [rows[i].clean_text for i in range(len(whole))] == whole
     assert rows[len(whole)].clean_text == "\n".join(prose)
     assert all(rows[i].kept and not rows[i].lost_chars for i in range(len(whole)))
 
 
+def test_short_sentences_stay_and_crowded_lines_go(spark):
+    prose = "\n".join(sentence(random.Random(i), 20) for i in range(6))
+    short = ["No.", "Why?", "As.", '"Well..."', "(See p. 3.)", "«Non !»", "他说:“好。”"]
+    crowded = ["*** ### ***", "Chapter 1 .......... 17.", "a*** b### c%%%."]
+    row = clean_lines(documents(spark, ["\n".join([prose, *short, *crowded])])).first()
+    assert row.quality.clean_text == "\n".join([prose, *short])
+
+
+def test_words_count_in_every_script_unless_told_otherwise(spark):
+    chinese = documents(spark, ["".join(f"第{i}个村庄在河边，人们在那里种田。" for i in range(30))])
+    for count_unspaced in (False, True):
+        judged = clean_lines(chinese, count_unspaced).first().quality
+        assert (judged.n_words, judged.base_failed, judged.kept) == (1, not count_unspaced, count_unspaced)
+
+
 def test_benchmark_items_are_found(spark):
     rng = random.Random(1)
     items = [sentence(rng, n) for n in (14, 30, 59)] + [None, "", "two words"]
@@ -187,6 +202,16 @@ def test_token_store_round_trip(spark, texts, scratch_dir):
         (i, ids[i]) for i in (0, 7, start // 2, start - 1)]
 
 
+def test_ids_equal_the_tokenizers_own():
+    encoder = TextEncoder(tokenizer_path("word_bpe_49k.json"))
+    rng = random.Random(1)
+    marks = "aAbSsTtRrEeLlDd' ''..,;-#()12é\u0301É\u0338=≠\u0958ßİK你好ก็\u2003\xa0\x85\x1c\t\n’$`~^\"\\"
+    texts = ["".join(rng.choices(marks, k=rng.randrange(25))) for _ in range(5000)]
+    texts += ["", "a<|endoftext|>B", "<|EndOfText|> it's", "Word " * 1000]
+    assert [own.tolist() for own in encoder.encode(texts)] == [
+        encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_tokenizers_that_keep_spaces_encode_whole_texts():
     encoder = TextEncoder(tokenizer_path("byte_bpe_50k.json"))
     assert not encoder.by_word
