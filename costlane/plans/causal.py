@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costlane.operators import causal as K
+from costlane.operators import causal as K, seller_effects
 from costlane.plans.context import Sources
 from costlane.plans.fact_sql import PROCESSED_ORDERS_SQL
 
@@ -66,6 +66,13 @@ def did_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.did_diagnostics(_design(spark, data_dir), ORDER)
 
 
+def free_shipping_within_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What free shipping does to prices when only items of the same seller are compared."""
+    src = Sources(spark, data_dir)
+    return seller_effects.within_seller_effects(src.workspace.read_or_build(
+        "seller_sums", lambda: seller_effects.seller_sums(K.did_design(src.fact()))))
+
+
 # Statements of the exact results in DuckDB SQL, for tests. -------------
 DID_DESIGN_SQL = f"""
 SELECT order_id, order_item_id, price, purchase_ts, treated, post, treated * post AS treated_post

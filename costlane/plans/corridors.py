@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from costlane.operators import corridors as C
+from costlane.operators import corridors as C, cost_history
 from costlane.operators.frames import side_by_side
 from costlane.plans.context import Sources
 from costlane.plans.fact_sql import PROCESSED_ORDERS_SQL
@@ -43,6 +43,19 @@ def write_corridor_report(ranked: DataFrame, path: str) -> DataFrame:
             .options(header=True, multiLine=True, **REPORT_CSV).csv(path))
 
 
+def corridor_cost_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each corridor turned costly or cheap: its periods of steady cost share."""
+    return cost_history.cost_shifts(Sources(spark, data_dir).fact())
+
+
+def corridor_cost_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical and extreme cost shares of each corridor, by month and to date. The monthly
+    summaries are stored."""
+    src = Sources(spark, data_dir)
+    return cost_history.cost_percentiles(src.workspace.read_or_build(
+        "corridor_month_sketches", lambda: cost_history.month_sketches(src.fact())))
+
+
 def corridor_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every corridor by mean cost share (building and storing the fact
     table first if this input has none), write the ranked CSV report and

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from costlane.operators import delivery
+from costlane.operators import arrivals, delivery, warehouses
 from costlane.plans.context import Sources
 
 
@@ -29,3 +29,18 @@ def overdue_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open orders past their promised date, for follow-up."""
     src = Sources(spark, data_dir)
     return delivery.overdue_open_orders(src.clean_orders(), src.raw("order_items"))
+
+
+def warehouse_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sites for regional warehouses, in the order in which they save most kilometres."""
+    src = Sources(spark, data_dir)
+    fact = src.fact()
+    sites = warehouses.candidate_sites(fact)
+    points = src.workspace.read_or_build("warehouse_savings", lambda: warehouses.savings_by_point(fact, sites))
+    return warehouses.open_sites(points, sites, fact.agg(F.sum("distance_km")).first()[0] or 0.0)
+
+
+def forecast_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When open orders will arrive, and how likely each is to miss its promised date."""
+    src = Sources(spark, data_dir)
+    return arrivals.forecast(arrivals.order_spans(src.clean_orders(), src.raw("customers")))

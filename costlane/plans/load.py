@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from costlane.operators import validation
 from costlane.plans.context import Sources
 from costlane.plans.fact_sql import CLEAN_ORDERS_SQL, PRIMARY_PAYMENT_SQL, ZIP_CENTROIDS_SQL
 from costlane.schemas import RAW_TABLES
@@ -71,3 +72,10 @@ CATALOG_ROW_COUNTS_SQL = " UNION ALL ".join(
     + [f"SELECT '{n}' AS name, 'view' AS kind, count(*)::BIGINT AS n_rows FROM ({sql}) v"
        for n, sql in (("clean_orders", CLEAN_ORDERS_SQL), ("primary_payment", PRIMARY_PAYMENT_SQL),
                       ("zip_centroids", ZIP_CENTROIDS_SQL), ("build_master_table", "SELECT * FROM master_table"))])
+
+
+def validate_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows that fail each check, and keep them in the stored table ``quarantine``."""
+    src = Sources(spark, data_dir)
+    src.workspace.publish(validation.quarantine(src.raw), "quarantine")
+    return validation.check_counts(src.raw, src.workspace.read("quarantine"))

@@ -6,9 +6,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from costlane.operators import features as FE, risk as R, smote as SM
+from costlane.operators import calibration as CA, features as FE, risk as R, smote as SM
 from costlane.plans.context import Sources
 
 MODEL_NAME = "risk_model"
@@ -44,7 +45,9 @@ def encoded_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split(src: Sources) -> DataFrame:
-    return FE.stratified_split(_frame(src), FE.TEST_SHARE, SPLIT_SEED)
+    """The stored split, made first if this input has none."""
+    return src.workspace.read_or_build(
+        "stratified_split", lambda: FE.stratified_split(_frame(src), FE.TEST_SHARE, SPLIT_SEED))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +79,7 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label counts and shares: all model rows, both split sides, balanced training."""
     src = Sources(spark, data_dir)
     frame = _frame(src)
-    split = _split(src).persist()
+    split = _split(src)
     spec, _, _ = _spec(frame)
     balanced = SM.smote(_training_rows(split, spec))
     parts = [FE.class_counts(frame, "all"),
@@ -91,9 +94,10 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass
 class ModelBundle:
-    """A stored model with its feature order, vocabularies and test metrics."""
+    """A stored model with its calibration, feature order, vocabularies and test metrics."""
     path: str
     model: GBTClassificationModel
+    calibration: IsotonicRegressionModel
     spec: FE.FeatureSpec
     metrics: dict
 
@@ -102,15 +106,15 @@ def train_bundle(src: Sources, trees: int = R.TREES) -> ModelBundle:
     """Fit on the SMOTE-balanced training side, evaluate on the test side,
     store model and metadata as one published run, and return it."""
     spark = src.spark
-    frame = _frame(src).persist()
-    spec, vocab, order = _spec(frame)
-    split = FE.stratified_split(frame, FE.TEST_SHARE, SPLIT_SEED).persist()
+    spec, vocab, order = _spec(_frame(src))
+    split = _split(src)
     train = _training_rows(split, spec)
     balanced = SM.smote(train).persist()
     model = R.train_gbt(balanced, trees=trees)
     test = split.where(F.col("split") == "test")
-    scored = R.score(test, model, spec)
+    scored = R.score(test, model, spec).select(FE.LABEL, "probability").persist()
     auc = R.roc_auc(scored)
+    calibration = CA.fit_calibration(scored)
     counts = split.groupBy("split").agg(F.count(F.lit(1)).alias("n"),
                                         F.sum(FE.LABEL).alias("pos")).collect()
     by_side = {r.split: (r.n, r.pos) for r in counts}
@@ -126,15 +130,17 @@ def train_bundle(src: Sources, trees: int = R.TREES) -> ModelBundle:
     ws = src.workspace
     run, path = ws.new_run(MODEL_NAME)
     model.save(f"{path}/model")
+    calibration.save(f"{path}/calibration")
+    CA.tier_rates(CA.calibrate(scored, calibration)).write.parquet(f"{path}/tier_rates")
     order.write.parquet(f"{path}/feature_order")
     vocab.write.parquet(f"{path}/vocabulary")
     FE.class_counts(split.where(F.col("split") == "train"), "train").unionByName(
         FE.class_counts(balanced, "train_balanced", "label")).write.parquet(f"{path}/class_balance")
     spark.createDataFrame([metrics], METRICS_SCHEMA).write.parquet(f"{path}/metrics")
     ws.mark_published(MODEL_NAME, run, "bundle")
-    for df in (frame, split, balanced):
+    for df in (scored, balanced):
         df.unpersist()
-    return ModelBundle(path, model, spec, metrics)
+    return ModelBundle(path, model, calibration, spec, metrics)
 
 
 METRICS_SCHEMA = ("n_model_rows bigint, n_train bigint, n_test bigint, n_test_positive bigint, "
@@ -152,7 +158,8 @@ def load_bundle(src: Sources) -> ModelBundle | None:
     order = spark.read.parquet(f"{path}/feature_order")
     vocab = spark.read.parquet(f"{path}/vocabulary")
     metrics = spark.read.parquet(f"{path}/metrics").first().asDict()
-    return ModelBundle(path, model, FE.FeatureSpec.from_frames(order, vocab), metrics)
+    calibration = IsotonicRegressionModel.load(f"{path}/calibration")
+    return ModelBundle(path, model, calibration, FE.FeatureSpec.from_frames(order, vocab), metrics)
 
 
 def bundle(src: Sources) -> ModelBundle:
@@ -229,3 +236,22 @@ def risk_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     src = Sources(spark, data_dir)
     b = bundle(src)
     return R.risk_attribution(_frame(src), R.model_scorer(b.model, b.spec))
+
+
+def calibrate_order_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The problem rate to expect at each item's score, and the tier by that rate. Also
+    prints expected and observed rates per tier on the test side."""
+    src = Sources(spark, data_dir)
+    b = bundle(src)
+    for row in spark.read.parquet(f"{b.path}/tier_rates").orderBy("expected_rate").collect():
+        print(f"{row.risk_tier:>6}  test items {row.n_items}  expected {row.expected_rate}  observed {row.observed_rate}")
+    return CA.calibrate(R.score(_frame(src), b.model, b.spec), b.calibration).select(
+        "order_id", "order_item_id", "probability", "expected_rate", "risk_tier")
+
+
+def risk_driver_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which inputs drive the predicted risk over all scored items, with readable labels."""
+    src = Sources(spark, data_dir)
+    b = bundle(src)
+    return CA.driver_overview(R.risk_attribution(
+        _frame(src), R.model_scorer(b.model, b.spec), top=len(R.ATTRIBUTION_BASELINES)))
