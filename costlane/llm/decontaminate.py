@@ -1,14 +1,16 @@
 """Find benchmark items inside documents.
 
-Windows as long as an item slide over each document. The word shingles that a document
-shares with an item are looked up first. A window needs a certain number of them to be
-similar enough, so only windows with as many are compared: by the exact similarity of
-their shingles, weighted by how often each occurs. No similar window is passed over.
+Windows as long as an item slide over each document. A window's SimHash is looked
+up in a multi-index of the items' SimHashes, which returns every item within a
+Hamming radius; then the exact similarity of the word shingles, weighted by how
+often each occurs, decides. A radius of 15 bits misses about one in fifty windows at the
+limit of similarity, and no exact copy. So each window has two SimHashes, made from
+independent word hashes, and is compared if either is near. A window that shares no shingle with any item can't
+reach a similarity above 0, so only windows around a shared shingle are hashed.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,11 +19,14 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from costlane.llm.spool import Spool, drop_ids
-from costlane.llm.words import hash_words, shingles
+from costlane.llm.words import hash_words, mix, shingles
 
-# Items that one scan of the documents looks for; more take more scans.
-ITEMS_PER_SCAN = 20_000
+# Items that one scan of the documents looks for; more take more scans. The indexes of so many
+# take about 120 MB.
+ITEMS_PER_SCAN = 5_000
 _PARTS, _PART_BITS = 4, 16
+# How the words are hashed for each SimHash.
+_CODES = (lambda words: words, mix)
 _COLUMNS = "doc_id long, item_id long, first_word long, n_words long, similarity double"
 
 
@@ -30,6 +35,14 @@ def _words(texts: pd.Series) -> Iterator[np.ndarray]:
     return hash_words([None if pd.isna(text) else text.lower() for text in texts], marks=False)
 
 
+def simhashes(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """64-bit SimHash of the window of ``length`` words at each start."""
+    bits = np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1).astype(np.int32) * 2 - 1
+    total = np.zeros((len(words) + 1, 64), np.int32)
+    np.cumsum(bits, axis=0, out=total[1:])
+    return np.packbits(total[starts + length] - total[starts] > 0, axis=1).view(np.uint64).ravel()
+
+
 class HammingIndex:
     """All of a set of 64-bit fingerprints within ``radius`` bits of another.
 
@@ -39,14 +52,12 @@ class HammingIndex:
 
     def __init__(self, prints: np.ndarray, radius: int):
         self.prints, self.radius = prints, radius
-        flips = [0]
-        for _ in range(radius // _PARTS):
-            flips = sorted({flip ^ (1 << bit) for flip in flips for bit in range(_PART_BITS)} | set(flips))
+        flips = np.flatnonzero(np.bitwise_count(np.arange(1 << _PART_BITS)) <= radius // _PARTS)
         self.parts = []
         for part in range(_PARTS):
-            keys = (self._part(prints, part)[:, None] ^ np.array(flips)).ravel()
+            keys = (self._part(prints, part)[:, None] ^ flips).ravel().astype(np.uint16)
             order = np.argsort(keys, kind="stable")
-            ends = np.searchsorted(keys[order], np.arange((1 << _PART_BITS) + 1))
+            ends = np.concatenate(([0], np.cumsum(np.bincount(keys, minlength=1 << _PART_BITS))))
             self.parts.append((ends, (order // len(flips)).astype(np.int32)))
 
     @staticmethod
@@ -76,58 +87,64 @@ def weighted_similarity(one: np.ndarray, two: np.ndarray) -> float:
 
 
 class _Items:
-    """The shingles of one scan's benchmark items."""
+    """The index of one scan's benchmark items."""
 
-    def __init__(self, items: pd.DataFrame, width: int):
+    def __init__(self, items: pd.DataFrame, width: int, radius: int):
         words = list(_words(items["text"]))
         filled = [i for i, found in enumerate(words) if len(found)]
         self.ids = items["item_id"].to_numpy()[filled]
         self.width = width
         self.lengths = np.array([len(words[i]) for i in filled], np.int64)
         self.shingles = [shingles(words[i], width) for i in filled]
-        own = [np.unique(found) for found in self.shingles]
-        held = np.concatenate([*own, np.zeros(0, np.uint64)])
-        owners = np.repeat(np.arange(len(filled)), [len(found) for found in own])
+        self.indexes = []
+        for code in _CODES:
+            prints = [simhashes(code(words[i]), np.zeros(1, np.int64), len(words[i])) for i in filled]
+            self.indexes.append(HammingIndex(np.concatenate([*prints, np.zeros(0, np.uint64)]), radius))
+        held = np.concatenate([*self.shingles, np.zeros(0, np.uint64)])
+        owners = np.repeat(np.arange(len(filled)), [len(own) for own in self.shingles])
         order = np.argsort(held, kind="stable")
         self.held, self.owners = held[order], owners[order]
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[(held >> np.uint64(44)).astype(np.int64)] = True
 
-    def _shared(self, found: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each item that shares shingles with a text, and their places in the text."""
+    def _starts(self, found: np.ndarray, n_words: int) -> dict[int, np.ndarray]:
+        """For each item length, the starts of the windows around a shared shingle."""
         places = np.flatnonzero(self.maybe[(found >> np.uint64(44)).astype(np.int64)])
         first = np.searchsorted(self.held, found[places])
-        counts = np.searchsorted(self.held, found[places], side="right") - first
-        within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        items, places = self.owners[np.repeat(first, counts) + within], np.repeat(places, counts)
-        order = np.argsort(items, kind="stable")
-        names, begins = np.unique(items[order], return_index=True)
-        yield from zip(names.tolist(), np.split(places[order], begins[1:]))
+        last = np.searchsorted(self.held, found[places], side="right")
+        windows: dict[int, set[int]] = {}
+        for place, begin, end in zip(places[last > first], first[last > first], last[last > first]):
+            for length in np.unique(self.lengths[self.owners[begin:end]]):
+                size = min(int(length), n_words)
+                windows.setdefault(int(length), set()).update(
+                    range(max(0, place + min(self.width, n_words) - size), min(place, n_words - size) + 1))
+        return {length: np.array(sorted(starts)) for length, starts in windows.items()}
 
     def matches(self, words: np.ndarray, least: float) -> Iterator[tuple[int, int, int, float]]:
         """(item_id, first word, words, similarity) of the best window of each item found."""
         found = shingles(words, self.width)
-        for item, places in self._shared(found):
-            size = min(int(self.lengths[item]), len(words))
-            span = max(1, size - self.width + 1)
-            # Of a and b shingles, this many are shared where the similarity is ``least``.
-            needed = max(1, math.ceil(least / (1 + least) * (span + len(self.shingles[item])) - 1e-6))
-            if len(places) < needed:
-                continue
-            total = np.zeros(len(found) + 1, np.int64)
-            total[places + 1] = 1
-            total = np.cumsum(total)
-            starts = np.flatnonzero(total[span:] - total[:-span] >= needed)
-            best = max(((weighted_similarity(found[start: start + span], self.shingles[item]), -start)
-                        for start in starts.tolist()), default=(-1.0, 0))
-            if best[0] >= least:
-                yield int(self.ids[item]), -best[1], size, best[0]
-
-
-def benchmark_passages(docs: DataFrame, benchmark: DataFrame, width: int = 5, least: float = 0.8) -> DataFrame:
+        best: dict[int, tuple[float, int, int]] = {}
+        for length, starts in self._starts(found, len(words)).items():
+            size, base = min(length, len(words)), int(starts[0])
+            near = [index.search(simhashes(code(words[base: starts[-1] + size]), starts - base, size))
+                    for code, index in zip(_CODES, self.indexes)]
+            windows, items = np.unique(np.concatenate(near, axis=1), axis=1)
+            of_length = self.lengths[items] == length
+            for window, item in zip(windows[of_length].tolist(), items[of_length].tolist()):
+                start = int(starts[window])
+                alike = weighted_similarity(
+                    found[start: start + max(1, size - self.width + 1)], self.shingles[item])
+                if alike >= least:
+                    best[item] = max(best.get(item, (0.0, 0, 0)), (alike, -start, size))
+        for item, (alike, start, size) in best.items():
+            yield int(self.ids[item]), -start, size, alike
+
+
+def benchmark_passages(docs: DataFrame, benchmark: DataFrame, width: int = 5, least: float = 0.8,
+                       radius: int = 15) -> DataFrame:
     """(doc_id, item_id, first_word, n_words, similarity): the passage of each
     document that is most like each benchmark item, if its similarity is at least
-    ``least``.
+    ``least``. Only windows whose SimHash is within ``radius`` bits of the item's are compared.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns are
     ignored. Case and ASCII punctuation don't count. Null and blank texts match
@@ -142,7 +159,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, width: int = 5, le
     found = spark.createDataFrame([], _COLUMNS)
     for scan in range(scans):
         part = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(scans)) == scan)
-        items = spark.sparkContext.broadcast(cloudpickle.dumps(_Items(part.toPandas(), width)))
+        items = spark.sparkContext.broadcast(cloudpickle.dumps(_Items(part.toPandas(), width, radius)))
 
         def search(batches: Iterator[pd.DataFrame], items=items) -> Iterator[pd.DataFrame]:
             index = cloudpickle.loads(items.value)

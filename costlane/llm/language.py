@@ -45,12 +45,14 @@ def letter_ngrams(texts: Sequence[str | None]) -> Iterator[np.ndarray]:
     neighbouring gap at either end at most."""
     table = cached("letters", _letters)
     group: list[np.ndarray] = []
+    held = 0
     for text in texts:
         codes = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), np.uint32)
         group.append(codes)
-        if sum(map(len, group)) >= _GROUP_CHARS:
+        held += len(codes)
+        if held >= _GROUP_CHARS:
             yield from _group_ngrams(group, table)
-            group = []
+            group, held = [], 0
     yield from _group_ngrams(group, table)
 
 
@@ -161,10 +163,13 @@ def tell_languages(docs: DataFrame, languages: LanguageFilter) -> DataFrame:
         learned = cloudpickle.loads(known.value)
         for batch in batches:
             told = [learned.tell(grams) for grams in letter_ngrams(batch["text"])]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "lang_pred": [name for name, _ in told],
+            yield pd.DataFrame({"id": batch["id"], "lang_pred": [name for name, _ in told],
                                 "score": [score for _, score in told]})
 
-    return docs.select("doc_id", "text").mapInPandas(tell, "doc_id long, lang_pred string, score double")
+    # As text, since pandas would turn long ids beside a null into floats.
+    told = docs.select(F.col("doc_id").cast("string").alias("id"), "text").mapInPandas(
+        tell, "id string, lang_pred string, score double")
+    return told.select(F.col("id").cast("long").alias("doc_id"), "lang_pred", "score")
 
 
 def held_out(doc_id: Column) -> Column:

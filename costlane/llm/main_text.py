@@ -3,8 +3,9 @@
 A page is cut into blocks at its block-level tags. The first pass decides the clear
 cases from link density, length and the share of stop words, and from containers
 that are named for what they hold, such as a menu. The second pass gives each
-undecided, mostly short block the label of its nearest decided neighbour. On a page
-whose language has no stop words here, length and link density decide alone.
+undecided, mostly short block the label of its nearest decided neighbour. Long blocks in
+languages without stop words here are told by the sentences they hold, and on a page that
+has neither, length and link density decide alone.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 LONG_WORDS = 12
 MAX_LINK_SHARE = 0.4
@@ -57,6 +58,9 @@ _FURNITURE_NAME = re.compile(
 # Names of what readers wrote, which can be longer than the main text.
 _REPLIES_NAME = re.compile(r"(?:.*[_-])?(?:comments?|disqus|replies|respond)(?:[_-].*)?", re.I)
 _UNSPACED = re.compile(r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF]")
+# The end of a sentence, also in scripts that write no space after it.
+_SENTENCE_END = re.compile(r"""[.!?…؟۔।։።][\"'”’»)\]]*(?:\s|$)|[。！？｡]""")
+_ITEM_TAGS = frozenset("li dt dd td th option".split())
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
@@ -65,7 +69,7 @@ class Named:
     """A container that is named for something other than main text, and the one around it."""
 
     outer: Named | None
-    replies: bool
+    replies: bool  # this one or one around it holds what readers wrote
     size: int = 0
     counts: bool = True
 
@@ -78,6 +82,7 @@ class Block:
     main: bool
     furniture: bool
     named: Named | None = None
+    item: bool = False
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
@@ -89,6 +94,8 @@ class _Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, bool, bool, int, Named | None]] = []
+        self.named: list[Named] = []
+        self.items = 0
         self.blocks: list[Block] = []
         self.block: Block | None = None
         self.sections = self.links = 0
@@ -120,9 +127,12 @@ class _Page(HTMLParser):
         furniture = furniture or (tag in _FURNITURE_TAGS and not (tag in ("header", "figcaption") and main))
         found = [name for name in names if _FURNITURE_NAME.fullmatch(name)]
         if found and tag not in ("body", "html", *_MAIN_TAGS):
-            container = Named(container, any(map(_REPLIES_NAME.fullmatch, found)))
+            replies = any(map(_REPLIES_NAME.fullmatch, found)) or (container is not None and container.replies)
+            container = Named(container, replies)
+            self.named.append(container)
         silent = silent or tag in _SILENT_TAGS or "hidden" in named or bool(_HIDDEN.search(named.get("style") or ""))
         self.links += tag == "a"
+        self.items += tag in _ITEM_TAGS
         self.open.append((tag, silent, furniture, main or tag in _MAIN_TAGS or named.get("role") == "main", section,
                           container))
 
@@ -136,6 +146,7 @@ class _Page(HTMLParser):
 
     def _close(self, i: int) -> None:
         self.links -= sum(entry[0] == "a" for entry in self.open[i:])
+        self.items -= sum(entry[0] in _ITEM_TAGS for entry in self.open[i:])
         del self.open[i:]
 
     def handle_data(self, data: str) -> None:
@@ -145,7 +156,7 @@ class _Page(HTMLParser):
         if self.block is None:
             if not data.strip():
                 return
-            self.block = Block(section, main, furniture, container)
+            self.block = Block(section, main, furniture, container, self.items > 0)
             self.blocks.append(self.block)
         self.block.parts.append(data)
         if self.links:
@@ -161,38 +172,39 @@ def page_blocks(html: str) -> list[Block]:
     for block in page.blocks:
         block.text = " ".join("".join(block.parts).split())
     blocks = [block for block in page.blocks if block.text]
-    _apply_names(blocks)
+    _apply_names(blocks, page.named)
     return blocks
 
 
-def _around(block: Block) -> Iterator[Named]:
-    """The named containers that a block is in."""
-    container = block.named
-    while container:
-        yield container
-        container = container.outer
+def _add_sizes(core: list[Block], named: list[Named]) -> None:
+    """How much of the core text each named container holds. Containers come after those
+    around them, so sizes are passed outwards from the last to the first."""
+    for container in named:
+        container.size = 0
+    for block in core:
+        if block.named:
+            block.named.size += len(block.text)
+    for container in reversed(named):
+        if container.outer:
+            container.outer.size += container.size
 
 
-def _apply_names(blocks: list[Block]) -> None:
+def _apply_names(blocks: list[Block], named: list[Named]) -> None:
     """Mark the blocks in containers that are named for something else. A name doesn't
     count if the container holds most of the page's article or main elements, or most
     of its text where it has none, or if no article would be left. Then it is about the
     layout. Names of replies always count."""
-    text = [block for block in blocks if not block.furniture and not any(one.replies for one in _around(block))]
+    text = [block for block in blocks if not block.furniture and not (block.named and block.named.replies)]
     core = [block for block in text if block.main] or text
-    for block in core:
-        for container in _around(block):
-            container.size += len(block.text)
+    _add_sizes(core, named)
     total = sum(len(block.text) for block in core)
-    for block in core:
-        for container in _around(block):
-            container.counts = 2 * container.size <= total
-    if core and core[0].main and all(any(one.counts for one in _around(block)) for block in core):
-        for block in core:
-            for container in _around(block):
-                container.counts = False
+    for container in named:
+        container.counts = 2 * container.size <= total or (container.outer is not None and container.outer.counts)
+    if core and core[0].main and all(block.named and block.named.counts for block in core):
+        for container in named:
+            container.counts = container.size == 0
     for block in blocks:
-        block.furniture = block.furniture or any(one.counts for one in _around(block))
+        block.furniture = block.furniture or bool(block.named and block.named.counts)
 
 
 def _length(text: str) -> int:
@@ -200,13 +212,19 @@ def _length(text: str) -> int:
     return len(text.split()) + len(_UNSPACED.findall(text)) // 2
 
 
-def _first_pass(block: Block) -> bool | None:
-    """True for main text, False for what isn't, None if that is unclear."""
-    words = block.text.lower().split()
-    if block.furniture or block.linked > MAX_LINK_SHARE * len("".join(words)):
+def _is_linked(block: Block) -> bool:
+    return block.linked > MAX_LINK_SHARE * len("".join(block.text.split()))
+
+
+def _first_pass(block: Block, in_list: bool) -> bool | None:
+    """True for main text, False for what isn't, None if that is unclear. Inside an article,
+    links count against a block only if it is ``in_list``: such a block may cite a long title."""
+    if block.furniture or (_is_linked(block) and (in_list or not block.main)):
         return False
+    words = block.text.lower().split()
     stops = sum(word.strip(".,;:!?\"'()") in STOP_WORDS for word in words)
-    return True if len(words) >= LONG_WORDS and stops >= MIN_STOP_SHARE * len(words) else None
+    tells = stops >= MIN_STOP_SHARE * len(words) or _SENTENCE_END.search(block.text)
+    return True if _length(block.text) >= LONG_WORDS and tells else None
 
 
 def main_blocks(blocks: list[Block]) -> list[Block]:
@@ -214,7 +232,8 @@ def main_blocks(blocks: list[Block]) -> list[Block]:
     decided block of its own section or, if that has none, of the page; of two as
     near, main text wins. Without any, it is main text if the page says so or has no
     decided main text at all."""
-    first = [_first_pass(block) for block in blocks]
+    linked = [False, *map(_is_linked, blocks), False]
+    first = [_first_pass(block, block.item or linked[i] or linked[i + 2]) for i, block in enumerate(blocks)]
     if True not in first:  # a language without stop words here: length and links decide
         first = [True if label is None and _length(block.text) >= LONG_WORDS else label
                  for label, block in zip(first, blocks)]
@@ -253,11 +272,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = [main_text(None if pd.isna(html) else html) for html in batch["html"]]
-            yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts,
+            yield pd.DataFrame({"id": batch["id"], "url": batch["url"], "text": texts,
                                 "n_chars": [len(text) for text in texts]})
 
-    return pages.select("page_id", "url", "html").mapInPandas(
-        extract, "page_id long, url string, text string, n_chars long")
+    # As text, since pandas would turn long ids beside a null into floats.
+    texts = pages.select(F.col("page_id").cast("string").alias("id"), "url", "html").mapInPandas(
+        extract, "id string, url string, text string, n_chars long")
+    return texts.select(F.col("id").cast("long").alias("page_id"), "url", "text", "n_chars")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ and pages are made up for the tests."""
 from collections import Counter
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -172,10 +173,10 @@ def test_hamming_index_finds_all_within_the_radius():
     stored = rng.integers(0, 1 << 63, 200, dtype=np.uint64)
     asked = stored[:50].copy()
     for i in range(50):
-        for bit in rng.choice(64, i % 16, replace=False):
+        for bit in rng.choice(64, i % 20, replace=False):
             asked[i] ^= np.uint64(1) << np.uint64(bit)
-    near = np.bitwise_count(asked[:, None] ^ stored[None, :]) <= 11
-    own, other = HammingIndex(stored, 11).search(asked)
+    near = np.bitwise_count(asked[:, None] ^ stored[None, :]) <= 15
+    own, other = HammingIndex(stored, 15).search(asked)
     assert set(zip(own.tolist(), other.tolist())) == set(map(tuple, np.argwhere(near).tolist()))
 
 
@@ -264,6 +265,33 @@ def test_main_text_of_a_page(spark):
     assert sorted(row.n_chars for row in extract_main_text(pages).collect())[:2] == [0, 0]
 
 
+def test_articles_in_other_languages_and_with_links_stay_whole():
+    english = "This page is also there for readers of English who want to know what the news is about."
+    russian = "Городской совет вчера решил построить новый мост через реку, который откроют через два года весной."
+    menu = "<ul>" + '<li><a href="x">One of the many pages that we have on this site</a></li>' * 9 + "</ul>"
+    assert main_text(f"{menu}<p>{english}</p><p>{russian}</p><p>{russian}</p>") == "\n".join([english, russian, russian])
+    cited = f'See <a href="x">{english}</a> for more.'
+    page = f"<article><p>{russian}</p><p>{cited}</p><p>{english}</p>{menu}</article>"
+    assert main_text(page) == "\n".join([russian, f"See {english} for more.", english])
+
+
+def test_deeply_nested_pages_take_linear_time():
+    text = "This is the main text of the page, and it is long enough for that to be clear to all."
+    n = 20_000
+    page = "".join(f'<div class="menu"><p>{text}</p>' for _ in range(n)) + "</div>" * n
+    started = time.process_time()
+    main_text(page)
+    assert time.process_time() - started < 20
+
+
+def test_a_null_id_changes_no_other(spark):
+    ids = [2 ** 53 + 1, None]
+    pages = spark.createDataFrame([(i, "u", "<p>text</p>") for i in ids], "page_id long, url string, html string").coalesce(1)
+    assert {row.page_id for row in extract_main_text(pages).collect()} == set(ids)
+    docs = spark.createDataFrame([(i, "some text", "en") for i in ids + [1, 2]], "doc_id long, text string, lang string").coalesce(1)
+    assert {row.doc_id for row in tell_languages(docs, learn_languages(docs)).collect()} == {*ids, 1, 2}
+
+
 def test_names_of_the_layout_do_not_hide_the_main_text():
     text = "This is the story that we want to keep, and it has many words in it for the reader."
     rest = f'<div class="sidebar">{text}</div><div id="comments"><article>{text * 9}</article></div>'
