@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from costlane.operators import corridors as C, cost_history
+from costlane.operators import corridors as C, cost_history, rank_confidence
 from costlane.operators.frames import side_by_side
 from costlane.plans.context import Sources
 from costlane.plans.fact_sql import PROCESSED_ORDERS_SQL
@@ -48,6 +48,12 @@ def corridor_cost_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cost_history.cost_shifts(Sources(spark, data_dir).fact())
 
 
+def corridor_rank_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How sure each corridor's rank is, from a bootstrap over orders."""
+    src = Sources(spark, data_dir)
+    return rank_confidence.rank_confidence(src.fact(), src.corridors())
+
+
 def corridor_cost_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and extreme cost shares of each corridor, by month and to date. The monthly
     summaries are stored."""
