@@ -393,3 +393,12 @@ def test_captures_meet_the_entries_of_their_time(spark):
         "page_id", "url", "cast(day as timestamp) fetched_at", "pattern")
     judged = {row.page_id: row.blocked for row in judge_captures(captures, entries).collect()}
     assert judged == {i: blocked for i, (_, _, blocked) in enumerate(asked)}
+
+
+def test_equal_texts_share_a_shard(spark):
+    groups = [f"text number {i}" for i in range(60)]
+    docs = documents(spark, groups * 4 + [f"single {i}" for i in range(160)])
+    shards = {}
+    for row in shard_documents(docs).join(docs.select("doc_id", "text"), "doc_id").collect():
+        shards.setdefault(row.text, set()).add(row.shard)
+    assert len(shards) == 220 and sum(len(shards[text]) == 1 for text in groups) >= 53  # quotas may split one for each border
