@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from costlane.operators.frames import attach_row
 from costlane.operators.ranking import global_row_number
 
 NUMERIC = ("distance_km", "price", "freight_value", "payment_installments", "order_month")
@@ -24,15 +25,16 @@ TEST_SHARE = 0.2
 SEED = 42
 
 
-def model_frame(fact: DataFrame) -> DataFrame:
+def model_frame(fact: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """The nine inputs and the label per fact item; payment type and category
-    NULLs become 'unknown', then any row with a NULL input is dropped."""
+    NULLs become 'unknown', then any row with a NULL input is dropped. ``also`` names
+    further fact columns to keep."""
     df = fact.select(
         *KEYS, "distance_km", "price", "freight_value", "payment_installments",
         F.month("purchase_ts").alias("order_month"),
         F.coalesce(F.col("payment_type"), F.lit(UNKNOWN)).alias("payment_type"),
         F.coalesce(F.col("product_category_name"), F.lit(UNKNOWN)).alias("product_category_name"),
-        "customer_state", "seller_state", LABEL)
+        "customer_state", "seller_state", LABEL, *also)
     return df.dropna(subset=list(NUMERIC + CATEGORICAL + (LABEL,)))
 
 
@@ -106,6 +108,17 @@ def encoded_long(frame: DataFrame, spec: FeatureSpec) -> DataFrame:
             .select(*KEYS, "x.feature_index", F.get(names, F.col("x.feature_index")).alias("feature"), "x.value"))
 
 
+def known_and_new(frame: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows bought before the latest month of purchases whose outcome was known when it
+    began (delivered or cancelled), and the rows bought in it. ``frame`` has purchase_ts,
+    delivered_ts and is_cancelled."""
+    start = frame.agg(F.date_trunc("month", F.max("purchase_ts")).alias("start"))
+    dated = attach_row(frame, start)
+    known = dated.where((F.col("purchase_ts") < F.col("start"))
+                        & ((F.col("delivered_ts") < F.col("start")) | (F.col("is_cancelled") == 1)))
+    return known.drop("start"), dated.where(F.col("purchase_ts") >= F.col("start")).drop("start")
+
+
 def test_quota(c0: int, c1: int, share: float = TEST_SHARE) -> tuple[int, int]:
     """Per-class test counts: floor(c * n_test / n), the row still missing
     (if any) to the class with the larger fractional part."""

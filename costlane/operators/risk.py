@@ -14,6 +14,7 @@ TREES = 200
 DEPTH = 5
 STEP = 0.1
 SEED = 42
+ROWS_PER_PARTITION = 20_000
 HIGH_RISK = 0.15
 MEDIUM_RISK = 0.07
 # Baseline inputs an item's risk is compared against, one input at a time.
@@ -32,6 +33,13 @@ def train_gbt(balanced: DataFrame, trees: int = TREES, depth: int = DEPTH, step:
     return gbt.fit(data)
 
 
+def in_fixed_order(balanced: DataFrame) -> DataFrame:
+    """The same rows in partitions and an order that depend on nothing but the rows, as
+    the trees' candidate splits are sampled by partition."""
+    parts = -(-balanced.count() // ROWS_PER_PARTITION) or 1
+    return balanced.repartition(parts, "row_id").sortWithinPartitions("row_id")
+
+
 def score(frame: DataFrame, model: GBTClassificationModel, spec: FeatureSpec) -> DataFrame:
     """Adds probability (class 1), prediction (> 0.5) and the risk tier."""
     enc = frame.withColumn("features", array_to_vector(spec.feature_array()))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from costlane.operators import arrivals, delivery, warehouses
+from costlane.operators import arrivals, delivery, review_terms, sourcing, warehouses
 from costlane.plans.context import Sources
 
 
@@ -44,3 +44,15 @@ def forecast_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """When open orders will arrive, and how likely each is to miss its promised date."""
     src = Sources(spark, data_dir)
     return arrivals.forecast(arrivals.order_spans(src.clean_orders(), src.raw("customers")))
+
+
+def nearer_seller_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest seller of the same category for every item, and the distance it would save."""
+    return sourcing.nearer_seller_options(Sources(spark, data_dir).fact())
+
+
+def problem_review_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and word pairs that set reviews of delayed or cancelled orders apart."""
+    src = Sources(spark, data_dir)
+    return review_terms.term_scores(src.workspace.read_or_build(
+        "review_term_counts", lambda: review_terms.term_counts(src.clean_orders(), src.raw("order_reviews"))))

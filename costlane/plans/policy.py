@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costlane.operators import policy as P
+from costlane.operators import policy as P, true_freight
 from costlane.plans.context import Sources
 from costlane.plans.fact_sql import PROCESSED_ORDERS_SQL
 
@@ -20,6 +20,12 @@ def paid_freight_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.paid_freight_mean(Sources(spark, data_dir).fact())
 
 
+def free_shipping_true_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What free shipping really costs in each corridor."""
+    src = Sources(spark, data_dir)
+    return true_freight.free_shipping_true_cost(src.fact(), src.raw("products"))
+
+
 def shipping_policy_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scenario of the grid, from one scan of the stored fact table."""
     return P.shipping_policy_impact(Sources(spark, data_dir).fact())

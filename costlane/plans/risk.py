@@ -13,6 +13,7 @@ from costlane.operators import calibration as CA, features as FE, risk as R, smo
 from costlane.plans.context import Sources
 
 MODEL_NAME = "risk_model"
+NEW_ORDER_MODEL_NAME = "new_order_model"
 SPLIT_SEED = 42
 
 
@@ -56,7 +57,11 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _training_rows(split: DataFrame, spec: FE.FeatureSpec) -> DataFrame:
-    return split.where(F.col("split") == "train").select(
+    return _encoded_rows(split.where(F.col("split") == "train"), spec)
+
+
+def _encoded_rows(frame: DataFrame, spec: FE.FeatureSpec) -> DataFrame:
+    return frame.select(
         F.concat_ws("#", "order_id", F.col("order_item_id").cast("string")).alias("row_id"),
         F.col(FE.LABEL).cast("int").alias("label"), spec.feature_array().alias("features"))
 
@@ -255,3 +260,25 @@ def risk_driver_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     b = bundle(src)
     return CA.driver_overview(R.risk_attribution(
         _frame(src), R.model_scorer(b.model, b.spec), top=len(R.ATTRIBUTION_BASELINES)))
+
+
+def score_new_orders(spark: SparkSession, data_dir: str, trees: int = R.TREES) -> DataFrame:
+    """Risk of the items bought in the latest month, by a model that has seen only what was
+    known when the month began. Stores the model with its feature order and vocabulary, and
+    prints its ROC-AUC over these items."""
+    src = Sources(spark, data_dir)
+    known, new = FE.known_and_new(FE.model_frame(src.fact(), ("purchase_ts", "delivered_ts", "is_cancelled")))
+    spec, vocab, order = _spec(known)
+    balanced = R.in_fixed_order(SM.smote(_encoded_rows(known, spec))).persist()
+    model = R.train_gbt(balanced, trees=trees)
+    balanced.unpersist()
+    scored = R.score(new, model, spec)
+    auc = R.roc_auc(scored)
+    run, path = src.workspace.new_run(NEW_ORDER_MODEL_NAME)
+    model.save(f"{path}/model")
+    order.write.parquet(f"{path}/feature_order")
+    vocab.write.parquet(f"{path}/vocabulary")
+    spark.createDataFrame([(auc,)], "roc_auc double").write.parquet(f"{path}/metrics")
+    src.workspace.mark_published(NEW_ORDER_MODEL_NAME, run, "bundle")
+    print(f"model stored at {path}; ROC-AUC over new items {auc}")
+    return scored.select("order_id", "order_item_id", "probability", "risk_tier")
