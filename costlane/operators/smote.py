@@ -10,6 +10,9 @@ A row is first compared with its own cell. The distance r of its k-th neighbour
 there bounds the search: the row then visits only those other cells whose
 bounding box lies within r. Rows move, not their candidates, so a task holds one
 cell of candidates however far an isolated row has to look.
+
+Of many equal rows only the first k + 1 by id can be anyone's neighbours. So only these
+are searched, and the others take them as theirs.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from costlane.functions.draws import uniform
 from costlane.operators.ranking import global_row_number
@@ -120,9 +123,22 @@ def nearest_neighbours(points: DataFrame, k: int = K_NEIGHBOURS, seed: int = SEE
                        cell_rows: int = CELL_ROWS) -> DataFrame:
     """(row_id, nbr_rank, neighbour_id, dist): each row's k nearest other rows
     (all others when there are k or fewer), ties by row id; exact."""
+    points = points.select("row_id", "features")
+    # Spark drops later copies before it shuffles, so equal rows don't meet in one task.
+    copy = F.row_number().over(Window.partitionBy("features").orderBy("row_id"))
+    first = points.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
+    crowds = (first.groupBy("features").agg(F.array_sort(F.collect_list("row_id")).alias("ids"))
+              .where(F.size("ids") > k))
+    later = points.join(crowds, "features").where(F.col("row_id") > F.element_at("ids", -1)).select(
+        "row_id", F.posexplode(F.slice("ids", 1, k)).alias("place", "neighbour_id"))
+    return _nearest_of_few_equals(first, k, seed, cell_rows).unionByName(
+        later.select("row_id", (F.col("place") + 1).alias("nbr_rank"), "neighbour_id", F.lit(0.0).alias("dist")))
+
+
+def _nearest_of_few_equals(points: DataFrame, k: int, seed: int, cell_rows: int) -> DataFrame:
+    """``nearest_neighbours`` of rows of which few are equal."""
     spark = points.sparkSession
     shared_root(spark)  # a reliable checkpoint folder must exist
-    points = points.select("row_id", "features")
     n = points.count()
     if n < 2:
         return spark.createDataFrame([], "row_id string, nbr_rank int, neighbour_id string, dist double")

@@ -21,6 +21,17 @@ from costlane.schemas import RAW_SCHEMAS
 from costlane.sources.store import Workspace
 
 
+# What a stream remembers lies on disk, and a batch saves only what it changed. So memory and
+# the time for a batch stay the same however much has arrived, and late rows still find theirs.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "500",
+}
+
+
 def landing_path(landing_dir: str, name: str) -> str:
     """Files and folders of raw table ``name``: ``<name>*.parquet`` in the landing
     folder. All files in such a folder belong to the table."""
@@ -60,6 +71,13 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
             .join(newest, ["batch", "attempt"], "left_semi").drop("attempt"))
 
 
+def read_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """Rows of one committed batch (its newest committed attempt); no other is read."""
+    markers = spark.read.schema("batch long, attempt string").json(f"{path}/_committed/{batch_id:015d}-*/part-*")
+    attempt = markers.agg(F.max("attempt")).first()[0]
+    return spark.read.parquet(f"{path}/batch={batch_id}/attempt={attempt}")
+
+
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         df = spark.read.parquet(path)

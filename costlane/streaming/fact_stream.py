@@ -30,7 +30,7 @@ from costlane.plans.fact_sql import PROCESSED_ORDERS_SQL
 from costlane.schemas import CORRIDOR_KEYS, FACT_COLUMNS, RAW_SCHEMAS
 from costlane.session import configure
 from costlane.sources.raw import read_raw
-from costlane.streaming.common import raw_stream, read_batches, stream_workspace, write_batch
+from costlane.streaming.common import STATE_CONF, raw_stream, read_batch, read_batches, stream_workspace, write_batch
 
 STATIC = ("customers", "sellers", "products", "geolocation")
 OUTPUT_COLUMNS = ("order_id", "order_item_id", "distance_km", "is_problem_order", "cost_to_serve",
@@ -89,7 +89,7 @@ class FactStream:
             delta = _corridor_sums(rows)
             previous = self._state_before(batch_id)
             if previous is not None:
-                delta = delta.unionByName(previous.drop("batch"))
+                delta = delta.unionByName(previous)
             state = delta.groupBy(*CORRIDOR_KEYS).agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS])
             write_batch(state, self.path("corridor_state"), batch_id)
             rows.unpersist()
@@ -97,12 +97,8 @@ class FactStream:
             batch.unpersist()
 
     def _state_before(self, batch_id: int) -> DataFrame | None:
-        state = read_batches(self.spark, self.path("corridor_state"))
-        if state is None:
-            return None
-        prior = state.where(F.col("batch") < batch_id)
-        last = prior.agg(F.max("batch").alias("b")).first().b
-        return None if last is None else prior.where(F.col("batch") == last)
+        """Corridor sums up to the batch before; every batch writes them."""
+        return read_batch(self.spark, self.path("corridor_state"), batch_id - 1) if batch_id else None
 
     # Primary payments ----------------------------------------------------
     def process_payments(self, batch: DataFrame, batch_id: int) -> None:
@@ -113,6 +109,8 @@ class FactStream:
         """Process every file present now, resuming from the checkpoints."""
         configure(self.spark)
         spark = self.spark
+        for key, value in STATE_CONF.items():
+            spark.conf.set(key, value)
         orders = raw_stream(spark, self.data_dir, "shop_orders", max_files_per_trigger) \
             .where(F.col("order_id").isNotNull())
         items = raw_stream(spark, self.data_dir, "order_items", max_files_per_trigger) \

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from costlane.plans.corridors import CORRIDOR_SUMMARY_SQL
 from costlane.plans.cost_to_serve import build_master_table
 from costlane.plans.load import LOAD_RAW_TABLES_SQL
+from costlane.streaming.common import read_batch, write_batch
 from costlane.streaming.fact_stream import FactStream, STREAMING_PROCESSED_ORDERS_SQL
 from costlane.streaming.ingest import streaming_raw_ingest
 from tests.compare import assert_same_rows, duck
@@ -78,3 +79,9 @@ def test_ingest_loads_each_file_once(spark, data_dirs, scratch_dir):
     assert_same_rows(counts, duck(src), LOAD_RAW_TABLES_SQL)
     again = streaming_raw_ingest(spark, landing)
     assert_same_rows(again, duck(src), LOAD_RAW_TABLES_SQL)
+
+
+def test_a_batch_written_again_replaces_its_first_attempt(spark, scratch_dir):
+    for batch, rows in [(0, 5), (1, 2), (1, 3), (2, 7)]:
+        write_batch(spark.range(rows), f"{scratch_dir}/sums", batch)
+    assert [read_batch(spark, f"{scratch_dir}/sums", batch).count() for batch in (0, 1, 2)] == [5, 3, 7]
