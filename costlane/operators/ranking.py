@@ -9,6 +9,7 @@ row per partition. Both consumers of the sorted rows share one exchange.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from costlane.operators.frames import attach_row
@@ -61,3 +62,14 @@ def exact_quantile(df: DataFrame, value: str, q: float) -> DataFrame:
             .join(result.select("quantile", F.col("n").alias("_n2")),
                   F.col("n") == F.col("_n2"), "left")
             .select("quantile", "n"))
+
+
+def hashed_sample(rows: DataFrame, n: int, k: int, seed: int) -> np.ndarray:
+    """The ``features`` of about ``k`` of ``n`` rows, or of all if there are fewer: those
+    with the smallest seeded hash of row_id. Most others are dropped before the sort, as
+    each task would send its own ``k`` smallest."""
+    place = F.xxhash64(F.lit(seed), "row_id")
+    if n > 1.1 * k:
+        rows = rows.where(place < int(1.1 * k / n * 2.0 ** 64) - 2 ** 63)
+    found = rows.orderBy(place, "row_id").limit(k).select("features").toPandas()["features"]
+    return np.vstack(found.to_numpy()) if len(found) else np.zeros((0, 0))

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from costlane.functions.draws import uniform
-from costlane.operators.ranking import global_row_number
+from costlane.operators.ranking import global_row_number, hashed_sample
 from costlane.sources.store import shared_root
 
 K_NEIGHBOURS = 5
@@ -142,8 +142,7 @@ def _nearest_of_few_equals(points: DataFrame, k: int, seed: int, cell_rows: int)
     n = points.count()
     if n < 2:
         return spark.createDataFrame([], "row_id string, nbr_rank int, neighbour_id string, dist double")
-    sample = points.orderBy(F.xxhash64(F.lit(seed), "row_id"), "row_id").limit(SAMPLE_ROWS).select("features").collect()
-    sample = np.array([row.features for row in sample])
+    sample = hashed_sample(points, n, SAMPLE_ROWS, seed)
     tree = _cuts(sample, cell_rows * len(sample) / n)
     dims = sorted({cut[0] for cut in tree})
 

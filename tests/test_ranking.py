@@ -32,3 +32,10 @@ def test_exact_quantile_of_nothing(spark):
     df = spark.createDataFrame([(None,)], "x double")
     row = exact_quantile(df, "x", 0.9).first()
     assert row.n == 0 and row.quantile is None
+
+
+def test_sample_has_the_smallest_hashes_and_sends_few_rows(spark):
+    many = spark.range(40_000).selectExpr("cast(id as string) row_id", "array(cast(id as double)) features")
+    from costlane.operators.ranking import hashed_sample
+    want = [r.id for r in many.selectExpr("features[0] id", "xxhash64(3, row_id) h").orderBy("h").limit(5_000).collect()]
+    assert hashed_sample(many, 40_000, 5_000, 3)[:, 0].tolist() == want
