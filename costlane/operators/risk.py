@@ -3,18 +3,16 @@ hold-out metrics, feature gain and per-item attribution."""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window, functions as F
 
+from costlane.operators.boosting import BoostedTrees, boost
 from costlane.operators.features import FeatureSpec, KEYS, LABEL
 
 TREES = 200
 DEPTH = 5
 STEP = 0.1
 SEED = 42
-ROWS_PER_PARTITION = 20_000
 HIGH_RISK = 0.15
 MEDIUM_RISK = 0.07
 # Baseline inputs an item's risk is compared against, one input at a time.
@@ -23,28 +21,14 @@ ATTRIBUTION_BASELINES = (("distance_km", 150.0), ("price", 80.0), ("freight_valu
 
 
 def train_gbt(balanced: DataFrame, trees: int = TREES, depth: int = DEPTH, step: float = STEP,
-              seed: int = SEED) -> GBTClassificationModel:
-    """Gradient-boosted trees with logistic loss on (features array, label)."""
-    data = balanced.select(array_to_vector("features").alias("features"),
-                           F.col("label").cast("double").alias("label"))
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=trees, maxDepth=depth,
-                        stepSize=step, seed=seed, lossType="logistic", checkpointInterval=10,
-                        cacheNodeIds=True)
-    return gbt.fit(data)
+              seed: int = SEED) -> BoostedTrees:
+    """Gradient-boosted trees with logistic loss on (row_id, features array, label)."""
+    return boost(balanced, trees, depth, step, seed)
 
 
-def in_fixed_order(balanced: DataFrame) -> DataFrame:
-    """The same rows in partitions and an order that depend on nothing but the rows, as
-    the trees' candidate splits are sampled by partition."""
-    parts = -(-balanced.count() // ROWS_PER_PARTITION) or 1
-    return balanced.repartition(parts, "row_id").sortWithinPartitions("row_id")
-
-
-def score(frame: DataFrame, model: GBTClassificationModel, spec: FeatureSpec) -> DataFrame:
+def score(frame: DataFrame, model: BoostedTrees, spec: FeatureSpec) -> DataFrame:
     """Adds probability (class 1), prediction (> 0.5) and the risk tier."""
-    enc = frame.withColumn("features", array_to_vector(spec.feature_array()))
-    out = model.transform(enc).withColumn("probability", vector_to_array("probability")[1])
-    return (out.drop("features", "rawPrediction", "prediction")
+    return (frame.withColumn("probability", model.probability(spec.feature_array()))
             .withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
             .withColumn("risk_tier", risk_tier(F.col("probability"))))
 
@@ -109,13 +93,10 @@ def classification_report(scored: DataFrame, label: str = LABEL) -> DataFrame:
 
 def feature_gain(model_path: str, spark, spec: FeatureSpec, k: int = 10) -> DataFrame:
     """Mean loss reduction per split for each feature, from the stored
-    model's node table (gain x node size, over every split of every tree)."""
-    nodes = spark.read.parquet(f"{model_path}/data")
-    splits = nodes.where(F.col("nodeData.leftChild") >= 0).select(
-        F.col("nodeData.split.featureIndex").alias("feature_index"),
-        (F.col("nodeData.gain") * F.col("nodeData.rawCount")).alias("g"))
+    model's node table, over every split of every tree."""
+    splits = spark.read.parquet(model_path).where(F.col("gain").isNotNull())
     names = spark.createDataFrame(list(enumerate(spec.names)), "feature_index int, feature string")
-    gains = splits.groupBy("feature_index").agg(F.avg("g").alias("gain")).join(names, "feature_index")
+    gains = splits.groupBy("feature_index").agg(F.avg("gain").alias("gain")).join(names, "feature_index")
     top = gains.orderBy(F.col("gain").desc(), F.col("feature_index").asc()).limit(k)
     w = Window.orderBy(F.col("gain").desc(), F.col("feature_index").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "feature", "gain")
@@ -145,6 +126,6 @@ order listed. ``scorer`` maps a frame of model rows to the same rows with
                     F.when(F.col("a.change") > 0, "increased").otherwise("decreased").alias("direction")))
 
 
-def model_scorer(model: GBTClassificationModel, spec: FeatureSpec):
+def model_scorer(model: BoostedTrees, spec: FeatureSpec):
     """A scorer for ``risk_attribution`` backed by the stored model."""
     return lambda df: score(df, model, spec)

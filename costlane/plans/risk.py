@@ -5,11 +5,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from costlane.operators import calibration as CA, features as FE, risk as R, smote as SM
+from costlane.operators.boosting import BoostedTrees
 from costlane.plans.context import Sources
 
 MODEL_NAME = "risk_model"
@@ -101,7 +101,7 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 class ModelBundle:
     """A stored model with its calibration, feature order, vocabularies and test metrics."""
     path: str
-    model: GBTClassificationModel
+    model: BoostedTrees
     calibration: IsotonicRegressionModel
     spec: FE.FeatureSpec
     metrics: dict
@@ -134,7 +134,7 @@ def train_bundle(src: Sources, trees: int = R.TREES) -> ModelBundle:
     }
     ws = src.workspace
     run, path = ws.new_run(MODEL_NAME)
-    model.save(f"{path}/model")
+    model.save(spark, f"{path}/model")
     calibration.save(f"{path}/calibration")
     CA.tier_rates(CA.calibrate(scored, calibration)).write.parquet(f"{path}/tier_rates")
     order.write.parquet(f"{path}/feature_order")
@@ -159,7 +159,7 @@ def load_bundle(src: Sources) -> ModelBundle | None:
         return None
     path, _ = found
     spark = src.spark
-    model = GBTClassificationModel.load(f"{path}/model")
+    model = BoostedTrees.load(spark, f"{path}/model")
     order = spark.read.parquet(f"{path}/feature_order")
     vocab = spark.read.parquet(f"{path}/vocabulary")
     metrics = spark.read.parquet(f"{path}/metrics").first().asDict()
@@ -269,13 +269,13 @@ def score_new_orders(spark: SparkSession, data_dir: str, trees: int = R.TREES) -
     src = Sources(spark, data_dir)
     known, new = FE.known_and_new(FE.model_frame(src.fact(), ("purchase_ts", "delivered_ts", "is_cancelled")))
     spec, vocab, order = _spec(known)
-    balanced = R.in_fixed_order(SM.smote(_encoded_rows(known, spec))).persist()
+    balanced = SM.smote(_encoded_rows(known, spec)).persist()
     model = R.train_gbt(balanced, trees=trees)
     balanced.unpersist()
     scored = R.score(new, model, spec)
     auc = R.roc_auc(scored)
     run, path = src.workspace.new_run(NEW_ORDER_MODEL_NAME)
-    model.save(f"{path}/model")
+    model.save(spark, f"{path}/model")
     order.write.parquet(f"{path}/feature_order")
     vocab.write.parquet(f"{path}/vocabulary")
     spark.createDataFrame([(auc,)], "roc_auc double").write.parquet(f"{path}/metrics")
