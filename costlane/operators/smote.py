@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from costlane.functions.draws import uniform
 from costlane.operators.ranking import global_row_number, hashed_sample
@@ -33,6 +33,10 @@ CELL_ROWS = 2048
 # Rows that the cuts are fitted on, and the fewest of them on each side of a cut.
 SAMPLE_ROWS = 1 << 16
 LEAST_SIDE = 16
+# Rows are wide and slow to compare, so a task gets at most about so many.
+ROWS_PER_TASK = 8192
+# Rows that are sent to other cells at once, few enough for each to visit every cell.
+VISITORS = 16
 
 SMOTE_SCHEMA = T.StructType([
     T.StructField("row_id", T.StringType()), T.StructField("is_synthetic", T.BooleanType()),
@@ -44,6 +48,11 @@ SMOTE_SCHEMA = T.StructType([
 _FOUND = "row_id string, neighbour_id string, dist double"
 
 
+def _tasks(spark: SparkSession, n: int) -> int:
+    """Tasks for ``n`` rows. Spark goes by bytes, and so gives thousands of rows to a single one."""
+    return max(-(-n // ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+
+
 def _cuts(sample: np.ndarray, leaf_rows: float) -> list[tuple[int, float, int, int]]:
     """A tree of (dimension, threshold, low child, high child), root first. Children
     below 0 are cells: -1 is cell 0. Each cut halves the dimension that varies most."""
@@ -107,7 +116,7 @@ def _search(k: int):
     return run
 
 
-def _visit(visits: DataFrame, cells: DataFrame, k: int, cell_rows: int) -> DataFrame:
+def _visit(visits: DataFrame, cells: DataFrame, k: int, cell_rows: int, tasks: int) -> DataFrame:
     """Compare each visiting row (cell, part, row_id, features, reach) with the rows of
     the cell. A cell with many visitors is searched by several tasks."""
     crowd = visits.groupBy("cell", "part").agg(F.ceil(F.count(F.lit(1)) / F.lit(4 * cell_rows)).alias("turns"))
@@ -116,7 +125,8 @@ def _visit(visits: DataFrame, cells: DataFrame, k: int, cell_rows: int) -> DataF
     others = cells.join(crowd, ["cell", "part"]).select(
         "cell", "part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("turns") - 1)).alias("turn"), "row_id", "features",
         F.lit(None).cast("double").alias("reach"))
-    return queries.unionByName(others).groupBy("cell", "part", "turn").applyInPandas(_search(k), _FOUND)
+    return (queries.unionByName(others).repartition(tasks, "cell", "part", "turn")
+            .groupBy("cell", "part", "turn").applyInPandas(_search(k), _FOUND))
 
 
 def nearest_neighbours(points: DataFrame, k: int = K_NEIGHBOURS, seed: int = SEED,
@@ -124,9 +134,11 @@ def nearest_neighbours(points: DataFrame, k: int = K_NEIGHBOURS, seed: int = SEE
     """(row_id, nbr_rank, neighbour_id, dist): each row's k nearest other rows
     (all others when there are k or fewer), ties by row id; exact."""
     points = points.select("row_id", "features")
+    tasks = _tasks(points.sparkSession, points.count())
+    shared_root(points.sparkSession)  # a reliable checkpoint folder must exist
     # Spark drops later copies before it shuffles, so equal rows don't meet in one task.
     copy = F.row_number().over(Window.partitionBy("features").orderBy("row_id"))
-    first = points.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
+    first = points.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy").repartition(tasks, "row_id").checkpoint()
     crowds = (first.groupBy("features").agg(F.array_sort(F.collect_list("row_id")).alias("ids"))
               .where(F.size("ids") > k))
     later = points.join(crowds, "features").where(F.col("row_id") > F.element_at("ids", -1)).select(
@@ -138,8 +150,8 @@ def nearest_neighbours(points: DataFrame, k: int = K_NEIGHBOURS, seed: int = SEE
 def _nearest_of_few_equals(points: DataFrame, k: int, seed: int, cell_rows: int) -> DataFrame:
     """``nearest_neighbours`` of rows of which few are equal."""
     spark = points.sparkSession
-    shared_root(spark)  # a reliable checkpoint folder must exist
     n = points.count()
+    tasks = _tasks(spark, n)
     if n < 2:
         return spark.createDataFrame([], "row_id string, nbr_rank int, neighbour_id string, dist double")
     sample = hashed_sample(points, n, SAMPLE_ROWS, seed)
@@ -164,26 +176,28 @@ def _nearest_of_few_equals(points: DataFrame, k: int, seed: int, cell_rows: int)
     sizes = F.broadcast(spark.createDataFrame([(int(c), int(p)) for c, p in zip(names, parts)], "cell long, parts long"))
     cells = placed.join(sizes, "cell").select(
         "cell", F.pmod(F.xxhash64("row_id"), "parts").alias("part"), "row_id", "features")
-    first = _visit(cells.withColumn("reach", F.lit(float("inf"))), cells, k, cell_rows).checkpoint()
-    reach = first.groupBy("row_id").agg(F.when(F.count(F.lit(1)) >= k, F.max("dist")).alias("reach"))
-    bounded = cells.join(reach, "row_id", "left").withColumn("reach", F.coalesce("reach", F.lit(float("inf"))))
+    first = _visit(cells.withColumn("reach", F.lit(float("inf"))), cells, k, cell_rows, tasks).checkpoint()
+    reach = first.repartition(tasks, "row_id").groupBy("row_id").agg(F.when(F.count(F.lit(1)) >= k, F.max("dist")).alias("reach"))
+    bounded = cells.repartition(tasks, "row_id").join(reach, "row_id", "left").withColumn("reach", F.coalesce("reach", F.lit(float("inf"))))
+
+    # Each part of a cell is visited by itself.
+    part = np.concatenate([np.arange(n) for n in parts])
+    names, low, high = (np.repeat(x, parts, axis=0) for x in (names, low, high))
 
     def travel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row in batch.itertuples():
-                at = row.features[dims]
+            for start in range(0, len(batch), VISITORS):
+                some = batch.iloc[start:start + VISITORS]
+                at = np.vstack(some["features"].to_numpy())[:, None, dims]
                 gap = np.maximum(np.maximum(low - at, at - high), 0)
-                near = np.flatnonzero(np.sqrt((gap ** 2).sum(axis=1)) <= row.reach * (1 + 1e-9))
-                to = np.repeat(names[near], parts[near])
-                part = np.concatenate([*map(np.arange, parts[near]), np.zeros(0, np.int64)]).astype(np.int64)
-                other = (to != row.cell) | (part != row.part)
-                if other.any():
-                    yield pd.DataFrame({"cell": to[other], "part": part[other], "row_id": row.row_id,
-                                        "features": [row.features] * int(other.sum()), "reach": row.reach})
+                near = np.sqrt((gap ** 2).sum(axis=2)) <= some["reach"].to_numpy()[:, None] * (1 + 1e-9)
+                near &= (names != some["cell"].to_numpy()[:, None]) | (part != some["part"].to_numpy()[:, None])
+                row, to = np.nonzero(near)
+                yield some[["row_id", "features", "reach"]].iloc[row].assign(cell=names[to], part=part[to])
 
     visits = bounded.mapInPandas(
         travel, "cell long, part long, row_id string, features array<double>, reach double").checkpoint()
-    found = first.unionByName(_visit(visits, cells, k, cell_rows))
+    found = first.unionByName(_visit(visits, cells, k, cell_rows, tasks))
     nearest = F.slice(F.array_sort(F.collect_list(F.struct("dist", "neighbour_id"))), 1, k)
     return (found.groupBy("row_id").agg(nearest.alias("nearest"))
             .select("row_id", F.posexplode("nearest").alias("place", "near"))
@@ -206,9 +220,11 @@ def smote(train: DataFrame, k: int = K_NEIGHBOURS, seed: int = SEED,
     if n_new == 0 or n_min < 2:
         return originals
     k_eff = min(k, n_min - 1)
-    minority = train.where(F.col("label") == min_label).select("row_id", "features")
+    shared_root(train.sparkSession)  # a reliable checkpoint folder must exist
+    minority = (train.where(F.col("label") == min_label).select("row_id", "features")
+                .repartition(_tasks(train.sparkSession, n_min), "row_id").checkpoint())
     knn = nearest_neighbours(minority, k, seed, cell_rows)
-    indexed = global_row_number(minority.withColumn("_h", F.xxhash64(F.lit(seed), F.lit("parent"), "row_id")),
+    indexed = global_row_number(minority.select("row_id", F.xxhash64(F.lit(seed), F.lit("parent"), "row_id").alias("_h")),
                                 [F.col("_h").asc(), F.col("row_id").asc()], "_i")
     spark = train.sparkSession
     draws = spark.range(n_new).select(
@@ -217,7 +233,7 @@ def smote(train: DataFrame, k: int = K_NEIGHBOURS, seed: int = SEED,
         (F.floor(uniform(seed, "smote-neighbour", F.col("id")) * k_eff) + 1).cast("int").alias("nbr_rank"),
         uniform(seed, "smote-gap", F.col("id")).alias("gap"))
     draws = draws.withColumn("gap", F.least(F.col("gap"), F.lit(1.0 - 2 ** -53)))
-    parents = indexed.select("_i", F.col("row_id").alias("parent_id"), F.col("features").alias("pf"))
+    parents = indexed.join(minority, "row_id").select("_i", F.col("row_id").alias("parent_id"), F.col("features").alias("pf"))
     neighbours = minority.select(F.col("row_id").alias("neighbour_id"), F.col("features").alias("nf"))
     syn = (draws.join(parents, "_i")
            .join(knn.select(F.col("row_id").alias("parent_id"), "nbr_rank", "neighbour_id"),

@@ -1,6 +1,7 @@
 """Exact nearest neighbours across cells, and SMOTE rows between their parents."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from costlane.operators.smote import nearest_neighbours, smote
 
@@ -45,3 +46,20 @@ def test_smote_rows_lie_between_parents(spark):
         p, n = feats[r.parent_id], feats[r.neighbour_id]
         assert np.allclose(np.array(r.features), p + r.gap * (n - p))
         assert r.parent_id.startswith("p") and r.neighbour_id.startswith("p") and r.parent_id != r.neighbour_id
+
+
+def test_features_are_worked_out_once_for_each_use(spark):
+    """Encoding a row is dear: minority rows are encoded for the output and for the search."""
+    rng = np.random.default_rng(7)
+    n_calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<double>")
+    def encoded(x):
+        n_calls.add(1)
+        return [x, 2 * x]
+
+    rows = [(f"r{i}", int(i < 40), float(x)) for i, x in enumerate(rng.normal(0, 1, 100))]
+    train = spark.createDataFrame(rows, "row_id string, label int, x double")
+    out = smote(train.select("row_id", "label", encoded("x").alias("features")), cell_rows=8)
+    assert len(out.collect()) == 120
+    assert n_calls.value <= 100 + 40
