@@ -10,9 +10,10 @@ The sums are of whole numbers, so the trees depend on nothing but the rows.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import islice
 
 import numpy as np
@@ -140,33 +141,42 @@ class _Rows:
             codes, sizes, label = (np.frombuffer(b"".join(x), np.int32) for x in zip(*some))
             yield cls(codes, sizes, label, np.zeros(len(label)))
 
-    def nodes(self, bins: _Bins, splits: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    def nodes(self, bins: _Bins, splits: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         """The node of each row below ``splits``, which has the features and the last codes of
-        left sides of each level; and the row of each code."""
-        row = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        left sides of each level."""
         node = np.zeros(len(self.sizes), np.int64)
         for feature, last in splits:
-            right = (bins.zero[feature] > last)[node]
-            of_row = node[row]
-            asked = np.flatnonzero(bins.feature[self.codes] == feature[of_row])
-            right[row[asked]] = self.codes[asked] > last[of_row[asked]]
-            node = 2 * node + right
-        return node, row
+            zero_right = bins.zero[feature] > last
+            codes = np.arange(bins.n + 1)
+            # By node, the codes that send a row to the other side than a zero would.
+            other = (bins.feature == feature[:, None]) & ((codes > last[:, None]) != zero_right[:, None])
+            moved = np.zeros(len(node), bool)
+            moved[self.rows[other.ravel()[self.places(bins, node)]]] = True
+            node = 2 * node + (zero_right[node] ^ moved)
+        return node
+
+    def places(self, bins: _Bins, group: np.ndarray) -> np.ndarray:
+        """Where each code stands in a table by group and code."""
+        return np.repeat(group * (bins.n + 1), self.sizes) + self.codes
+
+    @cached_property
+    def rows(self) -> np.ndarray:
+        """The row of each code."""
+        return np.repeat(np.arange(len(self.sizes)), self.sizes)
 
     def left_sums(self, bins: _Bins, splits: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         """First and second derivatives by parent and code, of rows in left children."""
-        node, row = self.nodes(bins, splits)
+        node = self.nodes(bins, splits)
         p = 1 / (1 + np.exp(-self.total))
-        own = (node % 2 == 0)[row]
-        row = row[own]
         shape = max(1, 1 << len(splits) >> 1), bins.n + 1
-        place = (node // 2 * shape[1])[row] + self.codes[own]
-        return np.stack([np.bincount(place, np.rint(slope * UNIT)[row], shape[0] * shape[1]).reshape(shape)
+        places = self.places(bins, node // 2)
+        return np.stack([np.bincount(places, np.repeat(np.rint(slope * UNIT) * (node % 2 == 0), self.sizes),
+                                     shape[0] * shape[1]).reshape(shape)
                          for slope in (p - self.label, p * (1 - p))])
 
     def after(self, bins: _Bins, splits: list[tuple[np.ndarray, np.ndarray]], value: np.ndarray) -> _Rows:
         """The rows with the values of a tree's leaves added to their scores."""
-        return replace(self, total=self.total + value[self.nodes(bins, splits)[0]])
+        return replace(self, total=self.total + value[self.nodes(bins, splits)])
 
 
 def _best_splits(sums: np.ndarray, bins: _Bins) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -231,6 +241,10 @@ def boost(rows: DataFrame, trees: int, depth: int, step: float, seed: int) -> Bo
 
 def _total(parts: RDD, bins: _Bins, splits: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     def of_task(batches: Iterator[_Rows]) -> Iterator[np.ndarray]:
+        # A Python worker looks for garbage after each task. Modules never are any, and looking
+        # through them takes longer than a small task.
+        if not gc.get_freeze_count():
+            gc.freeze()
         sums = [batch.left_sums(bins, splits) for batch in batches]
         return iter([reduce(np.add, sums)] if sums else [])
     return parts.mapPartitions(of_task).reduce(np.add)

@@ -46,3 +46,12 @@ def test_trees_depend_on_the_rows_alone(spark, rows, scratch_dir):
     scored = rows.select("label", "features", loaded.probability(rows.features).alias("p")).collect()
     assert [r.p for r in scored] == model.predict(np.array([r.features for r in scored])).tolist()
     assert np.mean([r.p for r in scored if r.label]) > np.mean([r.p for r in scored if not r.label]) + 0.2
+
+
+def test_workers_do_not_search_modules_for_garbage(spark, rows):
+    boost(rows, trees=1, depth=1, step=0.1, seed=1)
+
+    def kept(_):
+        import gc
+        return [gc.get_freeze_count()]
+    assert max(spark.sparkContext.parallelize(range(64), 64).mapPartitions(kept).collect()) > 0
