@@ -13,7 +13,7 @@ from __future__ import annotations
 import gc
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import cached_property, reduce
+from functools import reduce
 from itertools import islice
 
 import numpy as np
@@ -29,7 +29,8 @@ BINS = 32
 ROWS_PER_TASK = 20_000
 # Rows that stay together, few enough for tasks to get equal shares.
 BATCH_ROWS = 2_000
-BATCHES_TOGETHER = 50
+# Numbers of so many batches' rows fit in 16 bits.
+BATCHES_TOGETHER = 32
 # Rows that the bins' limits are taken from; the trees learn from every row.
 SAMPLE_ROWS = 1 << 15
 # Weight against large leaves, and the least weight of a leaf's rows.
@@ -104,12 +105,20 @@ class _Bins:
     def __init__(self, limits: list[np.ndarray]):
         self.limits = limits
         sizes = np.array([len(x) + 1 for x in limits])
-        self.first = np.cumsum(sizes) - sizes
-        self.n = int(sizes.sum())
+        # Where the codes of each feature begin, and last those of the whole node.
+        self.edges = np.cumsum([0, *sizes, 1])
+        self.first, self.n = self.edges[:-2], int(self.edges[-2])
         self.zero = self.first + [np.searchsorted(x, 0.0) for x in limits]
         self.feature = np.append(np.repeat(np.arange(len(limits)), sizes), len(limits))
         self.threshold = np.concatenate([np.append(x, np.inf) for x in limits])
 
+    def splits(self, last: np.ndarray) -> _Splits:
+        """Of nodes that send codes of a feature up to ``last`` to the left."""
+        feature = self.feature[last]
+        zero_right = np.append(self.zero, self.n)[feature] > last
+        return _Splits(np.where(zero_right, self.edges[feature], last + 1),
+                       np.where(zero_right, last + 1, self.edges[feature + 1]), zero_right)
+
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """From rows with (features, label), one row for each ``BATCH_ROWS``: the codes, how many
         each row has, and the labels."""
@@ -126,11 +135,21 @@ class _Bins:
             yield pa.RecordBatch.from_arrays([pa.array([x.astype(np.int32).tobytes()]) for x in found], ["codes", "sizes", "labels"])
 
 
+@dataclass(frozen=True)
+class _Splits:
+    """What parts the nodes of a level: rows with one of the codes from ``start`` to before
+    ``stop`` go to the other side than those with a zero."""
+    start: np.ndarray
+    stop: np.ndarray
+    zero_right: np.ndarray
+
+
 @dataclass(frozen=True)
 class _Rows:
-    """Some rows of a task: their codes, how many each has, labels and scores so far."""
-    codes: np.ndarray
-    sizes: np.ndarray
+    """Some rows of a task: the rows that have each code, one code after another, where those
+    of a code begin, and labels and scores so far."""
+    rows: np.ndarray
+    first: np.ndarray
     label: np.ndarray
     total: np.ndarray
 
@@ -139,44 +158,43 @@ class _Rows:
         """Many batches at once, as each is handed over by itself in every job."""
         while some := list(islice(batches, BATCHES_TOGETHER)):
             codes, sizes, label = (np.frombuffer(b"".join(x), np.int32) for x in zip(*some))
-            yield cls(codes, sizes, label, np.zeros(len(label)))
-
-    def nodes(self, bins: _Bins, splits: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """The node of each row below ``splits``, which has the features and the last codes of
-        left sides of each level."""
-        node = np.zeros(len(self.sizes), np.int64)
-        for feature, last in splits:
-            zero_right = bins.zero[feature] > last
-            codes = np.arange(bins.n + 1)
-            # By node, the codes that send a row to the other side than a zero would.
-            other = (bins.feature == feature[:, None]) & ((codes > last[:, None]) != zero_right[:, None])
-            moved = np.zeros(len(node), bool)
-            moved[self.rows[other.ravel()[self.places(bins, node)]]] = True
-            node = 2 * node + (zero_right[node] ^ moved)
+            rows = np.repeat(np.arange(len(label), dtype=np.uint16), sizes)
+            yield cls(rows[np.argsort(codes, kind="stable")], np.append(0, np.cumsum(np.bincount(codes))),
+                      label.astype(np.int8), np.zeros(len(label)))
+
+    def nodes(self, levels: list[_Splits]) -> np.ndarray:
+        """The node of each row below the splits of ``levels``, from 0 on."""
+        node = np.zeros(len(self.label), np.int32)
+        for splits in levels:
+            right = splits.zero_right[node]
+            for at, (start, stop) in enumerate(zip(self.first[splits.start], self.first[splits.stop])):
+                rows = self.rows[start:stop]
+                right[rows[node[rows] == at]] = not splits.zero_right[at]
+            node = 2 * node + right
         return node
 
-    def places(self, bins: _Bins, group: np.ndarray) -> np.ndarray:
-        """Where each code stands in a table by group and code."""
-        return np.repeat(group * (bins.n + 1), self.sizes) + self.codes
-
-    @cached_property
-    def rows(self) -> np.ndarray:
-        """The row of each code."""
-        return np.repeat(np.arange(len(self.sizes)), self.sizes)
-
-    def left_sums(self, bins: _Bins, splits: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """First and second derivatives by parent and code, of rows in left children."""
-        node = self.nodes(bins, splits)
+    def sums(self, levels: list[_Splits], side: np.ndarray) -> np.ndarray:
+        """First and second derivatives by parent and code, of rows in the child on the
+        parent's ``side`` (0: left)."""
+        node = self.nodes(levels)
+        parent, codes = node // 2, len(self.first) - 1
         p = 1 / (1 + np.exp(-self.total))
-        shape = max(1, 1 << len(splits) >> 1), bins.n + 1
-        places = self.places(bins, node // 2)
-        return np.stack([np.bincount(places, np.repeat(np.rint(slope * UNIT) * (node % 2 == 0), self.sizes),
-                                     shape[0] * shape[1]).reshape(shape)
-                         for slope in (p - self.label, p * (1 - p))])
-
-    def after(self, bins: _Bins, splits: list[tuple[np.ndarray, np.ndarray]], value: np.ndarray) -> _Rows:
+        counted = node % 2 == side[parent]
+        slopes = [np.rint(slope * UNIT) * counted for slope in (p - self.label, p * (1 - p))]
+        rows = self.rows.astype(np.int64)
+        if len(side) == 1:
+            found = np.flatnonzero(np.diff(self.first))
+            sums = np.zeros((2, 1, codes))
+            sums[:, 0, found] = [np.add.reduceat(slope[rows], self.first[found]) for slope in slopes]
+            return sums
+        entries = np.flatnonzero(counted[rows])
+        rows = rows[entries]
+        places = (parent * codes)[rows] + np.repeat(np.arange(codes), np.diff(self.first))[entries]
+        return np.stack([np.bincount(places, slope[rows], len(side) * codes).reshape(-1, codes) for slope in slopes])
+
+    def after(self, levels: list[_Splits], value: np.ndarray) -> _Rows:
         """The rows with the values of a tree's leaves added to their scores."""
-        return replace(self, total=self.total + value[self.nodes(bins, splits)])
+        return replace(self, total=self.total + value[self.nodes(levels)])
 
 
 def _best_splits(sums: np.ndarray, bins: _Bins) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -212,11 +230,15 @@ def boost(rows: DataFrame, trees: int, depth: int, step: float, seed: int) -> Bo
     shape = trees, 2 << depth
     model = BoostedTrees(np.zeros(shape, np.int64), np.full(shape, np.inf), np.full(shape, np.nan), np.zeros(shape))
     for tree in range(trees):
-        splits: list[tuple[np.ndarray, np.ndarray]] = []
+        levels: list[_Splits] = []
+        side = np.zeros(1, np.int64)
         for level in range(depth):
-            sums = _total(parts, bins, splits)
+            sums = _total(parts, levels, side)
             if level:
-                sums = np.stack([sums, above - sums], axis=2).reshape(2, 1 << level, -1)
+                # Only the lighter child of each node was added up; the other has what is left.
+                children, right = np.stack([sums, above - sums], axis=2), side == 1
+                children[:, right] = children[:, right, ::-1]
+                sums = children.reshape(2, 1 << level, -1)
             above = sums
             last, gain, sides = _best_splits(sums, bins)
             here = slice(1 << level, 2 << level)
@@ -224,14 +246,15 @@ def boost(rows: DataFrame, trees: int, depth: int, step: float, seed: int) -> Bo
             model.feature[tree, here] = np.where(split, bins.feature[last], 0)
             model.threshold[tree, here] = np.append(bins.threshold, np.inf)[last]
             model.gain[tree, here] = gain
-            splits.append((model.feature[tree, here], last))
+            levels.append(bins.splits(last))
+            side = np.argmin(sides[1], axis=1)
             while before:
                 before.pop().unpersist()
         slope, weight = sides.reshape(2, -1) / UNIT
         value = -step * slope / (weight + SHRINKAGE)
         model.value[tree, 1 << depth:] = value
         before.append(parts)
-        parts = _after(parts, bins, splits, value).persist()
+        parts = _after(parts, levels, value).persist()
         if tree % CHECKPOINT_TREES == CHECKPOINT_TREES - 1:
             parts.checkpoint()
     for rdd in (*before, parts):
@@ -239,16 +262,16 @@ def boost(rows: DataFrame, trees: int, depth: int, step: float, seed: int) -> Bo
     return model
 
 
-def _total(parts: RDD, bins: _Bins, splits: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+def _total(parts: RDD, levels: list[_Splits], side: np.ndarray) -> np.ndarray:
     def of_task(batches: Iterator[_Rows]) -> Iterator[np.ndarray]:
         # A Python worker looks for garbage after each task. Modules never are any, and looking
         # through them takes longer than a small task.
         if not gc.get_freeze_count():
             gc.freeze()
-        sums = [batch.left_sums(bins, splits) for batch in batches]
+        sums = [batch.sums(levels, side) for batch in batches]
         return iter([reduce(np.add, sums)] if sums else [])
     return parts.mapPartitions(of_task).reduce(np.add)
 
 
-def _after(parts: RDD, bins: _Bins, splits: list[tuple[np.ndarray, np.ndarray]], value: np.ndarray) -> RDD:
-    return parts.map(lambda batch: batch.after(bins, splits, value))
+def _after(parts: RDD, levels: list[_Splits], value: np.ndarray) -> RDD:
+    return parts.map(lambda batch: batch.after(levels, value))

@@ -3,9 +3,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from costlane.operators.boosting import BoostedTrees, boost
+from costlane.operators.boosting import UNIT, BoostedTrees, _Bins, _Rows, boost
 
 
 @pytest.fixture(scope="module")
@@ -55,3 +56,24 @@ def test_workers_do_not_search_modules_for_garbage(spark, rows):
         import gc
         return [gc.get_freeze_count()]
     assert max(spark.sparkContext.parallelize(range(64), 64).mapPartitions(kept).collect()) > 0
+
+
+def test_a_level_adds_up_only_one_child_of_each_node():
+    # Made-up rows: feature 0 counts up, feature 1 marks every third row.
+    features = np.stack([np.arange(1.0, 61), (np.arange(60) % 3 == 0) * 1.0], axis=1)
+    label = np.arange(60) % 4 == 0
+    bins = _Bins([np.array([20.5, 40.5]), np.array([0.5])])
+    batch = pa.RecordBatch.from_pydict({"features": features.tolist(), "label": label.astype(np.int32)})
+    encoded = [[column[0].as_py() for column in part.columns] for part in bins.encode(iter([batch]))]
+    rows, = _Rows.of_task(iter(encoded))
+    # The root parts feature 0 at 20.5, its left child stays whole and its right one parts feature 1.
+    levels = [bins.splits(np.array([0])), bins.splits(np.array([bins.n, 3]))]
+    node = np.where(features[:, 0] <= 20.5, 0, 2 + features[:, 1]).astype(int)
+    assert rows.nodes(levels).tolist() == node.tolist()
+    for side in ([0, 0], [0, 1], [1, 0]):
+        slope, weight = rows.sums(levels, np.array(side)) / UNIT
+        for parent in (0, 1):
+            own = node == 2 * parent + side[parent]
+            assert slope[parent, -1] == (0.5 - label[own]).sum() and weight[parent, -1] == own.sum() / 4
+            assert weight[parent, 2] == (own & (features[:, 0] > 40.5)).sum() / 4
+            assert weight[parent, 4] == (own & (features[:, 1] == 1)).sum() / 4
