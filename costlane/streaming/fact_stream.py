@@ -3,10 +3,11 @@ orders, items and payments arrive as streams.
 
 Two streaming queries, both built from Spark's own stateful operators:
 
-* Items are stream-stream joined to their orders (each side waits in the
-  join state until the other arrives, so items that land before their order
-  are held) and de-duplicated on (order, line), so a repeated row changes
-  nothing. Each micro-batch's newly complete items go through the same
+* A streaming aggregation keeps one row of state for each order: the order and
+  its items, each with the time of the micro-batch it came in. Items that land
+  before their order wait there. An item is complete in the batch in which the
+  later of the two first came, so a repeated row changes nothing. Each
+  micro-batch's newly complete items go through the same
   master-table and fact operators as the batch job, against the static
   dimensions, and are appended to the fact table under the batch id; the
   corridor sums advance by exactly those items.
@@ -33,13 +34,32 @@ from costlane.sources.raw import read_raw
 from costlane.streaming.common import STATE_CONF, raw_stream, read_batch, read_batches, stream_workspace, write_batch
 
 STATIC = ("customers", "sellers", "products", "geolocation")
+# What the fact table needs of orders and items.
+ORDER_COLUMNS = ("customer_id", "order_status", "order_purchase_timestamp", "order_delivered_customer_date",
+                 "order_estimated_delivery_date")
+ITEM_COLUMNS = ("order_item_id", "product_id", "seller_id", "price", "freight_value")
 OUTPUT_COLUMNS = ("order_id", "order_item_id", "distance_km", "is_problem_order", "cost_to_serve",
                   "cost_pct_of_order", "payment_type", "payment_installments")
 SUM_COLUMNS = ("n", "n_cost", "s_cost", "n_pct", "s_pct", "s_problem")
 
 
-def _columns(name: str) -> list[str]:
-    return [f.name for f in RAW_SCHEMAS[name].fields]
+def _known_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Each order that a batch changes, as it first came, with all its items so far and the
+    time of the batch. A batch that is run again has the same time."""
+    now = F.current_timestamp()
+    arrived = orders.select("order_id", F.struct(now.alias("arrived"), *ORDER_COLUMNS).alias("order")).unionByName(
+        items.select("order_id", F.struct(now.alias("arrived"), *ITEM_COLUMNS).alias("item")), allowMissingColumns=True)
+    return (arrived.groupBy("order_id").agg(F.min("order").alias("order"), F.collect_set("item").alias("items"))
+            .withColumn("now", now))
+
+
+def _newly_complete(known: DataFrame) -> DataFrame:
+    """The items, as they first came, that this batch completes, with their orders."""
+    lines = (known.where(F.col("order").isNotNull()).select("order_id", "order", "now", F.explode("items").alias("item"))
+             .groupBy("order_id", "item.order_item_id")
+             .agg(F.min("item").alias("item"), F.first("order").alias("order"), F.first("now").alias("now")))
+    return (lines.where(F.greatest("order.arrived", "item.arrived") == F.col("now"))
+            .select("order_id", *[f"order.{c}" for c in ORDER_COLUMNS], *[f"item.{c}" for c in ITEM_COLUMNS]))
 
 
 def _latest(changes: DataFrame, key: str = "order_id") -> DataFrame:
@@ -72,14 +92,14 @@ class FactStream:
     def path(self, part: str) -> str:
         return f"{self.root}/{part}"
 
-    # Items joined to orders ------------------------------------------
+    # Items with their orders ------------------------------------------
     def process_items(self, batch: DataFrame, batch_id: int) -> None:
         """Fact rows of the items that became complete in this batch."""
         spark = self.spark
-        batch = batch.persist()
+        batch = _newly_complete(batch).persist()
         try:
-            orders = batch.select(*_columns("shop_orders"))
-            items = batch.select(*_columns("order_items"))
+            orders = batch.select("order_id", *ORDER_COLUMNS)
+            items = batch.select("order_id", *ITEM_COLUMNS)
             no_payments = spark.createDataFrame([], RAW_SCHEMAS["order_payments"])
             dims = {n: read_raw(spark, self.data_dir, n) for n in STATIC}
             master = master_table(orders, items, no_payments, dims["customers"], dims["sellers"],
@@ -112,12 +132,10 @@ class FactStream:
         for key, value in STATE_CONF.items():
             spark.conf.set(key, value)
         orders = raw_stream(spark, self.data_dir, "shop_orders", max_files_per_trigger) \
-            .where(F.col("order_id").isNotNull())
+            .where(F.col("order_id").isNotNull() & F.col("order_purchase_timestamp").isNotNull())
         items = raw_stream(spark, self.data_dir, "order_items", max_files_per_trigger) \
             .where(F.col("order_id").isNotNull())
-        complete = (items.join(orders, "order_id", "inner")
-                    .dropDuplicates(["order_id", "order_item_id"]))
-        q_items = (complete.writeStream.foreachBatch(self.process_items)
+        q_items = (_known_orders(orders, items).writeStream.outputMode("update").foreachBatch(self.process_items)
                    .option("checkpointLocation", self.path("_checkpoint_items"))
                    .trigger(availableNow=True).start())
         q_items.awaitTermination()

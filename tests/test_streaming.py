@@ -85,3 +85,11 @@ def test_a_batch_written_again_replaces_its_first_attempt(spark, scratch_dir):
     for batch, rows in [(0, 5), (1, 2), (1, 3), (2, 7)]:
         write_batch(spark.range(rows), f"{scratch_dir}/sums", batch)
     assert [read_batch(spark, f"{scratch_dir}/sums", batch).count() for batch in (0, 1, 2)] == [5, 3, 7]
+
+
+def test_fact_stream_keeps_one_state_row_for_each_order(spark, data_dirs):
+    job = FactStream(spark, data_dirs["sf0.001"])
+    job.run()
+    orders = {order for name in ("shop_orders", "order_items")
+              for order in pq.read_table(f"{data_dirs['sf0.001']}/{name}.parquet")["order_id"].to_pylist() if order}
+    assert spark.read.format("statestore").load(job.path("_checkpoint_items")).count() == len(orders)
