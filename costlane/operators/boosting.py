@@ -40,6 +40,9 @@ LEAST_WEIGHT = 1.0
 UNIT = 1 << 18
 # Trees between checkpoints of the scores so far.
 CHECKPOINT_TREES = 20
+# Trees whose values each job adds by itself before the scores are stored, as storing them takes
+# longer. A divisor of CHECKPOINT_TREES.
+TREES_TOGETHER = 5
 
 NODES = "tree int, node int, feature_index int, threshold double, gain double, value double"
 
@@ -192,9 +195,12 @@ class _Rows:
         places = (parent * codes)[rows] + np.repeat(np.arange(codes), np.diff(self.first))[entries]
         return np.stack([np.bincount(places, slope[rows], len(side) * codes).reshape(-1, codes) for slope in slopes])
 
-    def after(self, levels: list[_Splits], value: np.ndarray) -> _Rows:
-        """The rows with the values of a tree's leaves added to their scores."""
-        return replace(self, total=self.total + value[self.nodes(levels)])
+    def after(self, trees: list[tuple[list[_Splits], np.ndarray]]) -> _Rows:
+        """The rows with the values of the trees' leaves added to their scores."""
+        total = self.total
+        for levels, value in trees:
+            total = total + value[self.nodes(levels)]
+        return replace(self, total=total)
 
 
 def _best_splits(sums: np.ndarray, bins: _Bins) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -226,14 +232,17 @@ def boost(rows: DataFrame, trees: int, depth: int, step: float, seed: int) -> Bo
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, -(-n // ROWS_PER_TASK))
     batches = rows.select("features", "label").mapInArrow(bins.encode, "codes binary, sizes binary, labels binary")
     parts = batches.repartition(tasks).rdd.mapPartitions(_Rows.of_task).persist()
+    # Each task is sent all steps since the last checkpoint, and those up to here are many.
+    parts.checkpoint()
     before = []
+    waiting: list[tuple[list[_Splits], np.ndarray]] = []
     shape = trees, 2 << depth
     model = BoostedTrees(np.zeros(shape, np.int64), np.full(shape, np.inf), np.full(shape, np.nan), np.zeros(shape))
     for tree in range(trees):
         levels: list[_Splits] = []
         side = np.zeros(1, np.int64)
         for level in range(depth):
-            sums = _total(parts, levels, side)
+            sums = _total(parts, waiting, levels, side)
             if level:
                 # Only the lighter child of each node was added up; the other has what is left.
                 children, right = np.stack([sums, above - sums], axis=2), side == 1
@@ -253,25 +262,28 @@ def boost(rows: DataFrame, trees: int, depth: int, step: float, seed: int) -> Bo
         slope, weight = sides.reshape(2, -1) / UNIT
         value = -step * slope / (weight + SHRINKAGE)
         model.value[tree, 1 << depth:] = value
-        before.append(parts)
-        parts = _after(parts, levels, value).persist()
-        if tree % CHECKPOINT_TREES == CHECKPOINT_TREES - 1:
-            parts.checkpoint()
+        waiting.append((levels, value))
+        if len(waiting) == TREES_TOGETHER:
+            before.append(parts)
+            parts, waiting = _after(parts, waiting).persist(), []
+            if tree % CHECKPOINT_TREES == CHECKPOINT_TREES - 1:
+                parts.checkpoint()
     for rdd in (*before, parts):
         rdd.unpersist()
     return model
 
 
-def _total(parts: RDD, levels: list[_Splits], side: np.ndarray) -> np.ndarray:
+def _total(parts: RDD, waiting: list[tuple[list[_Splits], np.ndarray]], levels: list[_Splits],
+           side: np.ndarray) -> np.ndarray:
     def of_task(batches: Iterator[_Rows]) -> Iterator[np.ndarray]:
         # A Python worker looks for garbage after each task. Modules never are any, and looking
         # through them takes longer than a small task.
         if not gc.get_freeze_count():
             gc.freeze()
-        sums = [batch.sums(levels, side) for batch in batches]
+        sums = [batch.after(waiting).sums(levels, side) for batch in batches]
         return iter([reduce(np.add, sums)] if sums else [])
     return parts.mapPartitions(of_task).reduce(np.add)
 
 
-def _after(parts: RDD, levels: list[_Splits], value: np.ndarray) -> RDD:
-    return parts.map(lambda batch: batch.after(levels, value))
+def _after(parts: RDD, trees: list[tuple[list[_Splits], np.ndarray]]) -> RDD:
+    return parts.map(lambda batch: batch.after(trees))

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from costlane.operators import boosting
 from costlane.operators.boosting import UNIT, BoostedTrees, _Bins, _Rows, boost
 
 
@@ -49,6 +50,17 @@ def test_trees_depend_on_the_rows_alone(spark, rows, scratch_dir):
     assert np.mean([r.p for r in scored if r.label]) > np.mean([r.p for r in scored if not r.label]) + 0.2
 
 
+def test_scores_are_stored_once_for_several_trees(rows, monkeypatch):
+    stored = []
+    after = boosting._after
+    monkeypatch.setattr(boosting, "_after", lambda parts, *trees: stored.append(1) or after(parts, *trees))
+    model = boost(rows, trees=12, depth=2, step=0.3, seed=1)
+    assert len(stored) == 2
+    monkeypatch.setattr(boosting, "TREES_TOGETHER", 1)
+    assert np.array_equal(model.value, boost(rows, trees=12, depth=2, step=0.3, seed=1).value)
+    assert len(stored) == 14
+
+
 def test_workers_do_not_search_modules_for_garbage(spark, rows):
     boost(rows, trees=1, depth=1, step=0.1, seed=1)
 
